@@ -17,8 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators import cleaning as C
+from ridelake.operators import dimensions, topk
+from ridelake.operators import profiling as P
+from ridelake.operators import quality as Q_
 from ridelake.operators.quality import require_no_violations, silver_constraint_report
 from ridelake.plans import gold, reports, silver
+from ridelake.plans import validation as V
 from ridelake.schemas import SILVER_SCHEMA
 from ridelake.settings import work_dir
 from ridelake.sources.bookings import read_bookings
@@ -167,3 +171,222 @@ def opportunity_matrix_fractional(spark: SparkSession, data_dir: str) -> DataFra
 
 def top_routes_unrounded(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_routes_unrounded(_star(spark, data_dir))
+
+
+# ---- silver views ---------------------------------------------------------------------
+
+
+def cancelled_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver bookings whose status contains 'Cancel'."""
+    return C.filter_by_status(_silver(spark, data_dir), "cancelled").select(
+        "booking_id", "booking_status", "reason_for_cancelling_by_customer", "driver_cancellation_reason"
+    )
+
+
+def premium_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed silver rides with a fare above 1,400."""
+    return C.premium_rides(_silver(spark, data_dir)).select("booking_id", "booking_value", "ride_distance", "vehicle_type")
+
+
+def sort_chronologically(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver bookings with their chronological position."""
+    return topk.sort_chronologically(_silver(spark, data_dir))
+
+
+def strict_status_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact flags by exact status."""
+    return C.add_status_flags(_silver(spark, data_dir), strict=True).select(
+        "booking_id", "is_complete", "is_cancelled", "is_incomplete"
+    )
+
+
+def trim_upper_quantile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare tail trimming with a sketch quantile: n, threshold, removed and kept rows."""
+    dedup = silver.deduplicated_lines(bookings(spark, data_dir))
+    t = C.upper_quantile_threshold(dedup, "booking_value", 0.999, exact=False)
+    threshold = t.select("threshold").scalar()
+    counts = dedup.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.coalesce(C.completed() & (F.col("booking_value") > threshold), F.lit(False))).alias("removed"),
+    )
+    return t.select("n", F.col("threshold").cast("double")).crossJoin(
+        counts.select(F.col("removed").cast("long"), (F.col("rows") - F.col("removed")).cast("long").alias("kept"))
+    )
+
+
+def trim_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated bookings kept by the 1.5 IQR rule on four measures."""
+    dedup = silver.deduplicated_lines(bookings(spark, data_dir))
+    return C.trim_iqr(dedup).select("booking_id", "avg_vtat", "avg_ctat", "booking_value", "ride_distance")
+
+
+# ---- raw profiles ---------------------------------------------------------------------
+
+
+def _view(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver.raw_view(bookings(spark, data_dir))
+
+
+def add_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour of day and weekday name of every raw line."""
+    v = C.add_time_features(_view(spark, data_dir))
+    return v.select("source_file", F.col("line_no").cast("long"), F.col("hour").cast("int"), "weekday_name")
+
+
+def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.schema_profile(bookings(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.null_counts(bookings(spark, data_dir))
+
+
+def duplicate_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.duplicate_key_count(bookings(spark, data_dir))
+
+
+def demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.demand_by_hour(_view(spark, data_dir))
+
+
+def demand_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.demand_by_weekday(_view(spark, data_dir))
+
+
+def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.status_distribution(_view(spark, data_dir))
+
+
+def vehicle_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.vehicle_distribution(_view(spark, data_dir))
+
+
+def route_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.route_concentration(_view(spark, data_dir))
+
+
+def hourly_profile_by_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.hourly_profile_by_pickup(_view(spark, data_dir))
+
+
+def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.numeric_summary(_view(spark, data_dir))
+
+
+def numeric_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.numeric_summary(_view(spark, data_dir), exact=False)
+
+
+def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.boxplot_stats(_view(spark, data_dir))
+
+
+def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.iqr_outliers(_view(spark, data_dir))
+
+
+def extreme_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.extreme_tail(_view(spark, data_dir))
+
+
+def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.histogram(_view(spark, data_dir), "booking_value", 100)
+
+
+def vtat_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.histogram(_view(spark, data_dir), "avg_vtat", 50)
+
+
+def top_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topk.top_pickups(_view(spark, data_dir))
+
+
+def top_routes_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topk.top_routes_by_count(_view(spark, data_dir))
+
+
+def top_rides_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topk.top_rides_by_value(_view(spark, data_dir))
+
+
+def top_rides_by_vtat(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topk.top_rides_by_vtat(_view(spark, data_dir))
+
+
+def peak_hour_by_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topk.peak_hour_by_pickup(_view(spark, data_dir))
+
+
+def busiest_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topk.busiest_weekday(_view(spark, data_dir))
+
+
+# ---- reconciliation and quality ------------------------------------------------------------
+
+
+def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver.cleaning_audit(bookings(spark, data_dir))
+
+
+def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.reconcile_layers(_view(spark, data_dir), _silver(spark, data_dir))
+
+
+def silver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.silver_summary(_view(spark, data_dir), _silver(spark, data_dir))
+
+
+def compare_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.compare_distributions(_view(spark, data_dir), _silver(spark, data_dir))
+
+
+def datetime_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.datetime_coverage(_star(spark, data_dir).dim_datetime)
+
+
+def warehouse_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.warehouse_metrics(_star(spark, data_dir))
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.table_row_counts(_star(spark, data_dir))
+
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = layers(spark, data_dir)
+    return Q_.check_constraints(L.silver, L.star)
+
+
+def check_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q_.dictionary_violations(_silver(spark, data_dir), booking_dictionary(spark, data_dir))
+
+
+# ---- dimensions -------------------------------------------------------------------------
+
+
+def build_dim_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _star(spark, data_dir).dim_datetime.drop("datetime_sk")
+
+
+def build_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _star(spark, data_dir).dim_customer.drop("customer_sk")
+
+
+def build_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _star(spark, data_dir).dim_location.drop("location_sk")
+
+
+def build_dim_ride(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _star(spark, data_dir).dim_ride.drop("ride_sk")
+
+
+def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension rows with a unique long key each."""
+    customers = dimensions.build_dim_customer(_silver(spark, data_dir))
+    return dimensions.assign_surrogate_keys(customers, "customer_sk").select(
+        "customer_id", "first_ride_date", "customer_sk"
+    )
+
+
+def star_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.star_roundtrip(_star(spark, data_dir))
