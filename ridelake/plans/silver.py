@@ -60,7 +60,11 @@ def to_silver_types(df: DataFrame) -> DataFrame:
     for f in SILVER_SCHEMA.fields:
         c = F.col(f.name)
         if f.name == "booking_value":
-            c = c.try_cast("decimal(12,2)")
+            # A fare that does not fit NUMERIC(12,2) fails the job instead of turning NULL.
+            too_big = F.abs(F.round(c.cast("double"), 2)) >= F.lit(1e10)
+            c = F.when(too_big, F.raise_error(F.lit("booking_value does not fit decimal(12,2)"))).otherwise(
+                c
+            ).cast("decimal(12,2)")
         elif f.dataType.typeName() == "double":
             c = F.nanvl(c.cast("double"), F.lit(None).cast("double"))
         else:

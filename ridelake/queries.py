@@ -20,10 +20,10 @@ from ridelake.operators import cleaning as C
 from ridelake.operators import dimensions, topk
 from ridelake.operators import profiling as P
 from ridelake.operators import quality as Q_
-from ridelake.operators.quality import require_no_violations, silver_constraint_report
-from ridelake.plans import gold, reports, silver
+from ridelake.operators import merge
+from ridelake.plans import gold, nightly, reports, silver
 from ridelake.plans import validation as V
-from ridelake.schemas import SILVER_SCHEMA
+from ridelake.sources.csv_export import read_silver_with_fallback as _read_with_fallback
 from ridelake.settings import work_dir
 from ridelake.sources.bookings import read_bookings
 from ridelake.sources.warehouse import Warehouse
@@ -72,15 +72,9 @@ def _input_signature(spark: SparkSession, path: str) -> str:
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()
 
 
-def load_silver(silver_rows: DataFrame, wh: Warehouse, name: str = "silver") -> DataFrame:
-    """Validate silver rows and replace the silver table with them; return it read back."""
-    require_no_violations(silver_constraint_report(silver_rows), "silver")
-    return wh.overwrite(name, silver_rows, SILVER_SCHEMA)
-
-
 def build_layers(spark: SparkSession, raw: DataFrame, wh: Warehouse) -> Layers:
     """raw -> silver table -> star tables, each validated before it is written."""
-    stored = load_silver(silver.raw_to_silver(raw), wh)
+    stored = nightly.load_silver_table(silver.raw_to_silver(raw), wh)
     star = gold.silver_to_gold(stored, wh, silver_is_stored=True)
     return Layers(warehouse=wh, silver=stored, star=star)
 
@@ -390,3 +384,101 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.star_roundtrip(_star(spark, data_dir))
+
+
+# ---- loads and incremental merges ---------------------------------------------------------
+
+# Lines received before this day form the "earlier" load of the incremental jobs.
+EARLIER_LOAD_BEFORE = "2024-07-01"
+
+
+def _earlier_lines(raw: DataFrame) -> DataFrame:
+    return raw.filter(F.col("received_at") < F.lit(EARLIER_LOAD_BEFORE).cast("timestamp_ntz"))
+
+
+def _fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
+    return Warehouse(spark, work_dir(spark, label))
+
+
+def load_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the silver table with freshly cleaned rows (twice: no copies appear)."""
+    wh = _fresh_warehouse(spark, "silver-load")
+    rows = silver.raw_to_silver(bookings(spark, data_dir))
+    nightly.load_silver_table(rows, wh)
+    return nightly.load_silver_table(wh.read(nightly.SILVER_TABLE), wh)
+
+
+def export_silver_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write silver as a CSV export and read it back with silver types."""
+    from ridelake.sources.csv_export import read_silver_csv
+
+    wh = _fresh_warehouse(spark, "silver-export")
+    path = nightly.export_silver_csv(_silver(spark, data_dir), wh)
+    return read_silver_csv(spark, path)
+
+
+def read_silver_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver from its table, or from the CSV export when no table was written.
+
+    This run writes only the export, so the read takes the fallback path.
+    """
+    wh = _fresh_warehouse(spark, "silver-fallback")
+    path = nightly.export_silver_csv(_silver(spark, data_dir), wh)
+    return _read_with_fallback(spark, wh.path(nightly.SILVER_TABLE), path)
+
+
+def refresh_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star from the earlier lines, fully refresh it from all lines, count rows."""
+    from ridelake.plans.validation import table_row_counts as counts
+
+    wh = _fresh_warehouse(spark, "gold-refresh")
+    raw = bookings(spark, data_dir)
+    build_layers(spark, _earlier_lines(raw), wh)
+    build_layers(spark, raw, wh)
+    return counts(gold.Star.from_warehouse(wh))
+
+
+def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-1 merge of all customers into a customer dimension loaded from the earlier lines."""
+    wh = _fresh_warehouse(spark, "customer-upsert")
+    raw = bookings(spark, data_dir)
+    earlier = build_layers(spark, _earlier_lines(raw), wh).star.dim_customer
+    incoming = dimensions.build_dim_customer(_silver(spark, data_dir))
+    merged = merge.upsert_scd1(earlier, incoming, "customer_id", "customer_sk", ["first_ride_date"])
+    from ridelake.schemas import DIM_CUSTOMER_SCHEMA
+
+    stored = wh.overwrite("dim_customer", merged, DIM_CUSTOMER_SCHEMA)
+    return stored.select("customer_id", "first_ride_date")
+
+
+def upsert_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-1 merge of the latest place attributes into the location dimension."""
+    from ridelake.schemas import DIM_LOCATION_SCHEMA
+
+    star = _star(spark, data_dir)
+    wh = _fresh_warehouse(spark, "location-upsert")
+    current = wh.overwrite("dim_location", star.dim_location, DIM_LOCATION_SCHEMA)
+    latest = merge.latest_per_key(place_updates(spark, data_dir), "location_name", "changed_at", ["region", "zone"])
+    merged = merge.upsert_scd1(current, latest, "location_name", "location_sk", ["region", "zone"])
+    stored = wh.overwrite("dim_location", merged, DIM_LOCATION_SCHEMA)
+    return stored.select("location_name", "region", "zone")
+
+
+def insert_new_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append facts of unseen bookings to a fact table loaded from the earlier lines."""
+    from ridelake.schemas import FACT_RIDES_SCHEMA
+
+    wh = _fresh_warehouse(spark, "fact-insert")
+    raw = bookings(spark, data_dir)
+    existing = build_layers(spark, _earlier_lines(raw), wh).star.fact_rides
+    top = existing.agg(F.coalesce(F.max("booking_sk"), F.lit(0))).first()[0]  # one scalar
+    fresh = merge.insert_if_absent(existing, _star(spark, data_dir).fact_rides, "booking_id", "booking_sk")
+    stored = wh.append("fact_rides", fresh, FACT_RIDES_SCHEMA)
+    batch = F.when(F.col("booking_sk") <= F.lit(top), F.lit("existing")).otherwise(F.lit("new"))
+    return stored.select("booking_id", batch.alias("batch"))
+
+
+def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly run from raw lines to the executive KPI row of the new star."""
+    wh = _fresh_warehouse(spark, "nightly")
+    return nightly.nightly_refresh(spark, bookings(spark, data_dir), wh).kpis

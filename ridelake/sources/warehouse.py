@@ -9,6 +9,7 @@ leaves exactly the rows of the new build.
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -18,6 +19,12 @@ from ridelake.operators.ranking import reliable_checkpoint
 log = logging.getLogger(__name__)
 
 
+def _bare(path: str) -> str:
+    """A path without its scheme and with single slashes, for comparisons."""
+    rest = path.split(":", 1)[1] if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", path) else path
+    return re.sub(r"/+", "/", rest)
+
+
 class Warehouse:
     """A folder of named Parquet tables."""
 
@@ -49,11 +56,8 @@ class Warehouse:
 
     def _detached(self, name: str, df: DataFrame) -> DataFrame:
         """Cut the lineage when ``df`` reads the table it is about to replace."""
-        target = self.path(name)
-        try:
-            reads_target = any(f.startswith(target + "/") or target in f for f in df.inputFiles())
-        except Exception:
-            reads_target = False
+        target = _bare(self.path(name)) + "/"
+        reads_target = any(_bare(f).startswith(target) for f in df.inputFiles())
         return reliable_checkpoint(df) if reads_target else df
 
     def overwrite(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
