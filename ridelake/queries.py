@@ -482,3 +482,19 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nightly run from raw lines to the executive KPI row of the new star."""
     wh = _fresh_warehouse(spark, "nightly")
     return nightly.nightly_refresh(spark, bookings(spark, data_dir), wh).kpis
+
+
+# ---- combined reports -------------------------------------------------------------------
+
+
+def raw_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ridelake.plans.summary_reports import raw_profile_report as report
+
+    return report(bookings(spark, data_dir))
+
+
+def silver_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ridelake.plans.summary_reports import silver_validation_report as report
+
+    L = layers(spark, data_dir)
+    return report(bookings(spark, data_dir), L.silver, L.star)
