@@ -134,8 +134,8 @@ def fill_reasons(df: DataFrame, cols: Sequence[str] = REASON_COLUMNS, value: str
 
 def impute_mean(df: DataFrame, cols: Sequence[str] = MEASURES) -> DataFrame:
     """Fill each measure's NULLs with its mean over all rows (one pass for all means)."""
-    means = df.agg(*[F.avg(c).alias(c) for c in cols])
-    return df.withColumns({c: F.coalesce(F.col(c), means.select(c).scalar()) for c in cols})
+    means = df.agg(F.struct(*[F.avg(c).alias(c) for c in cols])).scalar()  # one subquery for all
+    return df.withColumns({c: F.coalesce(F.col(c), means.getField(c)) for c in cols})
 
 
 def mode_of(df: DataFrame, col: str) -> DataFrame:

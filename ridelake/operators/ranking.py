@@ -9,6 +9,7 @@ per-partition counts (one small row per partition) into global positions.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,13 +23,18 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 3
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's shared checkpoint folder.
+    """Materialise ``df`` as Parquet in the session's shared checkpoint folder.
 
     Cuts the lineage so later stages (and recomputation after an executor is
-    lost) read exactly the same rows in the same partitions.
+    lost) read exactly the same rows.  A Parquet write computes the plan once
+    and stores it column-wise; ``Dataset.checkpoint`` would run the plan a
+    second time to write its files.  Code that needs a row's partition
+    stores it as a column before materialising.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/ridelake-stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _partition_offsets(tagged: DataFrame, weight: Column | None, group: Sequence[str] = ()) -> DataFrame:
@@ -141,7 +147,8 @@ def exact_quantiles(
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
         outs.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(names[i]))
     result = picked.select("measure", "n", *outs)
-    return (
+    # One row per measure: stored once so every later use reads a tiny table.
+    return reliable_checkpoint(
         measure_spine(spark, measures)
         .join(result, "measure", "left")
         .select("measure", F.coalesce("n", F.lit(0)).cast("long").alias("n"), *names)

@@ -24,7 +24,9 @@ from ridelake.functions.parse import hour_of
 from ridelake.plans.gold import Star
 from ridelake.settings import COMPLETED
 
-FLAGGED = F.col("is_complete") == F.lit("Yes")
+def flagged() -> Column:
+    """The fact's completion flag is 'Yes' (incomplete rides included)."""
+    return F.col("is_complete") == F.lit("Yes")
 
 
 def _facts(star: Star) -> DataFrame:
@@ -82,7 +84,7 @@ def executive_kpis(star: Star) -> DataFrame:
 
 def monthly_performance(star: Star) -> DataFrame:
     """Flagged rides per calendar month: volume, revenue, distance and rating."""
-    t = _with_time(star, _facts(star).filter(FLAGGED))
+    t = _with_time(star, _facts(star).filter(flagged()))
     g = t.groupBy("year", "quarter", "month").agg(
         F.count(F.lit(1)).alias("rides"),
         F.sum("amount").alias("_rev"),
@@ -106,7 +108,7 @@ def monthly_performance(star: Star) -> DataFrame:
 
 def hourly_revenue(star: Star) -> DataFrame:
     """Flagged rides per hour of day with its day period."""
-    t = _with_time(star, _facts(star).filter(FLAGGED))
+    t = _with_time(star, _facts(star).filter(flagged()))
     g = t.groupBy("hour").agg(
         F.count(F.lit(1)).alias("rides"),
         F.sum("amount").alias("_rev"),
@@ -127,7 +129,7 @@ def hourly_revenue(star: Star) -> DataFrame:
 
 def weekday_performance(star: Star) -> DataFrame:
     """Flagged rides per ISO weekday, Monday first."""
-    t = _with_time(star, _facts(star).filter(FLAGGED))
+    t = _with_time(star, _facts(star).filter(flagged()))
     g = t.groupBy("iso_weekday").agg(
         F.count(F.lit(1)).alias("rides"),
         F.sum("amount").alias("_rev"),
@@ -149,7 +151,7 @@ def weekday_performance(star: Star) -> DataFrame:
 
 
 def _route_groups(star: Star) -> DataFrame:
-    t = _with_route(star, _facts(star).filter(FLAGGED))
+    t = _with_route(star, _facts(star).filter(flagged()))
     return t.groupBy("origin", "destination").agg(
         F.count(F.lit(1)).alias("rides"),
         F.sum("amount").alias("_rev"),
@@ -197,7 +199,7 @@ def cancellation_impact(star: Star) -> DataFrame:
     r = star.rides()
     subset = r.filter(F.col("booking_status") != F.lit(COMPLETED))
     total = subset.agg(F.count(F.lit(1))).scalar()
-    mean_flagged = r.filter(FLAGGED).agg(exact_avg("amount")).scalar()
+    mean_flagged = r.filter(flagged()).agg(exact_avg("amount")).scalar()
     g = subset.groupBy(
         F.col("booking_status").alias("status"),
         F.coalesce(F.col("driver_cancellation_reason"), F.lit("N/A")).alias("driver_reason"),
@@ -222,7 +224,7 @@ def cancellation_impact(star: Star) -> DataFrame:
 def vehicle_performance(star: Star) -> DataFrame:
     """Per vehicle type: volume, completion, flagged revenue and distance, rating of all rides."""
     r = star.rides()
-    flag = F.coalesce(FLAGGED, F.lit(False))
+    flag = F.coalesce(flagged(), F.lit(False))
     amount = F.when(flag, F.col("amount"))
     dist = F.when(flag, F.col("distance_km"))
     g = r.groupBy("vehicle_type").agg(
@@ -249,10 +251,10 @@ def vehicle_performance(star: Star) -> DataFrame:
 
 def payment_mix(star: Star) -> DataFrame:
     """Flagged rides and revenue per payment method with shares of the totals."""
-    flagged = star.rides().filter(FLAGGED)
-    totals = flagged.agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("rev"))
+    paid = star.rides().filter(flagged())
+    totals = paid.agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("rev"))
     all_rides, all_rev = totals.select("n").scalar(), totals.select("rev").scalar()
-    g = flagged.groupBy("payment_method").agg(
+    g = paid.groupBy("payment_method").agg(
         F.count(F.lit(1)).alias("rides"),
         F.sum("amount").alias("_rev"),
         exact_avg("amount").alias("_ticket"),
@@ -283,7 +285,7 @@ def rating_band(rating: Column) -> Column:
 
 def rating_bands(star: Star) -> DataFrame:
     """Flagged rated rides per driver-rating band with share, ticket and distance."""
-    rated = _facts(star).filter(FLAGGED & F.col("driver_rating").isNotNull())
+    rated = _facts(star).filter(flagged() & F.col("driver_rating").isNotNull())
     total = rated.agg(F.count(F.lit(1))).scalar()
     g = rated.groupBy(rating_band(F.col("driver_rating")).alias("rating_band")).agg(
         F.count(F.lit(1)).alias("rides"),
@@ -307,7 +309,7 @@ def opportunity_matrix(star: Star, fractional_volume: bool = False) -> DataFrame
     busiest cells) unless ``fractional_volume`` asks for the plain ratio.
     The grid has at most 28 cells, so the maxima use a window over it.
     """
-    t = _with_time(star, _facts(star).filter(FLAGGED))
+    t = _with_time(star, _facts(star).filter(flagged()))
     g = t.groupBy(
         F.col("iso_weekday"),
         cal.day_period_long(F.col("hour")).alias("day_period"),
