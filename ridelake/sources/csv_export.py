@@ -13,6 +13,9 @@ from ridelake.schemas import SILVER_SCHEMA
 
 log = logging.getLogger(__name__)
 
+# Stand-in NULL marker for reading; no silver text contains this control character.
+NULL_MARKER = "\u0000"
+
 # Error classes that mean "the source is not there" (and nothing else).
 _MISSING_SOURCE = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
@@ -43,6 +46,10 @@ def read_silver_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("multiLine", True)
         .option("inferSchema", False)
+        # An unquoted empty field is NULL and a quoted one ("") an empty text; the
+        # reader only tells them apart when the NULL marker differs from "".
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
         .csv(path)
     )
     raw = standardize_columns(raw)
