@@ -14,8 +14,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table (rows of natural key + surrogate key) that is broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest lookup table (natural key + surrogate key) that is broadcast, in bytes.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+# Bytes assumed per value when sizing a lookup: text gets a generous average.
+_WIDTH = {"string": 48, "date": 4, "int": 4}
+
+
+def row_width(df: DataFrame) -> int:
+    """Estimated bytes per row of ``df`` (fixed widths; text at an assumed average)."""
+    return 16 + sum(_WIDTH.get(f.dataType.typeName(), 8) for f in df.schema.fields)
+
+
+def fits_broadcast(df: DataFrame, rows: int | None) -> bool:
+    """True when ``rows`` rows of ``df`` stay under the broadcast byte limit."""
+    return rows is not None and rows * row_width(df) <= BROADCAST_BYTE_LIMIT
 
 # A probe key is "hot" when it holds more than this share of the probe rows.
 HOT_KEY_SHARE = 0.001
@@ -59,13 +71,14 @@ def lookup_key(
 ) -> DataFrame:
     """Attach ``sk`` from ``dim`` by natural value; a miss (or NULL key) gives NULL.
 
-    ``dim_rows`` is the dimension's exact size; small dimensions are broadcast.
+    ``dim_rows`` is the dimension's exact size; a dimension whose estimated
+    bytes stay under :data:`BROADCAST_BYTE_LIMIT` is broadcast.
     ``hot`` lists probe keys known to be heavy (see :func:`hot_keys`); their
     rows join a broadcast copy of their few dimension rows, the rest shuffle.
     ``null_safe`` makes NULL match NULL, for keys made of several attributes.
     """
     lookup = dim.select(*on, sk)
-    if dim_rows is not None and dim_rows <= BROADCAST_ROW_LIMIT:
+    if fits_broadcast(lookup, dim_rows):
         return _left_lookup(df, F.broadcast(lookup), on, sk, null_safe)
     if hot is None:
         return _left_lookup(df, lookup, on, sk, null_safe)
@@ -97,7 +110,7 @@ def lookup_role_keys(
 
 def star_join(fact: DataFrame, dim: DataFrame, sk: str, dim_rows: int | None = None) -> DataFrame:
     """Inner join of facts to one dimension through its surrogate key."""
-    if dim_rows is not None and dim_rows <= BROADCAST_ROW_LIMIT:
+    if fits_broadcast(dim, dim_rows):
         dim = F.broadcast(dim)
     return fact.join(dim, sk, "inner")
 
