@@ -15,12 +15,13 @@ Conventions shared by every report:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions import calendar as cal
 from ridelake.functions.numeric import exact_avg, pct, ratio, round2
 from ridelake.functions.parse import hour_of
+from ridelake.operators.shares import ratio_to_max
 from ridelake.plans.gold import Star
 from ridelake.settings import COMPLETED
 
@@ -307,7 +308,6 @@ def opportunity_matrix(star: Star, fractional_volume: bool = False) -> DataFrame
     score = 50 * volume term + 50 * revenue / largest cell revenue.  The volume
     term is rides integer-divided by the largest cell's rides (so 1 only for the
     busiest cells) unless ``fractional_volume`` asks for the plain ratio.
-    The grid has at most 28 cells, so the maxima use a window over it.
     """
     t = _with_time(star, _facts(star).filter(flagged()))
     g = t.groupBy(
@@ -319,14 +319,9 @@ def opportunity_matrix(star: Star, fractional_volume: bool = False) -> DataFrame
         exact_avg("amount").alias("_ticket"),
         F.avg("driver_rating").alias("_rating"),
     )
-    grid = Window.partitionBy()
-    max_rides = F.max("rides").over(grid)
-    max_rev = F.max("_rev").over(grid)
-    if fractional_volume:
-        volume = F.try_divide(F.col("rides").cast("double"), F.nullif(max_rides, F.lit(0)).cast("double"))
-    else:
-        volume = F.try_divide(F.col("rides"), F.nullif(max_rides, F.lit(0))).cast("long").cast("double")
-    value = F.try_divide(F.col("_rev").cast("double"), F.nullif(max_rev, F.lit(0)).cast("double"))
+    g = ratio_to_max(g, "rides", integer=not fractional_volume, name="_volume")
+    g = ratio_to_max(g, "_rev", name="_value")
+    volume, value = F.col("_volume"), F.col("_value")
     score = volume * 50.0 + value * 50.0
     period_rank = (
         F.when(F.col("day_period").startswith("Night"), 1)
