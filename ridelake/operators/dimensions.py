@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ridelake.functions import calendar as cal
 from ridelake.functions.parse import minute_key
 from ridelake.operators.cleaning import add_amount_per_km, add_status_flags
-from ridelake.operators.ranking import with_row_index
+from ridelake.operators.ranking import index_rows, with_row_index
 from ridelake.schemas import RIDE_ATTRIBUTES
 
 
@@ -76,6 +76,11 @@ def assign_surrogate_keys(df: DataFrame, sk: str, order_by=None) -> DataFrame:
     return with_row_index(df, sk, order_by)
 
 
+def keyed_with_size(df: DataFrame, sk: str, order_by=None) -> tuple[DataFrame, int]:
+    """:func:`assign_surrogate_keys` plus the number of rows it numbered."""
+    return index_rows(df, sk, order_by)
+
+
 def fact_measures(keyed: DataFrame, strict: bool = False) -> DataFrame:
     """Fact measures and flags from silver columns (after the key lookups)."""
     return (

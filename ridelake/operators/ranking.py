@@ -58,9 +58,19 @@ def with_row_index(
     order_by: Sequence[str | Column] | None = None,
     checkpoint: bool = True,
 ) -> DataFrame:
+    """Add a 1-based consecutive long ``name`` (see :func:`index_rows`)."""
+    return index_rows(df, name, order_by, checkpoint)[0]
+
+
+def index_rows(
+    df: DataFrame,
+    name: str,
+    order_by: Sequence[str | Column] | None = None,
+    checkpoint: bool = True,
+) -> tuple[DataFrame, int]:
     """Add a 1-based consecutive long ``name``, unique across the whole table.
 
-    With ``order_by`` the index follows that order (ties broken by the order
+    Returns the numbered rows and their count.  With ``order_by`` the index follows that order (ties broken by the order
     Spark's range partitioning leaves them, so give a total order for a
     deterministic result).  Without it, rows are numbered in storage order,
     which needs no sort at all.
@@ -74,14 +84,18 @@ def with_row_index(
     tagged = base.withColumn(_PID, F.spark_partition_id()).withColumn(_MONO, F.monotonically_increasing_id())
     if checkpoint or order_by:
         tagged = reliable_checkpoint(tagged)
-    offsets = _partition_offsets(tagged, None).select(_PID, "_rl_off")
+    # Rows per partition: one small row per partition (like RDD.zipWithIndex), so
+    # the offsets travel as a literal array instead of a join at every use.
+    counts = dict(tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, running = [], 0
+    for pid in range(max(counts, default=-1) + 1):
+        offsets.append(running)
+        running += counts.get(pid, 0)
     local = F.col(_MONO) - F.shiftleft(F.col(_PID).cast("long"), _LOCAL_BITS)
-    # One offset row per partition: bounded by the partition count, so broadcast.
-    return (
-        tagged.join(F.broadcast(offsets), _PID)
-        .withColumn(name, F.col("_rl_off") + local + F.lit(1))
-        .drop(_PID, _MONO, "_rl_off")
-    )
+    if not offsets:
+        return tagged.withColumn(name, local + F.lit(1)).drop(_PID, _MONO), 0
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PID) + 1)
+    return tagged.withColumn(name, offset + local + F.lit(1)).drop(_PID, _MONO), running
 
 
 def measures_long(df: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from ridelake.operators import dimensions as D
 from ridelake.operators.lookups import lookup_key, lookup_role_keys, star_join
 from ridelake.operators.quality import require_no_violations, star_constraint_report
 from ridelake.operators.ranking import reliable_checkpoint, with_row_index
-from ridelake.schemas import FACT_RIDES_SCHEMA, GOLD_SCHEMAS, GOLD_TABLES, RIDE_ATTRIBUTES
+from ridelake.schemas import FACT_RIDES_SCHEMA, GOLD_PARTITIONS, GOLD_SCHEMAS, GOLD_TABLES, RIDE_ATTRIBUTES
 from ridelake.sources.warehouse import Warehouse
 
 
@@ -41,17 +41,23 @@ class Star:
 
     @classmethod
     def from_warehouse(cls, wh: Warehouse) -> "Star":
-        return cls(**{name: wh.read(name) for name in GOLD_TABLES})
+        return cls(**{name: wh.read(name, GOLD_SCHEMAS[name]) for name in GOLD_TABLES})
+
+
+def build_dimensions_sized(silver: DataFrame) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """The four dimensions with surrogate keys (each checkpointed) and their exact sizes."""
+    built = {
+        "dim_datetime": D.keyed_with_size(D.build_dim_datetime(silver), "datetime_sk", ["minute_key"]),
+        "dim_customer": D.keyed_with_size(D.build_dim_customer(silver), "customer_sk"),
+        "dim_location": D.keyed_with_size(D.build_dim_location(silver), "location_sk"),
+        "dim_ride": D.keyed_with_size(D.build_dim_ride(silver), "ride_sk"),
+    }
+    return {k: v[0] for k, v in built.items()}, {k: v[1] for k, v in built.items()}
 
 
 def build_dimensions(silver: DataFrame) -> dict[str, DataFrame]:
     """The four dimensions with surrogate keys, each checkpointed."""
-    return {
-        "dim_datetime": D.assign_surrogate_keys(D.build_dim_datetime(silver), "datetime_sk", ["minute_key"]),
-        "dim_customer": D.assign_surrogate_keys(D.build_dim_customer(silver), "customer_sk"),
-        "dim_location": D.assign_surrogate_keys(D.build_dim_location(silver), "location_sk"),
-        "dim_ride": D.assign_surrogate_keys(D.build_dim_ride(silver), "ride_sk"),
-    }
+    return build_dimensions_sized(silver)[0]
 
 
 def build_fact(
@@ -59,13 +65,17 @@ def build_fact(
     dims: dict[str, DataFrame],
     strict: bool = False,
     silver_is_stored: bool = False,
+    sizes: dict[str, int] | None = None,
 ) -> DataFrame:
     """One fact row per silver row with resolved foreign keys, measures and flags.
 
     ``silver_is_stored`` says ``silver`` is a plain scan of a written table,
     whose file splits are stable, so numbering the facts needs no checkpoint.
+    ``sizes`` are the dimensions' exact row counts (counted when not given);
+    they decide which lookups are broadcast.
     """
-    sizes = {name: df.count() for name, df in dims.items()}  # exact sizes of materialised tables
+    if sizes is None:
+        sizes = {name: df.count() for name, df in dims.items()}
     base = with_row_index(D.with_minute_key(silver), "booking_sk", checkpoint=not silver_is_stored)
     keyed = lookup_key(base, dims["dim_datetime"], ["minute_key"], "datetime_sk", sizes["dim_datetime"])
     keyed = lookup_key(keyed, dims["dim_customer"], ["customer_id"], "customer_sk", sizes["dim_customer"])
@@ -84,15 +94,15 @@ def build_fact(
 
 def build_star(silver: DataFrame, strict: bool = False, silver_is_stored: bool = False) -> Star:
     """Build all five tables (dimensions and fact checkpointed, nothing written)."""
-    dims = build_dimensions(silver)
-    fact = reliable_checkpoint(build_fact(silver, dims, strict, silver_is_stored))
+    dims, sizes = build_dimensions_sized(silver)
+    fact = reliable_checkpoint(build_fact(silver, dims, strict, silver_is_stored, sizes))
     return Star(fact_rides=fact, **dims)
 
 
 def create_warehouse(wh: Warehouse) -> list[str]:
     """Create the five gold tables if absent; return their names."""
     for name, schema in GOLD_SCHEMAS.items():
-        wh.create_if_absent(name, schema)
+        wh.create_if_absent(name, schema, GOLD_PARTITIONS.get(name))
     return list(GOLD_TABLES)
 
 
@@ -103,7 +113,7 @@ def refresh_tables(wh: Warehouse, star: Star) -> Star:
     never point at a previous build's dimension rows.
     """
     for name in ("dim_datetime", "dim_customer", "dim_location", "dim_ride", "fact_rides"):
-        wh.overwrite(name, getattr(star, name), GOLD_SCHEMAS[name])
+        wh.overwrite(name, getattr(star, name), GOLD_SCHEMAS[name], GOLD_PARTITIONS.get(name))
     return Star.from_warehouse(wh)
 
 

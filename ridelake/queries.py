@@ -473,7 +473,9 @@ def insert_new_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     existing = build_layers(spark, _earlier_lines(raw), wh).star.fact_rides
     top = existing.agg(F.coalesce(F.max("booking_sk"), F.lit(0))).first()[0]  # one scalar
     fresh = merge.insert_if_absent(existing, _star(spark, data_dir).fact_rides, "booking_id", "booking_sk")
-    stored = wh.append("fact_rides", fresh, FACT_RIDES_SCHEMA)
+    from ridelake.schemas import GOLD_PARTITIONS
+
+    stored = wh.append("fact_rides", fresh, FACT_RIDES_SCHEMA, GOLD_PARTITIONS["fact_rides"])
     batch = F.when(F.col("booking_sk") <= F.lit(top), F.lit("existing")).otherwise(F.lit("new"))
     return stored.select("booking_id", batch.alias("batch"))
 

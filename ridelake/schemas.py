@@ -154,3 +154,7 @@ GOLD_SCHEMAS = {
     "fact_rides": FACT_RIDES_SCHEMA,
 }
 GOLD_TABLES = tuple(GOLD_SCHEMAS)
+
+# Stored partition columns: most reports read only flagged facts, so the fact is
+# partitioned by its completion flag and those reports skip the other folder.
+GOLD_PARTITIONS = {"fact_rides": ["is_complete"]}

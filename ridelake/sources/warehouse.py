@@ -46,13 +46,20 @@ class Warehouse:
         fs, p = self._fs_path(self.path(name) + "/_SUCCESS")
         return bool(fs.exists(p))
 
-    def create_if_absent(self, name: str, schema: T.StructType) -> None:
+    def create_if_absent(self, name: str, schema: T.StructType, partition_by: list[str] | None = None) -> None:
         """Create an empty table with ``schema`` unless it already exists."""
         if not self.exists(name):
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+            writer = self.spark.createDataFrame([], schema).write.mode("overwrite")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(self.path(name))
+
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The table's rows; with ``schema``, columns in its order and types."""
+        df = self.spark.read.parquet(self.path(name))
+        if schema is not None:
+            df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return df
 
     def _detached(self, name: str, df: DataFrame) -> DataFrame:
         """Cut the lineage when ``df`` reads the table it is about to replace."""
@@ -60,17 +67,22 @@ class Warehouse:
         reads_target = any(_bare(f).startswith(target) for f in df.inputFiles())
         return reliable_checkpoint(df) if reads_target else df
 
-    def overwrite(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
-        """Replace the table's rows with ``df`` (columns in ``schema`` order) and read it back."""
+    def _write(self, name: str, df: DataFrame, mode: str, schema, partition_by) -> DataFrame:
         if schema is not None:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        self._detached(name, df).write.mode("overwrite").parquet(self.path(name))
-        log.info("wrote table %s", self.path(name))
-        return self.read(name)
+        writer = self._detached(name, df).write.mode(mode)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(name))
+        log.info("wrote table %s (%s)", self.path(name), mode)
+        return self.read(name, schema)
+
+    def overwrite(self, name: str, df: DataFrame, schema: T.StructType | None = None,
+                  partition_by: list[str] | None = None) -> DataFrame:
+        """Replace the table's rows with ``df`` (columns in ``schema`` order) and read it back."""
+        return self._write(name, df, "overwrite", schema, partition_by)
 
-    def append(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+    def append(self, name: str, df: DataFrame, schema: T.StructType | None = None,
+               partition_by: list[str] | None = None) -> DataFrame:
         """Add ``df``'s rows to the table and read it back."""
-        if schema is not None:
-            df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        self._detached(name, df).write.mode("append").parquet(self.path(name))
-        return self.read(name)
+        return self._write(name, df, "append", schema, partition_by)
