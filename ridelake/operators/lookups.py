@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.operators.ranking import reliable_checkpoint
+
 # Largest lookup table (natural key + surrogate key) that is broadcast, in bytes.
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 # Bytes assumed per value when sizing a lookup: text gets a generous average.
@@ -53,8 +55,9 @@ def _left_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str], out: str,
     return df.join(right, cond, "left").drop(*[f"_lk_{c}" for c in on])
 
 
-def hot_keys(probe: DataFrame, on: Sequence[str], share: float = HOT_KEY_SHARE) -> DataFrame:
+def hot_keys(probe: DataFrame, on: Sequence[str], share: float | None = None) -> DataFrame:
     """Keys holding more than ``share`` of ``probe``'s rows (at most ``1/share`` of them)."""
+    share = HOT_KEY_SHARE if share is None else share
     total = probe.agg(F.count(F.lit(1))).scalar()
     counts = probe.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows"))
     return counts.filter(F.col("_rows") > total * F.lit(share)).select(*on)
@@ -67,14 +70,16 @@ def lookup_key(
     sk: str,
     dim_rows: int | None = None,
     null_safe: bool = False,
-    hot: DataFrame | None = None,
+    hot: DataFrame | str | None = "auto",
 ) -> DataFrame:
     """Attach ``sk`` from ``dim`` by natural value; a miss (or NULL key) gives NULL.
 
     ``dim_rows`` is the dimension's exact size; a dimension whose estimated
     bytes stay under :data:`BROADCAST_BYTE_LIMIT` is broadcast.
-    ``hot`` lists probe keys known to be heavy (see :func:`hot_keys`); their
-    rows join a broadcast copy of their few dimension rows, the rest shuffle.
+    Otherwise the join shuffles, and ``hot`` lists probe keys known to be
+    heavy (``"auto"`` finds them with :func:`hot_keys`, ``None`` skips the
+    split): their rows join a broadcast copy of their few dimension rows, so
+    no reducer receives all rows of one key; the rest shuffle as usual.
     ``null_safe`` makes NULL match NULL, for keys made of several attributes.
     """
     lookup = dim.select(*on, sk)
@@ -82,6 +87,9 @@ def lookup_key(
         return _left_lookup(df, F.broadcast(lookup), on, sk, null_safe)
     if hot is None:
         return _left_lookup(df, lookup, on, sk, null_safe)
+    if isinstance(hot, str):
+        # At most 1 / HOT_KEY_SHARE keys, stored once so every branch reads the same list.
+        hot = reliable_checkpoint(hot_keys(df, on))
     hot_rows = _match(lookup, hot, on, null_safe, "left_semi")
     tagged = _left_lookup(df, F.broadcast(hot_rows.withColumnRenamed(sk, "_hot_sk")), on, "_hot_sk", null_safe)
     hot_part = tagged.filter(F.col("_hot_sk").isNotNull()).withColumnRenamed("_hot_sk", sk)

@@ -34,8 +34,12 @@ def test_lookup_paths_agree(spark, monkeypatch):
     assert [tuple(r) for r in hot.collect()] == [("hot", None)]
     split = lookups.lookup_key(probe, dim, ["k", "k2"], "sk", dim_rows=4, null_safe=True, hot=hot)
     assert sorted([r.sk for r in split.collect()], key=lambda v: (v is None, v)) == want
-    plain = lookups.lookup_key(probe, dim, ["k", "k2"], "sk", dim_rows=4, null_safe=True)
-    assert plain.count() == probe.count()
+    plain = lookups.lookup_key(probe, dim, ["k", "k2"], "sk", dim_rows=4, null_safe=True, hot=None)
+    assert sorted([r.sk for r in plain.collect()], key=lambda v: (v is None, v)) == want
+    monkeypatch.setattr(lookups, "HOT_KEY_SHARE", 0.1)
+    auto = lookups.lookup_key(probe, dim, ["k", "k2"], "sk", dim_rows=4, null_safe=True)
+    assert "Union" in auto._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted([r.sk for r in auto.collect()], key=lambda v: (v is None, v)) == want
 
 
 def test_plain_keys_do_not_match_null(spark):

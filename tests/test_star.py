@@ -70,3 +70,15 @@ def test_loader_refuses_duplicate_keys(spark, tmp_path):
     with pytest.raises(ConstraintViolation):
         load_silver_table(dup, wh)
     assert wh.read("silver").count() == 2  # the earlier table stays
+
+
+def test_star_without_broadcast_matches(spark, data_root, built, monkeypatch, tmp_path):
+    """The shuffle path with hot-key splitting (used for large dimensions) gives the same star."""
+    from ridelake.operators import lookups
+
+    monkeypatch.setattr(lookups, "BROADCAST_BYTE_LIMIT", 0)
+    monkeypatch.setattr(lookups, "HOT_KEY_SHARE", 0.01)
+    star = gold.build_star(built.silver, silver_is_stored=True)
+    a = gold.star_roundtrip(star)
+    b = gold.star_roundtrip(built.star)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
