@@ -18,6 +18,7 @@ SILVER_BASED = (
     "top_routes_by_revenue", "top_routes_unrounded", "cancellation_impact", "vehicle_performance",
     "payment_mix", "rating_bands", "opportunity_matrix", "opportunity_matrix_fractional",
     "build_dim_customer", "build_dim_location", "build_dim_datetime", "cancelled_rides", "premium_rides",
+    "cancellation_rate_by_pickup", "customer_repeat_rate",
 )
 RAW_BASED = (
     "status_distribution", "vehicle_distribution", "demand_by_hour", "demand_by_weekday", "top_pickups",

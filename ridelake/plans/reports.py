@@ -340,3 +340,51 @@ def opportunity_matrix(star: Star, fractional_volume: bool = False) -> DataFrame
         F.col("iso_weekday").alias("_d"),
         period_rank.alias("_p"),
     ).orderBy("_d", "_p").drop("_d", "_p")
+
+
+def cancellation_rate_by_pickup(star: Star) -> DataFrame:
+    """Per pickup place: bookings, cancellations, no-driver bookings and their shares.
+
+    Places with many cancellations or unserved requests point at thin driver
+    supply.  Every booking counts; facts without a pickup place drop out.
+    """
+    loc = star.dim_location.select(F.col("location_sk").alias("pickup_sk"), F.col("location_name").alias("pickup_location"))
+    r = star.rides().join(loc, "pickup_sk", "inner")
+    cancelled = F.coalesce(F.col("is_cancelled") == F.lit("Yes"), F.lit(False))
+    no_driver = F.coalesce(F.col("booking_status") == F.lit("No Driver Found"), F.lit(False))
+    g = r.groupBy("pickup_location").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.count_if(cancelled).alias("cancelled"),
+        F.count_if(no_driver).alias("no_driver"),
+    )
+    return g.select(
+        "pickup_location",
+        F.col("bookings").cast("long"),
+        F.col("cancelled").cast("long"),
+        F.col("no_driver").cast("long"),
+        round2(pct(F.col("cancelled"), F.col("bookings"))).alias("cancelled_pct"),
+        round2(pct(F.col("no_driver"), F.col("bookings"))).alias("no_driver_pct"),
+    ).orderBy(F.desc("cancelled_pct"), "pickup_location")
+
+
+def customer_repeat_rate(star: Star) -> DataFrame:
+    """Per month: customers with a flagged ride, and how many ride again the next month.
+
+    Monthly activity is one row per (customer, month); it is joined to itself
+    shifted by one month on the customer key, so the work grows with active
+    customer-months, not with pairs of rides.
+    """
+    t = _with_time(star, _facts(star).filter(flagged()))
+    active = t.select("customer_sk", (F.col("year") * 12 + F.col("month") - 1).alias("m")).distinct()
+    nxt = active.select("customer_sk", (F.col("m") - 1).alias("m"), F.lit(True).alias("_again"))
+    joined = active.join(nxt, ["customer_sk", "m"], "left")
+    g = joined.groupBy("m").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_again").isNotNull()).alias("returning")
+    )
+    return g.select(
+        (F.floor(F.col("m") / 12)).cast("int").alias("year"),
+        (F.col("m") % 12 + 1).cast("int").alias("month"),
+        F.col("customers").cast("long"),
+        F.col("returning").cast("long"),
+        round2(pct(F.col("returning"), F.col("customers"))).alias("returning_pct"),
+    ).orderBy("year", "month")

@@ -167,6 +167,14 @@ def top_routes_unrounded(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_routes_unrounded(_star(spark, data_dir))
 
 
+def cancellation_rate_by_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cancellation_rate_by_pickup(_star(spark, data_dir))
+
+
+def customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_repeat_rate(_star(spark, data_dir))
+
+
 # ---- silver views ---------------------------------------------------------------------
 
 
