@@ -20,14 +20,23 @@ def iso_weekday(date_col: Column) -> Column:
     return (F.weekday(date_col) + 1).cast("int")
 
 
+def _pick(names: tuple[str, ...], index: Column) -> Column:
+    """names[index - 1], NULL for a NULL index.
+
+    The explicit NULL guard matters: generated code for ``element_at`` on a
+    literal array can return the last element for a NULL index.
+    """
+    return F.when(index.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in names]), index))
+
+
 def weekday_name(iso_day: Column) -> Column:
-    """English weekday name of an ISO weekday number."""
-    return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), iso_day)
+    """English weekday name of an ISO weekday number (NULL stays NULL)."""
+    return _pick(WEEKDAY_NAMES, iso_day)
 
 
 def month_name(month: Column) -> Column:
-    """English month name of a month number."""
-    return F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), month)
+    """English month name of a month number (NULL stays NULL)."""
+    return _pick(MONTH_NAMES, month)
 
 
 def is_weekend(iso_day: Column) -> Column:

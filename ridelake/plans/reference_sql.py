@@ -17,31 +17,46 @@ SILVER_BASED = (
     "executive_kpis", "monthly_performance", "hourly_revenue", "weekday_performance",
     "top_routes_by_revenue", "top_routes_unrounded", "cancellation_impact", "vehicle_performance",
     "payment_mix", "rating_bands", "opportunity_matrix", "opportunity_matrix_fractional",
-    "build_dim_customer", "build_dim_location", "build_dim_datetime", "cancelled_rides", "premium_rides",
-    "cancellation_rate_by_pickup", "customer_repeat_rate",
+    "build_dim_customer", "build_dim_location", "build_dim_datetime", "build_dim_ride", "cancelled_rides",
+    "premium_rides", "cancellation_rate_by_pickup", "customer_repeat_rate", "datetime_coverage",
+    "strict_status_flags", "sort_chronologically", "star_roundtrip", "silver_to_gold", "table_row_counts",
+    "warehouse_metrics", "trim_iqr", "cleaning_audit",
 )
 RAW_BASED = (
     "status_distribution", "vehicle_distribution", "demand_by_hour", "demand_by_weekday", "top_pickups",
     "top_routes_by_count", "busiest_weekday", "numeric_summary", "extreme_tail", "iqr_outliers",
-    "route_concentration",
+    "route_concentration", "add_time_features", "duplicate_key_count", "hourly_profile_by_pickup",
+    "peak_hour_by_pickup", "top_rides_by_value", "top_rides_by_vtat", "boxplot_stats", "value_histogram",
+    "vtat_histogram",
 )
+BOTH = ("silver_summary", "reconcile_layers", "compare_distributions")
+TABLE_BASED = ("schema_profile", "null_counts")
 
 
 def _text(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
+def _silver_ctes() -> str:
+    return f"parsed AS ({_text('deduplicated_lines')}), silver AS ({_text('silver_rows')})"
+
+
 def statement(name: str) -> str:
     """A complete DuckDB statement over the raw ``ride_bookings`` table."""
     if name == "raw_to_silver":
-        return _text("silver_rows")
+        return f"WITH {_silver_ctes()} SELECT * FROM silver"
     if name in SILVER_BASED:
-        return f"WITH silver AS ({_text('silver_rows')}) SELECT * FROM ({_text(name)})"
+        return f"WITH {_silver_ctes()} SELECT * FROM ({_text(name)})"
     if name in RAW_BASED:
         return f"WITH raw_lines AS ({_text('raw_lines')}) SELECT * FROM ({_text(name)})"
+    if name in BOTH:
+        return f"WITH {_silver_ctes()}, raw_lines AS ({_text('raw_lines')}) SELECT * FROM ({_text(name)})"
+    if name in TABLE_BASED:
+        return _text(name)
     raise KeyError(name)
 
 
 def statements() -> dict[str, str]:
     """Every available statement by result name."""
-    return {n: statement(n) for n in ("raw_to_silver", *SILVER_BASED, *RAW_BASED)}
+    names = ("raw_to_silver", *SILVER_BASED, *RAW_BASED, *BOTH, *TABLE_BASED)
+    return {n: statement(n) for n in names}

@@ -16,10 +16,12 @@ SELECT
     source_file,
     line_no,
     received_at,
+    booking_id AS booking_id_stored,
     CASE WHEN regexp_full_match(CASE WHEN booking_date IN ('', 'NA', 'nan', 'NaN', 'NULL', 'null', 'None', 'n/a', 'N/A', '#N/A', '<NA>', '-nan') THEN NULL ELSE booking_date END, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(booking_date AS DATE) END AS date,
     CASE WHEN regexp_full_match(booking_time, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
           AND CAST(split_part(booking_time, ':', 1) AS INT) < 24
           AND CAST(split_part(booking_time, ':', 2) AS INT) < 60
           AND CAST(split_part(booking_time, ':', 3) AS INT) < 60
-         THEN CAST(split_part(booking_time, ':', 1) AS INT) END AS hour
+         THEN CAST(split_part(booking_time, ':', 1) AS INT) END AS hour,
+    CASE WHEN regexp_full_match(booking_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN dayname(TRY_CAST(booking_date AS DATE)) END AS weekday_name
 FROM ride_bookings

@@ -19,7 +19,7 @@ def duckdb_rows(sql: str, data_dir: str, tables=("ride_bookings",)) -> pd.DataFr
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None

@@ -119,3 +119,10 @@ def test_raw_view_keeps_every_line(spark):
     view = raw_view(lines)
     assert view.count() == lines.count()
     assert view.filter("booking_id = '\"B1\"'").count() == 1
+
+
+def test_time_features_keep_null_for_invalid_values(spark):
+    df = spark.createDataFrame([(None, None), ("2024-01-01", "7:05:09"), ("2024-02-30", "25:00:00")],
+                               "booking_date string, booking_time string")
+    out = C.add_time_features(C.parse_date_time(df)).collect()
+    assert [(r.hour, r.weekday_name) for r in out] == [(None, None), (7, "Monday"), (None, None)]
