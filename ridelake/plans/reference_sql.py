@@ -3,8 +3,9 @@
 The ``sql/`` folder beside this module holds one statement per result.  The
 silver rows are stated once (``silver_rows.sql``) from the raw table
 ``ride_bookings``; report statements read a relation named ``silver`` (or
-``raw_lines`` for the uncleaned lines), which :func:`statement` supplies as a
-common table expression.  They are used to test the Spark jobs.
+``raw_lines`` for the uncleaned lines, ``silver_earlier`` for silver of the
+lines received before the incremental cut-off day), which :func:`statement`
+supplies as common table expressions.  They are used to test the Spark jobs.
 """
 
 from __future__ import annotations
@@ -31,6 +32,17 @@ RAW_BASED = (
 )
 BOTH = ("silver_summary", "reconcile_layers", "compare_distributions")
 TABLE_BASED = ("schema_profile", "null_counts")
+# Results that equal another statement's rows (loads that must not change rows).
+SAME_AS = {
+    "load_silver_table": "raw_to_silver",
+    "export_silver_csv": "raw_to_silver",
+    "read_silver_with_fallback": "raw_to_silver",
+    "end_to_end_refresh": "executive_kpis",
+    "refresh_gold_tables": "table_row_counts",
+}
+# Incremental loads compare silver of the lines received before this day with all lines.
+EARLIER_BEFORE = "2024-07-01"
+INCREMENTAL = ("upsert_customers", "insert_new_bookings", "upsert_locations")
 
 
 def _text(name: str) -> str:
@@ -53,10 +65,18 @@ def statement(name: str) -> str:
         return f"WITH {_silver_ctes()}, raw_lines AS ({_text('raw_lines')}) SELECT * FROM ({_text(name)})"
     if name in TABLE_BASED:
         return _text(name)
+    if name in SAME_AS:
+        return statement(SAME_AS[name])
+    if name in INCREMENTAL:
+        earlier = (
+            f"WITH ride_bookings AS (SELECT * FROM main.ride_bookings "
+            f"WHERE received_at < TIMESTAMP '{EARLIER_BEFORE} 00:00:00'), {_silver_ctes()} SELECT * FROM silver"
+        )
+        return f"WITH {_silver_ctes()}, silver_earlier AS ({earlier}) SELECT * FROM ({_text(name)})"
     raise KeyError(name)
 
 
 def statements() -> dict[str, str]:
     """Every available statement by result name."""
-    names = ("raw_to_silver", *SILVER_BASED, *RAW_BASED, *BOTH, *TABLE_BASED)
+    names = ("raw_to_silver", *SILVER_BASED, *RAW_BASED, *BOTH, *TABLE_BASED, *SAME_AS, *INCREMENTAL)
     return {n: statement(n) for n in names}

@@ -24,7 +24,8 @@ def write_silver_csv(df: DataFrame, path: str) -> None:
     """Overwrite the export folder with ``df`` as CSV with a header row.
 
     Fields with commas, quotes or line breaks are quoted and inner quotes
-    doubled; NULL is an empty field and an empty text is ``""``.  Each task
+    doubled; NULL is an empty field and an empty text is ``""``; spaces around
+    a value are kept.  Each task
     writes its own part file, so the export scales with the cluster.
     """
     (
@@ -34,6 +35,10 @@ def write_silver_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        # Spark trims spaces around values on write by default; place names and
+        # statuses keep theirs.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -50,6 +55,8 @@ def read_silver_csv(spark: SparkSession, path: str) -> DataFrame:
         # reader only tells them apart when the NULL marker differs from "".
         .option("nullValue", NULL_MARKER)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     raw = standardize_columns(raw)

@@ -16,7 +16,7 @@ from ridelake.sources.csv_export import read_silver_csv, read_silver_with_fallba
 
 def _silver_rows(spark):
     # Made-up texts with commas, quotes, line breaks, empty strings and NULLs.
-    base = ["B1", dt.date(2024, 1, 1), "07:05:09", "Completed", "C1", "Auto", 'Gate "North", Road', "X" * 250,
+    base = ["B1", dt.date(2024, 1, 1), "07:05:09", "Completed ", "C1", " Auto", 'Gate "North", Road', "X" * 250,
             6.7964272649676865, None, "line one\nline two", "", None, decimal.Decimal("549.25"), 0.1, 4.5, 1e-7, "UPI"]
     other = ["B2", None, None, "Cancelled by Driver", "C2", "Bike", "A", "B", None, None, "Reason Unknown",
              "Reason Unknown", "Reason Unknown", None, None, None, None, None]
