@@ -21,7 +21,7 @@ SILVER_BASED = (
     "build_dim_customer", "build_dim_location", "build_dim_datetime", "build_dim_ride", "cancelled_rides",
     "premium_rides", "cancellation_rate_by_pickup", "customer_repeat_rate", "datetime_coverage",
     "strict_status_flags", "sort_chronologically", "star_roundtrip", "silver_to_gold", "table_row_counts",
-    "warehouse_metrics", "trim_iqr", "cleaning_audit",
+    "warehouse_metrics", "trim_iqr", "cleaning_audit", "check_data_dictionary", "check_constraints",
 )
 RAW_BASED = (
     "status_distribution", "vehicle_distribution", "demand_by_hour", "demand_by_weekday", "top_pickups",
