@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import uuid
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,8 @@ from ridelake.operators import merge
 from ridelake.plans import gold, nightly, reports, silver
 from ridelake.plans import validation as V
 from ridelake.sources.csv_export import read_silver_with_fallback as _read_with_fallback
-from ridelake.settings import work_dir
+from ridelake.schemas import SILVER_SCHEMA
+from ridelake.settings import checkpoint_dir, work_dir
 from ridelake.sources.bookings import read_bookings
 from ridelake.sources.warehouse import Warehouse
 
@@ -59,11 +62,15 @@ class Layers:
 _BUILT: dict[tuple, str] = {}
 
 
-def _input_signature(spark: SparkSession, path: str) -> str:
-    """Fingerprint of the stored input files (names, sizes, modification times)."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _input_signature(spark: SparkSession, path: str) -> str:
+    """Fingerprint of the stored input files (names, sizes, modification times)."""
+    fs, p = _fs(spark, path)
     it = fs.listFiles(p, True)
     parts = []
     while it.hasNext():
@@ -72,6 +79,48 @@ def _input_signature(spark: SparkSession, path: str) -> str:
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()
 
 
+def _code_signature() -> str:
+    """Fingerprint of this library's code, so a changed job never reuses an old build."""
+    root = Path(__file__).resolve().parent
+    h = hashlib.sha256()
+    for f in sorted(root.rglob("*")):
+        if f.suffix in (".py", ".sql"):
+            h.update(f.relative_to(root).as_posix().encode())
+            h.update(f.read_bytes())
+    return h.hexdigest()
+
+
+def _builds_root(spark: SparkSession) -> str:
+    """Shared folder for finished builds: the configured checkpoint folder, not the per-run one."""
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/ridelake-builds"
+
+
+def _read_pointer(spark: SparkSession, path: str) -> str | None:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return stream.readUTF()
+    finally:
+        stream.close()
+
+
+def _publish_pointer(spark: SparkSession, path: str, value: str) -> str:
+    """Create the pointer file once (atomic create); return whichever value won."""
+    fs, p = _fs(spark, path)
+    try:
+        stream = fs.create(p, False)
+        try:
+            stream.writeUTF(value)
+        finally:
+            stream.close()
+        return value
+    except Exception:
+        return _read_pointer(spark, path) or value
+
+
 def build_layers(spark: SparkSession, raw: DataFrame, wh: Warehouse) -> Layers:
     """raw -> silver table -> star tables, each validated before it is written."""
     stored = nightly.load_silver_table(silver.raw_to_silver(raw), wh)
@@ -79,18 +128,34 @@ def build_layers(spark: SparkSession, raw: DataFrame, wh: Warehouse) -> Layers:
     return Layers(warehouse=wh, silver=stored, star=star)
 
 
+def _complete(wh: Warehouse) -> bool:
+    return all(wh.exists(n) for n in ("silver", "dim_datetime", "dim_customer", "dim_location", "dim_ride", "fact_rides"))
+
+
 def layers(spark: SparkSession, data_dir: str) -> Layers:
-    """The silver table and star for ``data_dir``, built on first use."""
+    """The silver table and star for ``data_dir``, built once per input and code version.
+
+    Finished builds are kept under the configured checkpoint folder and found
+    again by a fingerprint of the input files and of this library's code, so
+    reports run in later sessions read the stored star instead of rebuilding it.
+    """
     src = table_path(data_dir, "ride_bookings")
-    key = (spark.sparkContext.applicationId, src, _input_signature(spark, src))
-    root = _BUILT.get(key)
-    if root is not None:
+    key = hashlib.sha256((_input_signature(spark, src) + _code_signature()).encode()).hexdigest()[:32]
+    local = _BUILT.get((spark.sparkContext.applicationId, key))
+    candidates = [local] if local else []
+    pointer = f"{_builds_root(spark)}/{key}/CURRENT"
+    shared = _read_pointer(spark, pointer)
+    if shared:
+        candidates.append(shared)
+    for root in candidates:
         wh = Warehouse(spark, root)
-        if all(wh.exists(n) for n in ("silver", "fact_rides")):
-            return Layers(warehouse=wh, silver=wh.read("silver"), star=gold.Star.from_warehouse(wh))
-    wh = Warehouse(spark, work_dir(spark, "warehouse"))
+        if _complete(wh):
+            _BUILT[(spark.sparkContext.applicationId, key)] = root
+            return Layers(warehouse=wh, silver=wh.read("silver", SILVER_SCHEMA), star=gold.Star.from_warehouse(wh))
+    wh = Warehouse(spark, f"{_builds_root(spark)}/{key}/{uuid.uuid4().hex[:12]}")
     built = build_layers(spark, bookings(spark, data_dir), wh)
-    _BUILT[key] = wh.root
+    _BUILT[(spark.sparkContext.applicationId, key)] = wh.root
+    _publish_pointer(spark, pointer, wh.root)
     log.info("built silver and star for %s under %s", src, wh.root)
     return built
 
