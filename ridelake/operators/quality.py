@@ -6,7 +6,7 @@ report costs a scan (plus an anti-join per foreign key), never a collect.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

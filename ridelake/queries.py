@@ -19,16 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators import cleaning as C
-from ridelake.operators import dimensions, topk
+from ridelake.operators import dimensions, merge, quality, topk
 from ridelake.operators import profiling as P
-from ridelake.operators import quality as Q_
-from ridelake.operators import merge
-from ridelake.plans import gold, nightly, reports, silver
+from ridelake.plans import gold, nightly, reports, silver, summary_reports
 from ridelake.plans import validation as V
-from ridelake.sources.csv_export import read_silver_with_fallback as _read_with_fallback
-from ridelake.schemas import SILVER_SCHEMA
+from ridelake.schemas import (
+    DIM_CUSTOMER_SCHEMA,
+    DIM_LOCATION_SCHEMA,
+    FACT_RIDES_SCHEMA,
+    GOLD_PARTITIONS,
+    SILVER_SCHEMA,
+)
 from ridelake.settings import checkpoint_dir, work_dir
 from ridelake.sources.bookings import read_bookings
+from ridelake.sources.csv_export import read_silver_csv
+from ridelake.sources.csv_export import read_silver_with_fallback as _read_with_fallback
 from ridelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -421,11 +426,11 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     L = layers(spark, data_dir)
-    return Q_.check_constraints(L.silver, L.star)
+    return quality.check_constraints(L.silver, L.star)
 
 
 def check_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q_.dictionary_violations(_silver(spark, data_dir), booking_dictionary(spark, data_dir))
+    return quality.dictionary_violations(_silver(spark, data_dir), booking_dictionary(spark, data_dir))
 
 
 # ---- dimensions -------------------------------------------------------------------------
@@ -483,8 +488,6 @@ def load_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_silver_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver as a CSV export and read it back with silver types."""
-    from ridelake.sources.csv_export import read_silver_csv
-
     wh = _fresh_warehouse(spark, "silver-export")
     path = nightly.export_silver_csv(_silver(spark, data_dir), wh)
     return read_silver_csv(spark, path)
@@ -502,13 +505,11 @@ def read_silver_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star from the earlier lines, fully refresh it from all lines, count rows."""
-    from ridelake.plans.validation import table_row_counts as counts
-
     wh = _fresh_warehouse(spark, "gold-refresh")
     raw = bookings(spark, data_dir)
     build_layers(spark, _earlier_lines(raw), wh)
     build_layers(spark, raw, wh)
-    return counts(gold.Star.from_warehouse(wh))
+    return V.table_row_counts(gold.Star.from_warehouse(wh))
 
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -518,16 +519,12 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = build_layers(spark, _earlier_lines(raw), wh).star.dim_customer
     incoming = dimensions.build_dim_customer(_silver(spark, data_dir))
     merged = merge.upsert_scd1(earlier, incoming, "customer_id", "customer_sk", ["first_ride_date"])
-    from ridelake.schemas import DIM_CUSTOMER_SCHEMA
-
     stored = wh.overwrite("dim_customer", merged, DIM_CUSTOMER_SCHEMA)
     return stored.select("customer_id", "first_ride_date")
 
 
 def upsert_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-1 merge of the latest place attributes into the location dimension."""
-    from ridelake.schemas import DIM_LOCATION_SCHEMA
-
     star = _star(spark, data_dir)
     wh = _fresh_warehouse(spark, "location-upsert")
     current = wh.overwrite("dim_location", star.dim_location, DIM_LOCATION_SCHEMA)
@@ -539,15 +536,11 @@ def upsert_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_new_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append facts of unseen bookings to a fact table loaded from the earlier lines."""
-    from ridelake.schemas import FACT_RIDES_SCHEMA
-
     wh = _fresh_warehouse(spark, "fact-insert")
     raw = bookings(spark, data_dir)
     existing = build_layers(spark, _earlier_lines(raw), wh).star.fact_rides
     top = existing.agg(F.coalesce(F.max("booking_sk"), F.lit(0))).first()[0]  # one scalar
     fresh = merge.insert_if_absent(existing, _star(spark, data_dir).fact_rides, "booking_id", "booking_sk")
-    from ridelake.schemas import GOLD_PARTITIONS
-
     stored = wh.append("fact_rides", fresh, FACT_RIDES_SCHEMA, GOLD_PARTITIONS["fact_rides"])
     batch = F.when(F.col("booking_sk") <= F.lit(top), F.lit("existing")).otherwise(F.lit("new"))
     return stored.select("booking_id", batch.alias("batch"))
@@ -563,13 +556,9 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ridelake.plans.summary_reports import raw_profile_report as report
-
-    return report(bookings(spark, data_dir))
+    return summary_reports.raw_profile_report(bookings(spark, data_dir))
 
 
 def silver_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ridelake.plans.summary_reports import silver_validation_report as report
-
     L = layers(spark, data_dir)
-    return report(bookings(spark, data_dir), L.silver, L.star)
+    return summary_reports.silver_validation_report(bookings(spark, data_dir), L.silver, L.star)
