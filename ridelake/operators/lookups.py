@@ -116,11 +116,28 @@ def lookup_role_keys(
     return df
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes for stored tables; no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def star_join(fact: DataFrame, dim: DataFrame, sk: str, dim_rows: int | None = None) -> DataFrame:
-    """Inner join of facts to one dimension through its surrogate key."""
-    if fits_broadcast(dim, dim_rows):
-        dim = F.broadcast(dim)
-    return fact.join(dim, sk, "inner")
+    """Inner join of facts to one dimension through its surrogate key.
+
+    The dimension is broadcast when its exact size (``dim_rows``) or, without
+    it, the optimizer's estimate stays under :data:`BROADCAST_BYTE_LIMIT`.
+    Otherwise facts of hot keys join a broadcast copy of their few dimension
+    rows and the rest shuffle, so a key shared by many facts never lands on
+    one reducer.
+    """
+    small = fits_broadcast(dim, dim_rows) if dim_rows is not None else estimated_bytes(dim) <= BROADCAST_BYTE_LIMIT
+    if small:
+        return fact.join(F.broadcast(dim), sk, "inner")
+    hot = reliable_checkpoint(hot_keys(fact, [sk]))
+    hot_dim = dim.join(F.broadcast(hot), sk, "left_semi")
+    hot_part = fact.join(F.broadcast(hot), sk, "left_semi").join(F.broadcast(hot_dim), sk, "inner")
+    cold_part = fact.join(F.broadcast(hot), sk, "left_anti").join(dim.join(F.broadcast(hot), sk, "left_anti"), sk, "inner")
+    return hot_part.unionByName(cold_part)
 
 
 def keep_top_keys(df: DataFrame, top: DataFrame, key: str) -> DataFrame:

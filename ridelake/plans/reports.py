@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ridelake.functions import calendar as cal
 from ridelake.functions.numeric import exact_avg, pct, ratio, round2
 from ridelake.functions.parse import hour_of
+from ridelake.operators.lookups import star_join
 from ridelake.operators.shares import ratio_to_max
 from ridelake.plans.gold import Star
 from ridelake.settings import COMPLETED
@@ -36,14 +37,14 @@ def _facts(star: Star) -> DataFrame:
 
 def _with_time(star: Star, facts: DataFrame) -> DataFrame:
     dt = star.dim_datetime.select("datetime_sk", "time", "iso_weekday", "year", "quarter", "month")
-    return facts.join(dt, "datetime_sk", "inner").withColumn("hour", hour_of("time"))
+    return star_join(facts, dt, "datetime_sk").withColumn("hour", hour_of("time"))
 
 
 def _with_route(star: Star, facts: DataFrame) -> DataFrame:
     loc = star.dim_location
     pk = loc.select(F.col("location_sk").alias("pickup_sk"), F.col("location_name").alias("origin"))
     dr = loc.select(F.col("location_sk").alias("drop_sk"), F.col("location_name").alias("destination"))
-    return facts.join(pk, "pickup_sk", "inner").join(dr, "drop_sk", "inner")
+    return star_join(star_join(facts, pk, "pickup_sk"), dr, "drop_sk")
 
 
 def _money(c: Column) -> Column:
@@ -349,7 +350,7 @@ def cancellation_rate_by_pickup(star: Star) -> DataFrame:
     supply.  Every booking counts; facts without a pickup place drop out.
     """
     loc = star.dim_location.select(F.col("location_sk").alias("pickup_sk"), F.col("location_name").alias("pickup_location"))
-    r = star.rides().join(loc, "pickup_sk", "inner")
+    r = star_join(star.rides(), loc, "pickup_sk")
     cancelled = F.coalesce(F.col("is_cancelled") == F.lit("Yes"), F.lit(False))
     no_driver = F.coalesce(F.col("booking_status") == F.lit("No Driver Found"), F.lit(False))
     g = r.groupBy("pickup_location").agg(

@@ -46,3 +46,14 @@ def test_plain_keys_do_not_match_null(spark):
     probe, dim = _data(spark)
     out = lookups.lookup_key(probe.select("k"), dim.select("k", "sk"), ["k"], "sk", dim_rows=4)
     assert out.filter(F.col("k").isNull() & F.col("sk").isNotNull()).count() == 0
+
+
+def test_star_join_split_matches_plain_join(spark, monkeypatch):
+    # Made-up facts where ride key 1 holds most rows.
+    fact = spark.createDataFrame([(i, 1 if i % 10 else (i % 7) + 2) for i in range(500)], "booking_sk long, ride_sk long")
+    dim = spark.createDataFrame([(k, f"type{k}") for k in range(1, 8)], "ride_sk long, vehicle_type string")
+    plain = fact.join(dim, "ride_sk").select("booking_sk", "vehicle_type")
+    monkeypatch.setattr(lookups, "BROADCAST_BYTE_LIMIT", 0)
+    split = lookups.star_join(fact, dim, "ride_sk").select("booking_sk", "vehicle_type")
+    assert "Union" in split._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(split.collect()) == sorted(plain.collect())
