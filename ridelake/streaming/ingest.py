@@ -4,7 +4,9 @@ Files are read as a file stream (oldest first).  Each micro-batch keeps, per
 booking key (the ID with every double quote removed; a missing ID is 'nan'),
 its first line in file order (received_at, source_file, line_no), drops keys
 the bronze table already holds, and writes what is left into the batch's own
-partition of the bronze table.
+partition of the bronze table.  When the batch's keys fit the broadcast bound,
+the stored keys are filtered against them map-side, so a batch costs one scan
+of the stored key column rather than a shuffle of the whole history.
 
 The write replaces only that partition, so a batch that is replayed after a
 stop (Spark replays a batch with exactly the same files) rewrites the same
@@ -22,6 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.functions.parse import clean_id
 from ridelake.operators.cleaning import dedup_keep_first
+from ridelake.operators.lookups import fits_broadcast
+from ridelake.operators.ranking import reliable_checkpoint
 from ridelake.schemas import RAW_TEXT_COLUMNS
 
 BATCH_COLUMN = "batch_id"
@@ -54,13 +58,18 @@ def bronze_writer(bronze_path: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = first_lines(batch)
+        fresh = reliable_checkpoint(first_lines(batch))
         if _exists(spark, bronze_path):
             seen = (
                 spark.read.parquet(bronze_path)
                 .filter(F.col(BATCH_COLUMN) != F.lit(batch_id))
                 .select(KEY_COLUMN)
             )
+            keys = fresh.select(KEY_COLUMN)
+            if fits_broadcast(keys, fresh.count()):
+                # The batch's keys are few next to the history: filter the stored
+                # key column against them map-side instead of shuffling it.
+                seen = seen.join(F.broadcast(keys), KEY_COLUMN, "left_semi")
             fresh = fresh.join(seen, KEY_COLUMN, "left_anti")
         (
             fresh.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
