@@ -278,11 +278,16 @@ def trim_upper_quantile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     t = C.upper_quantile_threshold(dedup, "booking_value", 0.999, exact=False)
     threshold = t.select("threshold").scalar()
     counts = dedup.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.coalesce(C.completed() & (F.col("booking_value") > threshold), F.lit(False))).alias("removed"),
-    )
-    return t.select("n", F.col("threshold").cast("double")).crossJoin(
-        counts.select(F.col("removed").cast("long"), (F.col("rows") - F.col("removed")).cast("long").alias("kept"))
+        F.struct(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.coalesce(C.completed() & (F.col("booking_value") > threshold), F.lit(False))).alias("removed"),
+        )
+    ).scalar()
+    return t.select(
+        "n",
+        F.col("threshold").cast("double"),
+        counts.getField("removed").cast("long").alias("removed"),
+        (counts.getField("rows") - counts.getField("removed")).cast("long").alias("kept"),
     )
 
 
