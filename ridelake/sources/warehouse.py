@@ -86,3 +86,44 @@ class Warehouse:
                partition_by: list[str] | None = None) -> DataFrame:
         """Add ``df``'s rows to the table and read it back."""
         return self._write(name, df, "append", schema, partition_by)
+
+
+# One-line descriptions stored as table comments when the tables are registered.
+TABLE_COMMENTS = {
+    "silver": "Cleaned bookings: one row per booking",
+    "dim_datetime": "One row per booked minute with calendar attributes",
+    "dim_customer": "One row per customer with the first booking date",
+    "dim_location": "Every pickup or drop place, with region and zone",
+    "dim_ride": "Distinct combinations of vehicle, status, payment, reasons and wait times",
+    "fact_rides": "One row per booking with keys, measures and status flags",
+}
+
+
+def read_table(spark: SparkSession, source: str, columns: list[str] | None = None) -> DataFrame:
+    """Read a catalog table by name, or a Parquet table by path; optionally only ``columns``."""
+    df = spark.read.parquet(source) if "/" in source else spark.table(source)
+    return df.select(*columns) if columns else df
+
+
+def register_tables(wh: Warehouse, database: str, names: list[str] | None = None) -> list[str]:
+    """Register the warehouse's tables in the session catalog under ``database``.
+
+    Creates the database and each table if absent (external Parquet tables
+    over the warehouse folders, with a comment) and returns the registered
+    table names, so the star can be queried with ``spark.sql``.
+    """
+    spark = wh.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{wh.root}/_catalog/{database}.db'")
+    out = []
+    for name in names or list(TABLE_COMMENTS):
+        if not wh.exists(name):
+            continue
+        comment = TABLE_COMMENTS.get(name, "").replace("'", "")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet "
+            f"LOCATION '{wh.path(name)}' COMMENT '{comment}'"
+        )
+        if name == "fact_rides":
+            spark.sql(f"ALTER TABLE `{database}`.`{name}` RECOVER PARTITIONS")
+        out.append(name)
+    return out

@@ -77,3 +77,16 @@ def test_insert_if_absent(spark):
     new = insert_if_absent(current, incoming, "booking_id", "booking_sk").collect()
     assert [(r.booking_id, r.booking_sk) for r in new] == [("B3", 3)]
     assert new[0].loaded_at > dt.datetime(2024, 1, 2)  # stamped by this load
+
+
+def test_register_and_read_tables(spark, data_root):
+    from ridelake import queries as Q
+    from ridelake.sources.warehouse import read_table, register_tables
+
+    built = Q.layers(spark, str(data_root / "sf0.001"))
+    names = register_tables(built.warehouse, "ridelake_test")
+    assert set(names) >= {"silver", "fact_rides", "dim_ride"}
+    n = spark.sql("SELECT count(*) AS n FROM ridelake_test.fact_rides WHERE is_complete = 'Yes'").first().n
+    assert n == built.star.fact_rides.filter("is_complete = 'Yes'").count()
+    assert read_table(spark, "ridelake_test.dim_location", ["location_name"]).columns == ["location_name"]
+    assert read_table(spark, built.warehouse.path("silver")).count() == built.silver.count()
