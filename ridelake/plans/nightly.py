@@ -22,14 +22,17 @@ SILVER_TABLE = "silver"
 SILVER_EXPORT = "silver_csv"
 
 
-def load_silver_table(silver_rows: DataFrame, wh: Warehouse, name: str = SILVER_TABLE) -> DataFrame:
+def load_silver_table(silver_rows: DataFrame, wh: Warehouse, name: str = SILVER_TABLE, stage: bool = True) -> DataFrame:
     """Replace the silver table with validated rows and return it read back.
 
-    The rows are materialised first, then checked (duplicate or NULL keys,
-    over-long text); only a clean result replaces the stored table, so a
-    failed check leaves the earlier table in place.
+    The rows are checked (duplicate or NULL keys, over-long text) before
+    anything is written; only a clean result replaces the stored table, so a
+    failed check leaves the earlier table in place.  With ``stage`` the rows
+    are materialised first so checking and writing read the same stored
+    rows; without it they are computed twice, which suits rows that are a
+    cheap projection of data already materialised.
     """
-    staged = reliable_checkpoint(silver_rows)
+    staged = reliable_checkpoint(silver_rows) if stage else silver_rows
     require_no_violations(silver_constraint_report(staged), "silver")
     return wh.overwrite(name, staged, SILVER_SCHEMA)
 

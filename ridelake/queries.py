@@ -128,7 +128,9 @@ def _publish_pointer(spark: SparkSession, path: str, value: str) -> str:
 
 def build_layers(spark: SparkSession, raw: DataFrame, wh: Warehouse) -> Layers:
     """raw -> silver table -> star tables, each validated before it is written."""
-    stored = nightly.load_silver_table(silver.raw_to_silver(raw), wh)
+    # Silver is a projection of the checkpointed deduplicated lines, so it is
+    # validated and written without a staged copy.
+    stored = nightly.load_silver_table(silver.raw_to_silver(raw), wh, stage=False)
     star = gold.silver_to_gold(stored, wh, silver_is_stored=True)
     return Layers(warehouse=wh, silver=stored, star=star)
 
