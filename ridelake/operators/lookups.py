@@ -143,3 +143,10 @@ def star_join(fact: DataFrame, dim: DataFrame, sk: str, dim_rows: int | None = N
 def keep_top_keys(df: DataFrame, top: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is in ``top`` (a top-k list, so small)."""
     return df.join(F.broadcast(top.select(key)), key, "left_semi")
+
+
+def lookup_composite_key(
+    df: DataFrame, dim: DataFrame, on: Sequence[str], sk: str, dim_rows: int | None = None
+) -> DataFrame:
+    """Attach ``sk`` by several attributes at once, NULL matching NULL (see :func:`lookup_key`)."""
+    return lookup_key(df, dim, on, sk, dim_rows, null_safe=True)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators import dimensions as D
-from ridelake.operators.lookups import lookup_key, lookup_role_keys, star_join
+from ridelake.operators.lookups import lookup_composite_key, lookup_key, lookup_role_keys, star_join
 from ridelake.operators.quality import require_no_violations, star_constraint_report
 from ridelake.operators.ranking import reliable_checkpoint, with_row_index
 from ridelake.schemas import FACT_RIDES_SCHEMA, GOLD_PARTITIONS, GOLD_SCHEMAS, GOLD_TABLES, RIDE_ATTRIBUTES
@@ -79,7 +79,7 @@ def build_fact(
     base = with_row_index(D.with_minute_key(silver), "booking_sk", checkpoint=not silver_is_stored)
     keyed = lookup_key(base, dims["dim_datetime"], ["minute_key"], "datetime_sk", sizes["dim_datetime"])
     keyed = lookup_key(keyed, dims["dim_customer"], ["customer_id"], "customer_sk", sizes["dim_customer"])
-    keyed = lookup_key(keyed, dims["dim_ride"], list(RIDE_ATTRIBUTES), "ride_sk", sizes["dim_ride"], null_safe=True)
+    keyed = lookup_composite_key(keyed, dims["dim_ride"], list(RIDE_ATTRIBUTES), "ride_sk", sizes["dim_ride"])
     keyed = lookup_role_keys(
         keyed,
         dims["dim_location"],
