@@ -30,7 +30,6 @@ def read_raw_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         spark.read.option("header", True)
         .option("escape", '"')
         .option("inferSchema", False)
-        .option("nullValue", None)
         .csv(paths)
     )
     df = standardize_columns(df)
