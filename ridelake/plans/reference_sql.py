@@ -19,7 +19,8 @@ SILVER_BASED = (
     "top_routes_by_revenue", "top_routes_unrounded", "cancellation_impact", "vehicle_performance",
     "payment_mix", "rating_bands", "opportunity_matrix", "opportunity_matrix_fractional",
     "build_dim_customer", "build_dim_location", "build_dim_datetime", "build_dim_ride", "cancelled_rides",
-    "premium_rides", "cancellation_rate_by_pickup", "customer_repeat_rate", "datetime_coverage",
+    "premium_rides", "cancellation_rate_by_pickup", "customer_repeat_rate", "demand_by_route_hour",
+    "datetime_coverage",
     "strict_status_flags", "sort_chronologically", "star_roundtrip", "silver_to_gold", "table_row_counts",
     "warehouse_metrics", "trim_iqr", "cleaning_audit", "check_data_dictionary", "check_constraints",
 )

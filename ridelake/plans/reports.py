@@ -389,3 +389,19 @@ def customer_repeat_rate(star: Star) -> DataFrame:
         F.col("returning").cast("long"),
         round2(pct(F.col("returning"), F.col("customers"))).alias("returning_pct"),
     ).orderBy("year", "month")
+
+
+def demand_by_route_hour(star: Star) -> DataFrame:
+    """Flagged rides and revenue per directed route and hour of day.
+
+    Shows when each route is busy, to position drivers ahead of peaks.  Facts
+    without a booked minute or without both places drop out.
+    """
+    t = _with_route(star, _with_time(star, _facts(star).filter(flagged())))
+    g = t.groupBy("origin", "destination", "hour").agg(
+        F.count(F.lit(1)).alias("rides"), F.sum("amount").alias("_rev")
+    )
+    return g.select(
+        "origin", "destination", F.col("hour").cast("int"), F.col("rides").cast("long"),
+        _money(F.col("_rev")).alias("revenue"),
+    ).orderBy("origin", "destination", "hour")

@@ -247,6 +247,10 @@ def customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_repeat_rate(_star(spark, data_dir))
 
 
+def demand_by_route_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.demand_by_route_hour(_star(spark, data_dir))
+
+
 # ---- silver views ---------------------------------------------------------------------
 
 
