@@ -44,6 +44,7 @@ def golden_lines(spark):
 
 
 def test_parsers_on_odd_text(spark):
+    # Made-up field texts, malformed on purpose.
     rows = [("NA", "12,5", "2024-02-30", "7:05:09"), ('""', "1e400", "2024/03/05", "25:00:00"),
             ("-nan", "-3.50", "05-03-2024", "7 pm"), (None, "1d", "2024-03-01", "23:59:59")]
     df = spark.createDataFrame(rows, "t string, n string, d string, h string")
@@ -84,6 +85,7 @@ def test_silver_golden_rows(spark):
 
 
 def test_status_flags_default_and_strict(spark):
+    # Made-up statuses, including case and spacing variants.
     df = spark.createDataFrame(
         [("Completed",), ("Incomplete",), ("Cancelled by Driver",), ("No Driver Found",), (None,), ("completed ",)],
         "booking_status string",
@@ -97,6 +99,7 @@ def test_status_flags_default_and_strict(spark):
 
 
 def test_amount_per_km(spark):
+    # Made-up fares and distances, including zero and missing distance.
     df = spark.createDataFrame([(100.0, 10.0), (300.0, 0.0), (50.0, None), (10.0, 3.0)], "a double, d double")
     df = df.select(F.col("a").cast("decimal(12,2)").alias("amount"), F.col("d").alias("distance_km"))
     got = [r.amount_per_km for r in C.add_amount_per_km(df).collect()]
@@ -122,6 +125,7 @@ def test_raw_view_keeps_every_line(spark):
 
 
 def test_time_features_keep_null_for_invalid_values(spark):
+    # Made-up dates and times, two of them impossible on purpose.
     df = spark.createDataFrame([(None, None), ("2024-01-01", "7:05:09"), ("2024-02-30", "25:00:00")],
                                "booking_date string, booking_time string")
     out = C.add_time_features(C.parse_date_time(df)).collect()

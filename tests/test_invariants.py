@@ -44,6 +44,7 @@ def test_reload_gives_the_same_star(spark, odd_lines, tmp_path):
 
 
 def test_column_helpers(spark):
+    # Made-up headers and values in the shape of a delivered file.
     df = spark.createDataFrame([(1, "x", 1, 2, 3, 4, 5)],
                                'index int, `Booking ID` string, cancelled_rides_by_customer int, '
                                'cancelled_rides_by_driver int, incomplete_rides int, value_is_outlier int, `"Avg VTAT"` int')
@@ -55,6 +56,7 @@ def test_column_helpers(spark):
 
 
 def test_status_filters_and_preview(spark):
+    # Made-up bookings covering case variants and a NULL status.
     df = spark.createDataFrame([("Completed", 1500.0), ("Completed", 1400.0), ("Cancelled by Driver", None),
                                 ("completed", 2000.0), (None, 9000.0), ("No Driver Found", None)],
                                "booking_status string, booking_value double")

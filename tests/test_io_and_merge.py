@@ -48,6 +48,7 @@ def test_fallback_only_for_missing_table(spark, tmp_path):
 
 
 def test_upsert_scd1(spark):
+    # Made-up places, regions and zones.
     current = spark.createDataFrame([("A", 1, "north", "Z1"), ("B", 2, "south", "Z2"), ("C", 7, "east", None)],
                                     "location_name string, location_sk long, region string, zone string")
     incoming = spark.createDataFrame([("A", None, "Z9"), ("D", "west", "Z4")],
@@ -60,6 +61,7 @@ def test_upsert_scd1(spark):
 
 
 def test_latest_per_key_ties(spark):
+    # Made-up place updates with tied timestamps.
     ts = dt.datetime(2024, 5, 1, 10, 0)
     rows = [("A", "north", "Z1", ts), ("A", None, "Z9", ts), ("A", "south", "Z2", ts - dt.timedelta(days=1)),
             ("B", None, None, ts)]
@@ -70,6 +72,7 @@ def test_latest_per_key_ties(spark):
 
 
 def test_insert_if_absent(spark):
+    # Made-up stored and incoming facts.
     current = spark.createDataFrame([(1, "B1", 10.0), (2, "B2", 20.0)], "booking_sk long, booking_id string, amount double")
     current = current.withColumn("loaded_at", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
     incoming = spark.createDataFrame([(5, "B1", 99.0), (6, "B3", 30.0)], "booking_sk long, booking_id string, amount double")

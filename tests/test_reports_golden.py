@@ -61,6 +61,7 @@ def test_amount_per_km_and_flags(star):
 
 
 def test_rating_band_edges(spark):
+    # Made-up ratings on the band edges.
     df = spark.createDataFrame([(0.9,), (1.0,), (4.49,), (4.5,)], "r double")
     got = [r.b for r in df.select(reports.rating_band(F.col("r")).alias("b")).collect()]
     assert got == ["Unrated", "1 star (1.0-1.9)", "4 stars (4.0-4.4)", "5 stars (4.5-5.0)"]

@@ -59,6 +59,7 @@ def test_loader_refuses_duplicate_keys(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     from ridelake.schemas import SILVER_SCHEMA
 
+    # Made-up booking IDs; every other silver column is NULL.
     def rows(*ids):
         blank = [None] * (len(SILVER_SCHEMA.fields) - 1)
         return spark.createDataFrame([(i, *blank) for i in ids], SILVER_SCHEMA)
