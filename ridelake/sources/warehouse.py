@@ -42,9 +42,18 @@ class Warehouse:
         return fs, p
 
     def exists(self, name: str) -> bool:
-        """True when the table has been written completely at least once."""
-        fs, p = self._fs_path(self.path(name) + "/_SUCCESS")
-        return bool(fs.exists(p))
+        """True when the table has been written at least once.
+
+        A finished write leaves ``_SUCCESS``; clusters that switch that marker
+        off still leave data files or partition folders, which count too.
+        """
+        fs, marker = self._fs_path(self.path(name) + "/_SUCCESS")
+        if fs.exists(marker):
+            return True
+        fs, folder = self._fs_path(self.path(name))
+        if not fs.exists(folder):
+            return False
+        return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(folder))
 
     def create_if_absent(self, name: str, schema: T.StructType, partition_by: list[str] | None = None) -> None:
         """Create an empty table with ``schema`` unless it already exists."""

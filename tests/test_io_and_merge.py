@@ -93,3 +93,14 @@ def test_register_and_read_tables(spark, data_root):
     assert n == built.star.fact_rides.filter("is_complete = 'Yes'").count()
     assert read_table(spark, "ridelake_test.dim_location", ["location_name"]).columns == ["location_name"]
     assert read_table(spark, built.warehouse.path("silver")).count() == built.silver.count()
+
+
+def test_warehouse_exists_without_success_marker(spark, tmp_path):
+    from ridelake.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    assert not wh.exists("t")
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(wh.path("t"))
+    assert wh.exists("t")
+    wh.create_if_absent("t", spark.range(1).schema)
+    assert wh.read("t").count() == 3  # an existing table is never recreated
