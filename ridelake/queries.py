@@ -192,62 +192,77 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One KPI row: rides, completion, and revenue, distance and rating of completed rides."""
     return reports.executive_kpis(_star(spark, data_dir))
 
 
 def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged rides per calendar month: volume, revenue, distance and rating."""
     return reports.monthly_performance(_star(spark, data_dir))
 
 
 def hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged rides per hour of day with the day period."""
     return reports.hourly_revenue(_star(spark, data_dir))
 
 
 def weekday_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged rides per ISO weekday."""
     return reports.weekday_performance(_star(spark, data_dir))
 
 
 def top_routes_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 directed routes with the highest flagged revenue."""
     return reports.top_routes_by_revenue(_star(spark, data_dir))
 
 
 def cancellation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-completed rides by status and reasons with wait times and estimated loss."""
     return reports.cancellation_impact(_star(spark, data_dir))
 
 
 def vehicle_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle type: volume, completion, flagged revenue and distance, rating."""
     return reports.vehicle_performance(_star(spark, data_dir))
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged rides and revenue per payment method with shares."""
     return reports.payment_mix(_star(spark, data_dir))
 
 
 def rating_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged rated rides per driver-rating band."""
     return reports.rating_bands(_star(spark, data_dir))
 
 
 def opportunity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday by day-period grid with the integer-volume opportunity score."""
     return reports.opportunity_matrix(_star(spark, data_dir))
 
 
 def opportunity_matrix_fractional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday by day-period grid with the fractional-volume opportunity score."""
     return reports.opportunity_matrix(_star(spark, data_dir), fractional_volume=True)
 
 
 def top_routes_unrounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 directed routes with the highest flagged revenue, unrounded."""
     return reports.top_routes_unrounded(_star(spark, data_dir))
 
 
 def cancellation_rate_by_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup place: bookings, cancellations and no-driver bookings with shares."""
     return reports.cancellation_rate_by_pickup(_star(spark, data_dir))
 
 
 def customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: customers with a flagged ride and how many ride again next month."""
     return reports.customer_repeat_rate(_star(spark, data_dir))
 
 
 def demand_by_route_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged rides and revenue per directed route and hour of day."""
     return reports.demand_by_route_hour(_star(spark, data_dir))
 
 
@@ -317,90 +332,112 @@ def add_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw column: type, rows and values present."""
     return P.schema_profile(bookings(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw column: missing values and their share."""
     return P.null_counts(bookings(spark, data_dir))
 
 
 def duplicate_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines repeating a booking ID, as stored and with quotes removed."""
     return P.duplicate_key_count(bookings(spark, data_dir))
 
 
 def demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines and completed lines per hour of day."""
     return P.demand_by_hour(_view(spark, data_dir))
 
 
 def demand_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed raw lines per weekday, all seven days."""
     return P.demand_by_weekday(_view(spark, data_dir))
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and shares of each raw status."""
     return P.status_distribution(_view(spark, data_dir))
 
 
 def vehicle_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines per vehicle type."""
     return P.vehicle_distribution(_view(spark, data_dir))
 
 
 def route_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct routes, routes seen once and the top ten routes' share."""
     return P.route_concentration(_view(spark, data_dir))
 
 
 def hourly_profile_by_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly profile of the five busiest pickup places."""
     return P.hourly_profile_by_pickup(_view(spark, data_dir))
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact summary of fare and vehicle wait on completed raw lines."""
     return P.numeric_summary(_view(spark, data_dir))
 
 
 def numeric_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of fare and vehicle wait with sketch quantiles."""
     return P.numeric_summary(_view(spark, data_dir), exact=False)
 
 
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles and whiskers of four measures on completed raw lines."""
     return P.boxplot_stats(_view(spark, data_dir))
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IQR fences and outlier counts of four measures on completed raw lines."""
     return P.iqr_outliers(_view(spark, data_dir))
 
 
 def extreme_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """0.999 quantile, values above it and maximum of fare and vehicle wait."""
     return P.extreme_tail(_view(spark, data_dir))
 
 
 def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """100-bin histogram of completed-line fares."""
     return P.histogram(_view(spark, data_dir), "booking_value", 100)
 
 
 def vtat_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """50-bin histogram of completed-line vehicle wait."""
     return P.histogram(_view(spark, data_dir), "avg_vtat", 50)
 
 
 def top_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten pickup places with the most completed lines."""
     return topk.top_pickups(_view(spark, data_dir))
 
 
 def top_routes_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent directed routes over all lines."""
     return topk.top_routes_by_count(_view(spark, data_dir))
 
 
 def top_rides_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten completed lines with the highest fare."""
     return topk.top_rides_by_value(_view(spark, data_dir))
 
 
 def top_rides_by_vtat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten completed lines with the longest vehicle wait."""
     return topk.top_rides_by_vtat(_view(spark, data_dir))
 
 
 def peak_hour_by_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busiest hour of each of the five busiest pickup places."""
     return topk.peak_hour_by_pickup(_view(spark, data_dir))
 
 
 def busiest_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekday with the most lines."""
     return topk.busiest_weekday(_view(spark, data_dir))
 
 
@@ -408,30 +445,37 @@ def busiest_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the cleaning removed and where it cut the fare tail."""
     return silver.cleaning_audit(bookings(spark, data_dir))
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and silver counts side by side with differences."""
     return V.reconcile_layers(_view(spark, data_dir), _silver(spark, data_dir))
 
 
 def silver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of the silver layer."""
     return V.silver_summary(_view(spark, data_dir), _silver(spark, data_dir))
 
 
 def compare_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed-fare statistics before and after cleaning."""
     return V.compare_distributions(_view(spark, data_dir), _silver(spark, data_dir))
 
 
 def datetime_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, date range and key uniqueness of the datetime dimension."""
     return V.datetime_coverage(_star(spark, data_dir).dim_datetime)
 
 
 def warehouse_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve post-load metrics of the star."""
     return V.warehouse_metrics(_star(spark, data_dir))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each gold table."""
     return V.table_row_counts(_star(spark, data_dir))
 
 
@@ -441,6 +485,7 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver values against the data dictionary, per column and rule."""
     return quality.dictionary_violations(_silver(spark, data_dir), booking_dictionary(spark, data_dir))
 
 
@@ -448,18 +493,22 @@ def check_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_dim_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The datetime dimension without its surrogate key."""
     return _star(spark, data_dir).dim_datetime.drop("datetime_sk")
 
 
 def build_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension without its surrogate key."""
     return _star(spark, data_dir).dim_customer.drop("customer_sk")
 
 
 def build_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location dimension without its surrogate key."""
     return _star(spark, data_dir).dim_location.drop("location_sk")
 
 
 def build_dim_ride(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ride dimension without its surrogate key."""
     return _star(spark, data_dir).dim_ride.drop("ride_sk")
 
 
@@ -472,6 +521,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Natural values recovered through the star's keys."""
     return gold.star_roundtrip(_star(spark, data_dir))
 
 
