@@ -40,18 +40,22 @@ log = logging.getLogger(__name__)
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of an input table inside the data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered booking lines."""
     return read_bookings(spark, table_path(data_dir, "ride_bookings"))
 
 
 def place_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region and zone updates per place."""
     return spark.read.parquet(table_path(data_dir, "place_updates"))
 
 
 def booking_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data dictionary of a cleaned booking."""
     return spark.read.parquet(table_path(data_dir, "booking_dictionary"))
 
 
@@ -480,6 +484,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offending rows per key, length and foreign-key rule of silver and the star."""
     L = layers(spark, data_dir)
     return quality.check_constraints(L.silver, L.star)
 
@@ -617,9 +622,11 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw profile and top list stacked as (section, item, metric, value)."""
     return summary_reports.raw_profile_report(bookings(spark, data_dir))
 
 
 def silver_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Layer reconciliation, cleaning audit, fare shift and constraints stacked as rows."""
     L = layers(spark, data_dir)
     return summary_reports.silver_validation_report(bookings(spark, data_dir), L.silver, L.star)
