@@ -12,7 +12,7 @@ import math
 import os
 import re
 from collections import defaultdict
-from functools import cache
+from functools import lru_cache
 from itertools import count, islice
 
 import numpy as np
@@ -21,6 +21,9 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
+# (text, log probability) by id; None in place of the probability marks a byte piece.
+Pieces = tuple[tuple[str, float | None], ...]
+
 MODEL_FILE = "piece_bpe_32k.model"
 
 # Spaces begin pieces and no piece holds a line break, so no piece crosses from one unit to the next.
@@ -28,14 +31,14 @@ _UNIT = re.compile(r"\n| *[^ \n]+| +")
 _SPELT_LOG_PROB = -20.0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _CHUNK_CHARS = 2_000_000
-_CACHED_EDGES = 3_000_000
+_CACHED_EDGES = 8_000_000
 
 
-def load_pieces(model_file: str | None = None) -> tuple[tuple[str, float], ...]:
+def load_pieces(model_file: str | None = None) -> Pieces:
     """(text, log probability) of every piece of a model, in order of id.
 
-    Spaces are written as spaces.  Byte pieces are ``"<0x41>"`` with a NaN
-    probability and control pieces are empty.  A model of merge ranks has no
+    Spaces are written as spaces.  Byte pieces are ``"<0x41>"`` without a
+    probability, and control pieces are empty.  A model of merge ranks has no
     probabilities; its pieces get those of Zipf's law for their rank.
     ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder that
     TOKENIZER_DIR names.
@@ -49,7 +52,7 @@ def load_pieces(model_file: str | None = None) -> tuple[tuple[str, float], ...]:
         total = math.log(sum(1 / (1 - s) for s, ok in zip(scores, normal, strict=True) if ok))
         scores = [-math.log(1 - s) - total if ok else s for s, ok in zip(scores, normal, strict=True)]
     return tuple(
-        (model.id_to_piece(i).replace("▁", " "), scores[i]) if normal[i] else (model.id_to_piece(i), math.nan) if model.is_byte(i) else ("", 0.0)
+        (model.id_to_piece(i).replace("▁", " "), scores[i]) if normal[i] else (model.id_to_piece(i), None) if model.is_byte(i) else ("", 0.0)
         for i in ids
     )
 
@@ -61,6 +64,20 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class _Column:
+    """A numeric column that grows in place."""
+
+    def __init__(self, kind: type):
+        self.rows, self.size = np.zeros(1 << 16, kind), 0
+
+    def extend(self, new: np.ndarray) -> None:
+        end = self.size + len(new)
+        if end > len(self.rows):
+            self.rows = np.concatenate([self.rows[: self.size], np.zeros(end, self.rows.dtype)])
+        self.rows[self.size : end] = new
+        self.size = end
+
+
 class PieceLattice:
     """Lattices of text units, kept while they are few, and the sampling of paths through them.
 
@@ -70,13 +87,13 @@ class PieceLattice:
     (state, character) numbers.
     """
 
-    def __init__(self, pieces: tuple[tuple[str, float], ...], sharpness: float):
+    def __init__(self, pieces: Pieces, sharpness: float):
         self.size = len(pieces)
         self.byte_ids = np.zeros(256, np.int32)
         branches: dict[int, int] = {}
         ends: dict[int, tuple[int, float]] = {}
         for i, (text, log_prob) in enumerate(pieces):
-            if math.isnan(log_prob):
+            if log_prob is None:
                 self.byte_ids[int(text[3:5], 16)] = i
             elif text:
                 state = 0
@@ -89,16 +106,16 @@ class PieceLattice:
         self.log_prob = np.zeros(len(branches) + 1)
         for state, (i, log_prob) in ends.items():
             self.piece_at[state], self.log_prob[state] = i, log_prob
-        whole = (t for t, p in pieces if t and not math.isnan(p))
+        whole = (t for t, p in pieces if t and p is not None)
         if any(_UNIT.findall(t) != [t] for t in whole):
             raise ValueError("the vocabulary has pieces that run on over a space or line break")
         self._forget()
 
     def _forget(self) -> None:
         self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
-        self.ends = np.zeros(0, np.int64)  # of each numbered unit: its last node
-        self.first = np.zeros(0, np.int64)  # of each node: its first edge
-        self.chance, self.previous, self.piece = np.zeros(0), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ends = _Column(np.int32)  # of each numbered unit: its last node
+        self.first = _Column(np.int32)  # of each node: its first edge
+        self.chance, self.previous, self.piece = _Column(np.float32), _Column(np.int32), _Column(np.int32)
 
     def _edges(self, codes: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start, end, piece and log probability of all pieces in the characters; ``limit``: the end of each one's unit.
@@ -131,8 +148,9 @@ class PieceLattice:
         start, end, piece, log_prob = self._edges(codes, limit)
         # All units advance together, one character a step.
         offset = end - first[start]
-        order = np.lexsort((end, offset))
-        start, end, piece, log_prob = start[order], end[order], piece[order], log_prob[order]
+        by_end = end << 12 | end - start  # one order for a node's edges, whatever else is in the batch
+        order = np.argsort(offset << 44 | by_end)
+        start, end, piece, log_prob, by_end = (x[order] for x in (start, end, piece, log_prob, by_end))
         steps = np.r_[0, np.cumsum(np.bincount(offset)[1:])]
         total = np.zeros(len(codes) + 1)  # at e: log probability of all paths that end before character e
         opening = start == first[start]
@@ -143,7 +161,7 @@ class PieceLattice:
             share = np.exp(paths - np.repeat(top, np.diff(np.r_[new, high - low])))
             total[end[low + new]] = top + np.log(np.add.reduceat(share, new))
             log_prob[low:high] = paths
-        order = np.argsort(end, kind="stable")
+        order = np.argsort(by_end)
         start, end, opening = start[order], end[order], opening[order]
         share = np.exp(log_prob[order] - total[end])
         last = np.flatnonzero(np.r_[np.diff(end) > 0, True])
@@ -151,12 +169,12 @@ class PieceLattice:
         begin = np.r_[0, last[:-1] + 1]
         chance = seen - np.repeat(np.r_[0, seen[last[:-1]]], last + 1 - begin)
         chance[last] = 1.0
-        nodes = len(self.first)
-        self.first = np.r_[self.first, len(self.chance) + begin]
-        self.chance = np.r_[self.chance, chance]
-        self.previous = np.r_[self.previous, np.where(opening, -1, nodes + start - 1)]
-        self.piece = np.r_[self.piece, piece[order].astype(np.int32)]
-        self.ends = np.r_[self.ends, nodes + np.cumsum(sizes) - 1]
+        nodes = self.first.size
+        self.first.extend(self.chance.size + begin)
+        self.chance.extend(chance)
+        self.previous.extend(np.where(opening, -1, nodes + start - 1))
+        self.piece.extend(piece[order])
+        self.ends.extend(nodes + np.cumsum(sizes) - 1)
 
     def _spell(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replace characters without a piece by their UTF-8 bytes; also the number of pieces for each id."""
@@ -172,7 +190,7 @@ class PieceLattice:
 
     def sample(self, keys: np.ndarray, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of all texts in one array, and the number of pieces of each text; backward pass."""
-        if len(self.chance) > _CACHED_EDGES:
+        if self.chance.size > _CACHED_EDGES:
             self._forget()
         known, sizes, at = len(self.numbers), [], []
         for text in texts:
@@ -181,21 +199,22 @@ class PieceLattice:
             sizes.append(len(units))
         if len(self.numbers) > known:
             self.add(list(islice(self.numbers, known, None)))
-        node, sizes = self.ends[np.array(at, np.int64)], np.array(sizes, np.int64)
+        node, sizes = self.ends.rows[np.array(at, np.int64)], np.array(sizes, np.int64)
         first = np.cumsum(sizes) - sizes
         place = (np.arange(len(node)) - np.repeat(first, sizes)).astype(np.uint64)
         seed = _mixed(_mixed(np.repeat(keys.astype(np.int64).view(np.uint64), sizes) + _STEP) + place * _STEP)
         unit, steps, count = np.arange(len(node)), [], np.zeros(len(node), np.int64)
+        first_edge, chance, previous, piece = (x.rows for x in (self.first, self.chance, self.previous, self.piece))
         while len(unit):
             draw = (_mixed(seed[unit] + count[unit].astype(np.uint64) * _STEP) >> np.uint64(11)).astype(float) * 2.0**-53
-            edge = self.first[node]
-            behind = np.flatnonzero(self.chance[edge] < draw)
+            edge = first_edge[node]
+            behind = np.flatnonzero(chance[edge] < draw)
             while len(behind):
                 edge[behind] += 1
-                behind = behind[self.chance[edge[behind]] < draw[behind]]
-            steps.append((unit, self.piece[edge]))
+                behind = behind[chance[edge[behind]] < draw[behind]]
+            steps.append((unit, piece[edge]))
             count[unit] += 1
-            node = self.previous[edge]
+            node = previous[edge]
             unit, node = unit[node >= 0], node[node >= 0]
         last = np.cumsum(count) - 1
         out = np.zeros(int(count.sum()), np.int32)
@@ -206,12 +225,12 @@ class PieceLattice:
         return out, total[first + sizes] - total[first]
 
 
-@cache
-def _lattice(pieces: tuple[tuple[str, float], ...], sharpness: float) -> PieceLattice:
+@lru_cache(1)
+def _lattice(pieces: Pieces, sharpness: float) -> PieceLattice:
     return PieceLattice(pieces, sharpness)
 
 
-def sample_pieces(key: Column, text: Column, pieces: tuple[tuple[str, float], ...], sharpness: float = 1.0) -> Column:
+def sample_pieces(key: Column, text: Column, pieces: Pieces, sharpness: float = 1.0) -> Column:
     """Piece ids of one segmentation of each text, drawn with the long ``key`` as its seed.
 
     A segmentation's chance is the product of its pieces' probabilities to the
@@ -242,12 +261,12 @@ def sample_pieces(key: Column, text: Column, pieces: tuple[tuple[str, float], ..
     return sampled(key, text)
 
 
-def decode_pieces(ids: Column, pieces: tuple[tuple[str, float], ...]) -> Column:
+def decode_pieces(ids: Column, pieces: Pieces) -> Column:
     """The text that a list of piece ids spells; the exact inverse of ``sample_pieces``."""
 
     @arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        spelling = [bytes([int(t[3:5], 16)]) if math.isnan(p) else t.encode() for t, p in pieces]
+        spelling = [bytes([int(t[3:5], 16)]) if p is None else t.encode() for t, p in pieces]
         out = []
         for row in lists:
             out.append(b"".join([spelling[i] for i in row.values.to_pylist()])[1:].decode() if row.is_valid else None)
