@@ -30,7 +30,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 _UNIT = re.compile(r"\n| *[^ \n]+| +")
 _SPELT_LOG_PROB = -20.0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_CHUNK_CHARS = 2_000_000
+_CHUNK_CHARS = 500_000
 _CACHED_EDGES = 8_000_000
 
 
@@ -149,7 +149,7 @@ class PieceLattice:
         # All units advance together, one character a step.
         offset = end - first[start]
         by_end = end << 12 | end - start  # one order for a node's edges, whatever else is in the batch
-        order = np.argsort(offset << 44 | by_end)
+        order = np.argsort(offset << 44 | by_end, kind="stable")
         start, end, piece, log_prob, by_end = (x[order] for x in (start, end, piece, log_prob, by_end))
         steps = np.r_[0, np.cumsum(np.bincount(offset)[1:])]
         total = np.zeros(len(codes) + 1)  # at e: log probability of all paths that end before character e
@@ -161,7 +161,7 @@ class PieceLattice:
             share = np.exp(paths - np.repeat(top, np.diff(np.r_[new, high - low])))
             total[end[low + new]] = top + np.log(np.add.reduceat(share, new))
             log_prob[low:high] = paths
-        order = np.argsort(by_end)
+        order = np.argsort(by_end, kind="stable")
         start, end, opening = start[order], end[order], opening[order]
         share = np.exp(log_prob[order] - total[end])
         last = np.flatnonzero(np.r_[np.diff(end) > 0, True])
@@ -258,7 +258,8 @@ def sample_pieces(key: Column, text: Column, pieces: Pieces, sharpness: float =
         values = pa.array(np.concatenate(ids or [np.zeros(0, np.int32)]))
         return pa.ListArray.from_arrays(pa.array(offsets), values, mask=texts.is_null())
 
-    return sampled(key, text)
+    # So marked, Spark draws once for all uses of the column instead of once for each.
+    return sampled.asNondeterministic()(key, text)
 
 
 def decode_pieces(ids: Column, pieces: Pieces) -> Column:
