@@ -15,6 +15,7 @@ from ridelake.llm.decontamination import find_leaks
 from ridelake.llm.language import identify_language, train_language
 from ridelake.llm.perspectives import rotate_perspectives
 from ridelake.llm.piece_sampling import decode_pieces, load_pieces, sample_pieces
+from ridelake.llm.repeated_text import cut_repeats
 from ridelake.llm.simhash import near_duplicate_groups
 from ridelake.llm.topk import quantized, top_k_inner_product
 from ridelake.llm.toxicity import expected_severity, train_severity
@@ -136,3 +137,19 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     vectors = table(spark, data_dir, "embeddings").select("vec_id", quantized(F.col("embedding")).alias("vector"))
     return top_k_inner_product(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document after cutting 50-byte strings that an earlier document holds.
+
+    Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and
+    ``kept_sha256``, the checksum of the remaining bytes.
+    """
+    cut = cut_repeats(table(spark, data_dir, "documents"), length=50)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
