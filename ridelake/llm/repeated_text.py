@@ -178,6 +178,10 @@ def _owners(distinct: DataFrame, length: int) -> DataFrame:
     return grouped.mapInArrow(solve, schema)
 
 
+def _by_checksum(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("checksum", F.xxhash64("piece")).drop("piece")
+
+
 def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
     """Where each document repeats ``length`` or more bytes of a document with a smaller ``doc_id``.
 
@@ -198,13 +202,14 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
     split = met.join(few, "anchor", "left_semi").select("doc_id", "at", F.col("piece").alias("bytes"))
     single = _pieces(split, length, length)
     owners = _owners(distinct.join(few, "anchor", "left_anti"), length)
-    found = met.join(owners, ["anchor", "piece"]).select("doc_id", "at", F.explode("runs").alias("run"))
+    # Joined by checksum, so that the pieces themselves are not shuffled again.
+    found = _by_checksum(met).join(_by_checksum(owners), ["anchor", "checksum"]).select("doc_id", "at", F.explode("runs").alias("run"))
     found = found.where(F.col("run.owner") < F.col("doc_id")).select(
         "doc_id", (F.col("at") + F.col("run.low")).alias("start"), (F.col("at") + F.col("run.high") + (length - 1)).alias("end")
     )
     if crowded.count():
         alone = reliable_checkpoint(single)
-        again = alone.join(_owners(first_pieces(alone), length), ["anchor", "piece"])
+        again = _by_checksum(alone).join(_by_checksum(_owners(first_pieces(alone), length)), ["anchor", "checksum"])
         again = again.where(F.col("runs")[0]["owner"] < F.col("doc_id"))
         found = found.union(again.select("doc_id", F.col("at").alias("start"), (F.col("at") + length).alias("end")))
 
