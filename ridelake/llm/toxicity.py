@@ -27,7 +27,7 @@ _WORD = re.compile(r"\w+")
 _STEMS = (4, 5, 7)
 # Below this log-likelihood ratio a feature's link with toxic texts can be chance, and below
 # this ratio of its shares in toxic and clean texts it tells the language or topic instead.
-_MIN_EVIDENCE = 30.0
+_MIN_EVIDENCE = 20.0
 _MIN_LIFT = 5.0
 
 
