@@ -29,7 +29,7 @@ URL_RULES: tuple[Rule, ...] = (
 )
 
 # A document is toxic when its expected severity reaches this value.
-TOXIC_SEVERITY = 0.5
+TOXIC_SEVERITY = 0.4
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -65,7 +65,7 @@ class SeverityModel:
 
 
 def fit_cumulative_link(
-    x: np.ndarray, grade: np.ndarray, row_weight: np.ndarray, steps: int = 400, ridge: float = 1e-4
+    x: np.ndarray, grade: np.ndarray, row_weight: np.ndarray, steps: int = 1000, ridge: float = 1e-5
 ):
     """Weights and ordered thresholds that minimise the mean ordinal log loss.
 
