@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from ridelake.settings import MISSING_ID, MISSING_TOKENS
 
 # Optional minus, digits, optional fraction: the only accepted number form.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-CLOCK_TIME = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+CLOCK_TIME = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def _col(c: str | Column) -> Column:

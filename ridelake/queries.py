@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import uuid
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -30,7 +29,7 @@ from ridelake.schemas import (
     GOLD_PARTITIONS,
     SILVER_SCHEMA,
 )
-from ridelake.settings import checkpoint_dir, work_dir
+from ridelake.settings import work_dir
 from ridelake.sources.bookings import read_bookings
 from ridelake.sources.csv_export import read_silver_csv
 from ridelake.sources.csv_export import read_silver_with_fallback as _read_with_fallback
@@ -88,48 +87,6 @@ def _input_signature(spark: SparkSession, path: str) -> str:
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()
 
 
-def _code_signature() -> str:
-    """Fingerprint of this library's code, so a changed job never reuses an old build."""
-    root = Path(__file__).resolve().parent
-    h = hashlib.sha256()
-    for f in sorted(root.rglob("*")):
-        if f.suffix in (".py", ".sql"):
-            h.update(f.relative_to(root).as_posix().encode())
-            h.update(f.read_bytes())
-    return h.hexdigest()
-
-
-def _builds_root(spark: SparkSession) -> str:
-    """Shared folder for finished builds: the configured checkpoint folder, not the per-run one."""
-    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/ridelake-builds"
-
-
-def _read_pointer(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        return stream.readUTF()
-    finally:
-        stream.close()
-
-
-def _publish_pointer(spark: SparkSession, path: str, value: str) -> str:
-    """Create the pointer file once (atomic create); return whichever value won."""
-    fs, p = _fs(spark, path)
-    try:
-        stream = fs.create(p, False)
-        try:
-            stream.writeUTF(value)
-        finally:
-            stream.close()
-        return value
-    except Exception:
-        return _read_pointer(spark, path) or value
-
-
 def build_layers(spark: SparkSession, raw: DataFrame, wh: Warehouse) -> Layers:
     """raw -> silver table -> star tables, each validated before it is written."""
     # Silver is a projection of the checkpointed deduplicated lines, so it is
@@ -143,31 +100,27 @@ def _complete(wh: Warehouse) -> bool:
     return all(wh.exists(n) for n in ("silver", "dim_datetime", "dim_customer", "dim_location", "dim_ride", "fact_rides"))
 
 
+def build_key(spark: SparkSession, data_dir: str) -> tuple:
+    """What identifies a build that reports of one session may share."""
+    src = table_path(data_dir, "ride_bookings")
+    return spark.sparkContext.applicationId, src, _input_signature(spark, src)
+
+
 def layers(spark: SparkSession, data_dir: str) -> Layers:
-    """The silver table and star for ``data_dir``, built once per input and code version.
+    """The silver table and star for ``data_dir``, built once per session.
 
-    Finished builds are kept under the configured checkpoint folder and found
-    again by a fingerprint of the input files and of this library's code, so
-    reports run in later sessions read the stored star instead of rebuilding it.
+    Reports of one session share the build; a new session always cleans and
+    builds again, since equal file sizes and times do not prove equal content.
     """
-    src = table_path(data_dir, "ride_bookings")
-    key = hashlib.sha256((_input_signature(spark, src) + _code_signature()).encode()).hexdigest()[:32]
-    local = _BUILT.get((spark.sparkContext.applicationId, key))
-    candidates = [local] if local else []
-    pointer = f"{_builds_root(spark)}/{key}/CURRENT"
-    shared = _read_pointer(spark, pointer)
-    if shared:
-        candidates.append(shared)
-    for root in candidates:
-        wh = Warehouse(spark, root)
+    key = build_key(spark, data_dir)
+    if key in _BUILT:
+        wh = Warehouse(spark, _BUILT[key])
         if _complete(wh):
-            _BUILT[(spark.sparkContext.applicationId, key)] = root
             return Layers(warehouse=wh, silver=wh.read("silver", SILVER_SCHEMA), star=gold.Star.from_warehouse(wh))
-    wh = Warehouse(spark, f"{_builds_root(spark)}/{key}/{uuid.uuid4().hex[:12]}")
+    wh = Warehouse(spark, work_dir(spark, "build"))
     built = build_layers(spark, bookings(spark, data_dir), wh)
-    _BUILT[(spark.sparkContext.applicationId, key)] = wh.root
-    _publish_pointer(spark, pointer, wh.root)
-    log.info("built silver and star for %s under %s", src, wh.root)
+    _BUILT[key] = wh.root
+    log.info("built silver and star for %s under %s", data_dir, wh.root)
     return built
 
 
@@ -183,13 +136,20 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed silver rows: one per booking, deduplicated, trimmed and imputed."""
-    return _silver(spark, data_dir)
+    """Clean the booking lines into a new silver table and its CSV export; returns the table.
+
+    One row per booking, deduplicated, trimmed and imputed.
+    """
+    wh = Warehouse(spark, work_dir(spark, "silver"))
+    stored = nightly.load_silver_table(silver.raw_to_silver(bookings(spark, data_dir)), wh)
+    nightly.export_silver_csv(stored, wh)
+    return stored
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded fact with its natural keys."""
-    return gold.fact_with_natural_keys(_star(spark, data_dir))
+    """Build and load a new star from silver; returns the fact with its natural keys."""
+    wh = Warehouse(spark, work_dir(spark, "gold"))
+    return gold.fact_with_natural_keys(gold.silver_to_gold(_silver(spark, data_dir), wh, silver_is_stored=True))
 
 
 # ---- business reports ---------------------------------------------------------------

@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 NULL_MARKER = "\u0000"
 
 # Error classes that mean "the source is not there" (and nothing else).
-_MISSING_SOURCE = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+_MISSING_SOURCE = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"}
 
 
 def write_silver_csv(df: DataFrame, path: str) -> None:
@@ -63,7 +63,7 @@ def read_silver_csv(spark: SparkSession, path: str) -> DataFrame:
     cols = []
     for f in SILVER_SCHEMA.fields:
         c = F.col(f.name)
-        cols.append((c.try_cast(f.dataType) if f.dataType.typeName() != "string" else c).alias(f.name))
+        cols.append((c.cast(f.dataType) if f.dataType.typeName() != "string" else c).alias(f.name))
     return raw.select(*cols)
 
 

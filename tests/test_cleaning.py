@@ -130,3 +130,11 @@ def test_time_features_keep_null_for_invalid_values(spark):
                                "booking_date string, booking_time string")
     out = C.add_time_features(C.parse_date_time(df)).collect()
     assert [(r.hour, r.weekday_name) for r in out] == [(None, None), (7, "Monday"), (None, None)]
+
+
+def test_numbers_dates_and_times_end_where_the_text_ends(spark):
+    from ridelake.functions.parse import CLOCK_TIME, ISO_DATE, PLAIN_DECIMAL
+
+    for pattern, text in ((PLAIN_DECIMAL, "12.5"), (ISO_DATE, "2024-03-05"), (CLOCK_TIME, "7:05:09")):
+        rows = spark.createDataFrame([(text,), (text + "\n",)], "v string")
+        assert [r[0] for r in rows.select(F.col("v").rlike(pattern)).collect()] == [True, False]

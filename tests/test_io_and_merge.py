@@ -104,3 +104,19 @@ def test_warehouse_exists_without_success_marker(spark, tmp_path):
     assert wh.exists("t")
     wh.create_if_absent("t", spark.range(1).schema)
     assert wh.read("t").count() == 3  # an existing table is never recreated
+
+
+def test_empty_table_folder_does_not_hide_behind_an_old_export(spark, tmp_path):
+    (tmp_path / "silver").mkdir()
+    with pytest.raises(AnalysisException):
+        read_silver_with_fallback(spark, str(tmp_path / "silver"), str(tmp_path / "export"))
+
+
+def test_a_new_session_does_not_reuse_an_old_build(spark, data_root, monkeypatch):
+    from ridelake import queries as Q
+
+    folder = str(data_root / "sf0.001")
+    first = Q.layers(spark, folder).warehouse.root
+    assert Q.layers(spark, folder).warehouse.root == first
+    monkeypatch.setattr(Q, "_BUILT", {})
+    assert Q.layers(spark, folder).warehouse.root != first
