@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ridelake.functions import calendar as cal
 from ridelake.functions.parse import minute_key
 from ridelake.operators.cleaning import add_amount_per_km, add_status_flags
-from ridelake.operators.ranking import index_rows, with_row_index
 from ridelake.schemas import RIDE_ATTRIBUTES
 
 
@@ -71,14 +70,13 @@ def build_dim_ride(silver: DataFrame) -> DataFrame:
     return silver.select(*RIDE_ATTRIBUTES).distinct()
 
 
-def assign_surrogate_keys(df: DataFrame, sk: str, order_by=None) -> DataFrame:
-    """Give every row a unique long surrogate key ``sk`` (1..n), stable once assigned."""
-    return with_row_index(df, sk, order_by)
+def assign_surrogate_keys(df: DataFrame, sk: str) -> DataFrame:
+    """Give every row a unique positive long ``sk``; the keys carry no other meaning.
 
-
-def keyed_with_size(df: DataFrame, sk: str, order_by=None) -> tuple[DataFrame, int]:
-    """:func:`assign_surrogate_keys` plus the number of rows it numbered."""
-    return index_rows(df, sk, order_by)
+    Store the result before using it: a row's key is fixed by the write that
+    stores the row, so nothing may shuffle or join in between.
+    """
+    return df.withColumn(sk, F.monotonically_increasing_id() + 1)
 
 
 def fact_measures(keyed: DataFrame, strict: bool = False) -> DataFrame:

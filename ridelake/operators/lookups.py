@@ -116,28 +116,24 @@ def lookup_role_keys(
     return df
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (file sizes for stored tables; no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def star_join(fact: DataFrame, dim: DataFrame, sk: str, dim_rows: int | None = None) -> DataFrame:
-    """Inner join of facts to one dimension through its surrogate key.
-
-    The dimension is broadcast when its exact size (``dim_rows``) or, without
-    it, the optimizer's estimate stays under :data:`BROADCAST_BYTE_LIMIT`.
-    Otherwise facts of hot keys join a broadcast copy of their few dimension
-    rows and the rest shuffle, so a key shared by many facts never lands on
-    one reducer.
+def star_join(fact: DataFrame, dim: DataFrame, sk: str, how: str = "inner") -> DataFrame:
+    """Join facts to one stored dimension through its surrogate key (``inner`` or ``left``).
+
+    The dimension is broadcast when its row count times its row width in memory
+    stays under :data:`BROADCAST_BYTE_LIMIT`; Parquet keeps the count in its
+    file footers.  Otherwise facts of hot keys join a broadcast copy of their few
+    dimension rows and the rest shuffle, so a key shared by many facts never
+    lands on one reducer.  Facts without a key skip the join.
     """
-    small = fits_broadcast(dim, dim_rows) if dim_rows is not None else estimated_bytes(dim) <= BROADCAST_BYTE_LIMIT
-    if small:
-        return fact.join(F.broadcast(dim), sk, "inner")
-    hot = reliable_checkpoint(hot_keys(fact, [sk]))
-    hot_dim = dim.join(F.broadcast(hot), sk, "left_semi")
-    hot_part = fact.join(F.broadcast(hot), sk, "left_semi").join(F.broadcast(hot_dim), sk, "inner")
-    cold_part = fact.join(F.broadcast(hot), sk, "left_anti").join(dim.join(F.broadcast(hot), sk, "left_anti"), sk, "inner")
-    return hot_part.unionByName(cold_part)
+    if fits_broadcast(dim, dim.count()):
+        return fact.join(F.broadcast(dim), sk, how)
+    hot = F.broadcast(reliable_checkpoint(hot_keys(fact, [sk]).filter(F.col(sk).isNotNull())))
+    hot_part = fact.join(hot, sk, "left_semi").join(F.broadcast(dim.join(hot, sk, "left_semi")), sk, how)
+    rest = fact.filter(F.col(sk).isNotNull()).join(hot, sk, "left_anti")
+    joined = hot_part.unionByName(rest.join(dim.join(hot, sk, "left_anti"), sk, how))
+    if how == "inner":
+        return joined
+    return joined.unionByName(fact.filter(F.col(sk).isNull()), allowMissingColumns=True)
 
 
 def keep_top_keys(df: DataFrame, top: DataFrame, key: str) -> DataFrame:

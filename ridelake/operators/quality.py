@@ -7,6 +7,7 @@ report costs a scan (plus an anti-join per foreign key), never a collect.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +35,47 @@ def length_violations(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
 
 
 def orphan_violations(fact: DataFrame, fk: str, dim: DataFrame, sk: str) -> DataFrame:
-    """One row, ``violations``: non-NULL foreign keys with no dimension row."""
-    keys = dim.select(F.col(sk).alias(fk))
-    orphans = fact.select(fk).filter(F.col(fk).isNotNull()).join(keys, fk, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).cast("long").alias("violations"))
+    """One row, ``violations``: rows with a non-NULL foreign key that has no dimension row.
+
+    Facts are counted per key first, so a key that many facts share is one row in the join.
+    """
+    used = fact.filter(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("cnt"))
+    orphans = used.join(dim.select(F.col(sk).alias(fk)), fk, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("cnt"), F.lit(0)).cast("long").alias("violations"))
+
+
+SURROGATE_KEYS = {
+    "dim_datetime": "datetime_sk",
+    "dim_customer": "customer_sk",
+    "dim_location": "location_sk",
+    "dim_ride": "ride_sk",
+    "fact_rides": "booking_sk",
+}
+
+
+def surrogate_key_report(star) -> DataFrame:
+    """Per gold table: its rows, rows without a surrogate key, and rows that share theirs."""
+    parts = []
+    for name, sk in SURROGATE_KEYS.items():
+        counts = getattr(star, name).groupBy(sk).agg(F.count(F.lit(1)).alias("cnt"))
+        missing = F.when(F.col(sk).isNull(), F.col("cnt"))
+        repeated = F.when(F.col(sk).isNotNull() & (F.col("cnt") > 1), F.col("cnt"))
+        parts.append(
+            counts.agg(
+                F.coalesce(F.sum("cnt"), F.lit(0)).cast("long").alias("rows"),
+                F.coalesce(F.sum(missing), F.lit(0)).cast("long").alias("missing_keys"),
+                F.coalesce(F.sum(repeated), F.lit(0)).cast("long").alias("repeated_keys"),
+            ).select(F.lit(name).alias("table_name"), "rows", "missing_keys", "repeated_keys")
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def require_surrogate_keys(report: DataFrame) -> None:
+    """Raise :class:`ConstraintViolation` when a table has missing or repeated surrogate keys."""
+    bad = report.filter((F.col("missing_keys") > 0) | (F.col("repeated_keys") > 0)).collect()  # one row per table
+    if bad:
+        detail = ", ".join(f"{r.table_name}: {r.missing_keys} missing, {r.repeated_keys} repeated" for r in bad)
+        raise ConstraintViolation(f"surrogate keys are not unique and filled: {detail}")
 
 
 def _rule(name: str, one_row: DataFrame) -> DataFrame:
@@ -100,7 +138,7 @@ def dictionary_violations(silver: DataFrame, dictionary: DataFrame) -> DataFrame
     for r in rules:
         c = r["column_name"]
         if c not in silver.columns:
-            continue
+            raise ValueError(f"the data dictionary describes {c}, which the table lacks")
         col = F.col(c)
         if r["required"]:
             names.append((c, "required"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ridelake.settings import checkpoint_dir
 
 _PID = "_rl_pid"
-_MONO = "_rl_mono"
+_LOCAL = "_rl_local"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -52,50 +52,25 @@ def _partition_offsets(tagged: DataFrame, weight: Column | None, group: Sequence
     )
 
 
-def with_row_index(
-    df: DataFrame,
-    name: str,
-    order_by: Sequence[str | Column] | None = None,
-    checkpoint: bool = True,
-) -> DataFrame:
-    """Add a 1-based consecutive long ``name`` (see :func:`index_rows`)."""
-    return index_rows(df, name, order_by, checkpoint)[0]
-
-
-def index_rows(
-    df: DataFrame,
-    name: str,
-    order_by: Sequence[str | Column] | None = None,
-    checkpoint: bool = True,
-) -> tuple[DataFrame, int]:
+def with_row_index(df: DataFrame, name: str, order_by: Sequence[str | Column] | None = None) -> DataFrame:
     """Add a 1-based consecutive long ``name``, unique across the whole table.
 
-    Returns the numbered rows and their count.  With ``order_by`` the index follows that order (ties broken by the order
+    With ``order_by`` the index follows that order (ties broken by the order
     Spark's range partitioning leaves them, so give a total order for a
-    deterministic result).  Without it, rows are numbered in storage order,
-    which needs no sort at all.
+    deterministic result).  Without it, rows are numbered as they come, which
+    needs no sort.
 
-    The numbered rows are checkpointed, so the index never changes when a
-    partition is recomputed.  ``checkpoint=False`` is only safe when ``df`` is
-    a plain scan of stored files with no ``order_by``: a file split always
-    yields the same rows in the same order, so the numbering is already stable.
+    Each row is stored with its partition and its place in it, and the rows before
+    each partition are stored too, so an index never changes when a partition
+    is computed or read again.
     """
     base = df.orderBy(*order_by) if order_by else df
-    tagged = base.withColumn(_PID, F.spark_partition_id()).withColumn(_MONO, F.monotonically_increasing_id())
-    if checkpoint or order_by:
-        tagged = reliable_checkpoint(tagged)
-    # Rows per partition: one small row per partition (like RDD.zipWithIndex), so
-    # the offsets travel as a literal array instead of a join at every use.
-    counts = dict(tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = [], 0
-    for pid in range(max(counts, default=-1) + 1):
-        offsets.append(running)
-        running += counts.get(pid, 0)
-    local = F.col(_MONO) - F.shiftleft(F.col(_PID).cast("long"), _LOCAL_BITS)
-    if not offsets:
-        return tagged.withColumn(name, local + F.lit(1)).drop(_PID, _MONO), 0
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PID) + 1)
-    return tagged.withColumn(name, offset + local + F.lit(1)).drop(_PID, _MONO), running
+    local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    tagged = reliable_checkpoint(base.withColumn(_PID, F.spark_partition_id()).withColumn(_LOCAL, local))
+    offsets = reliable_checkpoint(_partition_offsets(tagged, None).select(_PID, "_rl_off"))
+    # One small row per partition, whatever the size of the table.
+    numbered = tagged.join(F.broadcast(offsets), _PID)
+    return numbered.withColumn(name, F.col("_rl_off") + F.col(_LOCAL) + 1).drop(_PID, _LOCAL, "_rl_off")
 
 
 def measures_long(df: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -1,14 +1,15 @@
 """The warehouse job: silver rows -> star schema (four dimensions, one fact).
 
-Dimensions are aggregates of silver, each numbered with a stable surrogate
-key and checkpointed.  The fact resolves its five foreign keys by natural
+Dimensions are aggregates of silver; the write that stores a row also fixes its
+surrogate key.  The fact resolves its five foreign keys by natural
 value (left joins, so a NULL natural value gives a NULL key), adds the fare
 per kilometre and the three status flags, and is checked against every key
-and foreign-key rule before any table is replaced.
+and foreign-key rule before the five tables are switched together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,10 +17,16 @@ from pyspark.sql import functions as F
 
 from ridelake.operators import dimensions as D
 from ridelake.operators.lookups import lookup_composite_key, lookup_key, lookup_role_keys, star_join
-from ridelake.operators.quality import require_no_violations, star_constraint_report
-from ridelake.operators.ranking import reliable_checkpoint, with_row_index
+from ridelake.operators.merge import insert_if_absent, upsert_scd1
+from ridelake.operators.quality import (
+    require_no_violations,
+    require_surrogate_keys,
+    star_constraint_report,
+    surrogate_key_report,
+)
+from ridelake.operators.ranking import reliable_checkpoint
 from ridelake.schemas import FACT_RIDES_SCHEMA, GOLD_PARTITIONS, GOLD_SCHEMAS, GOLD_TABLES, RIDE_ATTRIBUTES
-from ridelake.sources.warehouse import Warehouse
+from ridelake.sources.warehouse import Load, Warehouse
 
 
 @dataclass
@@ -44,40 +51,23 @@ class Star:
         return cls(**{name: wh.read(name, GOLD_SCHEMAS[name]) for name in GOLD_TABLES})
 
 
-def build_dimensions_sized(silver: DataFrame) -> tuple[dict[str, DataFrame], dict[str, int]]:
-    """The four dimensions with surrogate keys (each checkpointed) and their exact sizes."""
-    built = {
-        "dim_datetime": D.keyed_with_size(D.build_dim_datetime(silver), "datetime_sk", ["minute_key"]),
-        "dim_customer": D.keyed_with_size(D.build_dim_customer(silver), "customer_sk"),
-        "dim_location": D.keyed_with_size(D.build_dim_location(silver), "location_sk"),
-        "dim_ride": D.keyed_with_size(D.build_dim_ride(silver), "ride_sk"),
-    }
-    return {k: v[0] for k, v in built.items()}, {k: v[1] for k, v in built.items()}
+# How each dimension is made from silver, and its surrogate key.
+DIMENSIONS = {
+    "dim_datetime": (D.build_dim_datetime, "datetime_sk"),
+    "dim_customer": (D.build_dim_customer, "customer_sk"),
+    "dim_location": (D.build_dim_location, "location_sk"),
+    "dim_ride": (D.build_dim_ride, "ride_sk"),
+}
 
 
-def build_dimensions(silver: DataFrame) -> dict[str, DataFrame]:
-    """The four dimensions with surrogate keys, each checkpointed."""
-    return build_dimensions_sized(silver)[0]
-
-
-def build_fact(
-    silver: DataFrame,
-    dims: dict[str, DataFrame],
-    strict: bool = False,
-    silver_is_stored: bool = False,
-    sizes: dict[str, int] | None = None,
-) -> DataFrame:
+def build_fact(silver: DataFrame, dims: dict[str, DataFrame], strict: bool = False, last_key: int = 0) -> DataFrame:
     """One fact row per silver row with resolved foreign keys, measures and flags.
 
-    ``silver_is_stored`` says ``silver`` is a plain scan of a written table,
-    whose file splits are stable, so numbering the facts needs no checkpoint.
-    ``sizes`` are the dimensions' exact row counts (counted when not given);
-    they decide which lookups are broadcast.
+    ``booking_sk`` is numbered above ``last_key`` in the last step, so the write
+    that stores a row also fixes its key; store the result before using it.
     """
-    if sizes is None:
-        sizes = {name: df.count() for name, df in dims.items()}
-    base = with_row_index(D.with_minute_key(silver), "booking_sk", checkpoint=not silver_is_stored)
-    keyed = lookup_key(base, dims["dim_datetime"], ["minute_key"], "datetime_sk", sizes["dim_datetime"])
+    sizes = {name: df.count() for name, df in dims.items()}
+    keyed = lookup_key(D.with_minute_key(silver), dims["dim_datetime"], ["minute_key"], "datetime_sk", sizes["dim_datetime"])
     keyed = lookup_key(keyed, dims["dim_customer"], ["customer_id"], "customer_sk", sizes["dim_customer"])
     keyed = lookup_composite_key(keyed, dims["dim_ride"], list(RIDE_ATTRIBUTES), "ride_sk", sizes["dim_ride"])
     keyed = lookup_role_keys(
@@ -89,14 +79,18 @@ def build_fact(
         sizes["dim_location"],
     )
     fact = D.fact_measures(keyed, strict).withColumn("loaded_at", F.localtimestamp())
+    fact = D.assign_surrogate_keys(fact, "booking_sk").withColumn("booking_sk", F.col("booking_sk") + F.lit(last_key))
     return fact.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_RIDES_SCHEMA.fields])
 
 
-def build_star(silver: DataFrame, strict: bool = False, silver_is_stored: bool = False) -> Star:
-    """Build all five tables (dimensions and fact checkpointed, nothing written)."""
-    dims, sizes = build_dimensions_sized(silver)
-    fact = reliable_checkpoint(build_fact(silver, dims, strict, silver_is_stored, sizes))
-    return Star(fact_rides=fact, **dims)
+def _store_aside(_name: str, rows: DataFrame) -> DataFrame:
+    return reliable_checkpoint(rows)
+
+
+def build_star(silver: DataFrame, strict: bool = False, store: Callable[[str, DataFrame], DataFrame] = _store_aside) -> Star:
+    """Build all five tables; ``store`` writes each once, by name, and returns it read back."""
+    dims = {name: store(name, D.assign_surrogate_keys(build(silver), sk)) for name, (build, sk) in DIMENSIONS.items()}
+    return Star(fact_rides=store("fact_rides", build_fact(silver, dims, strict)), **dims)
 
 
 def create_warehouse(wh: Warehouse) -> list[str]:
@@ -106,61 +100,94 @@ def create_warehouse(wh: Warehouse) -> list[str]:
     return list(GOLD_TABLES)
 
 
+def _replacer(load: Load) -> Callable[[str, DataFrame], DataFrame]:
+    return lambda name, rows: load.replace(name, rows, GOLD_SCHEMAS[name], GOLD_PARTITIONS.get(name))
+
+
+def _publish_checked(load: Load) -> Star:
+    """Switch to the load's star if it keeps every rule; raise and leave the earlier star if not."""
+    star = Star(**{name: load.read(name, GOLD_SCHEMAS[name]) for name in GOLD_TABLES})
+    require_no_violations(star_constraint_report(star), "gold star")
+    require_surrogate_keys(surrogate_key_report(star))
+    load.publish()
+    return star
+
+
 def refresh_tables(wh: Warehouse, star: Star) -> Star:
-    """Replace every gold table with the new build: dimensions first, then the fact.
+    """Replace the gold tables with the given star, all five at once.
 
-    The fact is always refreshed together with its dimensions, so its keys
-    never point at a previous build's dimension rows.
+    A star with missing or repeated keys, or with foreign keys that lead nowhere,
+    is refused and the stored tables stay.
     """
-    for name in ("dim_datetime", "dim_customer", "dim_location", "dim_ride", "fact_rides"):
-        wh.overwrite(name, getattr(star, name), GOLD_SCHEMAS[name], GOLD_PARTITIONS.get(name))
-    return Star.from_warehouse(wh)
+    load = wh.begin()
+    for name, rows in star.tables().items():
+        _replacer(load)(name, rows)
+    return _publish_checked(load)
 
 
-def silver_to_gold(silver: DataFrame, wh: Warehouse, strict: bool = False, silver_is_stored: bool = False) -> Star:
-    """Build, validate and load the star; fail before writing on any violation."""
+def silver_to_gold(silver: DataFrame, wh: Warehouse, strict: bool = False) -> Star:
+    """Build the star beside the stored one, check it, then switch to it."""
     create_warehouse(wh)
-    star = build_star(silver, strict, silver_is_stored)
-    require_no_violations(star_constraint_report(star), "gold star")
-    return refresh_tables(wh, star)
+    load = wh.begin()
+    build_star(silver, strict, _replacer(load))
+    return _publish_checked(load)
+
+
+def extend_star(silver: DataFrame, wh: Warehouse) -> Star:
+    """Merge later silver rows into the stored star.
+
+    Customers take their new first ride date; other dimensions gain the rows they
+    lack; all stored rows keep their surrogate keys.  Facts are added for
+    unseen bookings only, linked through the merged dimensions, and stored facts
+    never change.  All tables switch together, after the checks of a full load.
+    """
+    stored = Star.from_warehouse(wh)
+    load = wh.begin()
+    customers = upsert_scd1(stored.dim_customer, D.build_dim_customer(silver), "customer_id", "customer_sk", ["first_ride_date"])
+    dims = {"dim_customer": load.replace("dim_customer", customers, GOLD_SCHEMAS["dim_customer"])}
+    for name, natural in (("dim_datetime", ["minute_key"]), ("dim_location", ["location_name"]), ("dim_ride", list(RIDE_ATTRIBUTES))):
+        build, sk = DIMENSIONS[name]
+        dims[name] = load.append(name, insert_if_absent(getattr(stored, name), build(silver), natural, sk), GOLD_SCHEMAS[name])
+    unseen = reliable_checkpoint(silver.join(stored.fact_rides.select("booking_id"), "booking_id", "left_anti"))
+    fact = build_fact(unseen, dims, last_key=last_booking_key(stored))
+    load.append("fact_rides", fact, FACT_RIDES_SCHEMA, GOLD_PARTITIONS["fact_rides"])
+    return _publish_checked(load)
+
+
+def last_booking_key(star: Star) -> int:
+    """The largest ``booking_sk``; later loads number their facts above it."""
+    return star.fact_rides.agg(F.coalesce(F.max("booking_sk"), F.lit(0))).first()[0]
+
+
+def natural_values(star: Star, ride: bool = True) -> DataFrame:
+    """Facts with the dimension values that their keys lead to (NULL for a NULL key).
+
+    ``ride`` adds the vehicle, status and payment of the ride dimension.
+    """
+    loc = star.dim_location
+    pickup = loc.select(F.col("location_sk").alias("pickup_sk"), F.col("location_name").alias("pickup_location"))
+    drop = loc.select(F.col("location_sk").alias("drop_sk"), F.col("location_name").alias("drop_location"))
+    out = star_join(star.fact_rides, star.dim_datetime.select("datetime_sk", "minute_key"), "datetime_sk", how="left")
+    out = star_join(out, star.dim_customer, "customer_sk", how="left")
+    out = star_join(star_join(out, pickup, "pickup_sk", how="left"), drop, "drop_sk", how="left")
+    if ride:
+        attributes = star.dim_ride.select("ride_sk", "vehicle_type", "booking_status", "payment_method")
+        out = star_join(out, attributes, "ride_sk", how="left")
+    return out
 
 
 def fact_with_natural_keys(star: Star) -> DataFrame:
     """The fact with its natural values: booking, minute, customer and places."""
-    f = star.fact_rides
-    dt = star.dim_datetime.select("datetime_sk", "minute_key")
-    cu = star.dim_customer.select("customer_sk", "customer_id")
-    pk = star.dim_location.select(F.col("location_sk").alias("pickup_sk"), F.col("location_name").alias("pickup_location"))
-    dr = star.dim_location.select(F.col("location_sk").alias("drop_sk"), F.col("location_name").alias("drop_location"))
-    return (
-        f.join(dt, "datetime_sk", "left")
-        .join(cu, "customer_sk", "left")
-        .join(pk, "pickup_sk", "left")
-        .join(dr, "drop_sk", "left")
-        .select(
-            "booking_id", "minute_key", "customer_id", "pickup_location", "drop_location", "amount",
-            "distance_km", "driver_rating", "customer_rating", "amount_per_km", "is_complete",
-            "is_cancelled", "is_incomplete",
-        )
+    return natural_values(star, ride=False).select(
+        "booking_id", "minute_key", "customer_id", "pickup_location", "drop_location", "amount",
+        "distance_km", "driver_rating", "customer_rating", "amount_per_km", "is_complete",
+        "is_cancelled", "is_incomplete",
     )
 
 
 def star_roundtrip(star: Star) -> DataFrame:
     """Recover each booking's natural values through the star's keys (left joins)."""
-    f = star.fact_rides
-    dt = star.dim_datetime.select("datetime_sk", "minute_key")
-    cu = star.dim_customer.select("customer_sk", "customer_id")
-    ri = star.dim_ride.select("ride_sk", "vehicle_type", "booking_status", "payment_method")
-    pk = star.dim_location.select(F.col("location_sk").alias("pickup_sk"), F.col("location_name").alias("pickup_location"))
-    dr = star.dim_location.select(F.col("location_sk").alias("drop_sk"), F.col("location_name").alias("drop_location"))
-    return (
-        f.join(dt, "datetime_sk", "left")
-        .join(cu, "customer_sk", "left")
-        .join(ri, "ride_sk", "left")
-        .join(pk, "pickup_sk", "left")
-        .join(dr, "drop_sk", "left")
-        .select(
-            "booking_id", "customer_id", "pickup_location", "drop_location", "vehicle_type",
-            "booking_status", "payment_method", "minute_key",
-        )
+    return natural_values(star).select(
+        "booking_id", "customer_id", "pickup_location", "drop_location", "vehicle_type",
+        "booking_status", "payment_method", "minute_key",
     )

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators.quality import require_no_violations, silver_constraint_report
-from ridelake.operators.ranking import reliable_checkpoint
 from ridelake.plans import gold, reports
 from ridelake.plans.silver import raw_to_silver
 from ridelake.schemas import SILVER_SCHEMA
@@ -22,19 +21,18 @@ SILVER_TABLE = "silver"
 SILVER_EXPORT = "silver_csv"
 
 
-def load_silver_table(silver_rows: DataFrame, wh: Warehouse, name: str = SILVER_TABLE, stage: bool = True) -> DataFrame:
+def load_silver_table(silver_rows: DataFrame, wh: Warehouse, name: str = SILVER_TABLE) -> DataFrame:
     """Replace the silver table with validated rows and return it read back.
 
-    The rows are checked (duplicate or NULL keys, over-long text) before
-    anything is written; only a clean result replaces the stored table, so a
-    failed check leaves the earlier table in place.  With ``stage`` the rows
-    are materialised first so checking and writing read the same stored
-    rows; without it they are computed twice, which suits rows that are a
-    cheap projection of data already materialised.
+    The rows are written once beside the current table and checked there
+    (duplicate or NULL keys, over-long text); only a clean result becomes the
+    table.  A load that fails at any point leaves the earlier table in place.
     """
-    staged = reliable_checkpoint(silver_rows) if stage else silver_rows
-    require_no_violations(silver_constraint_report(staged), "silver")
-    return wh.overwrite(name, staged, SILVER_SCHEMA)
+    load = wh.begin()
+    stored = load.replace(name, silver_rows, SILVER_SCHEMA)
+    require_no_violations(silver_constraint_report(stored), "silver")
+    load.publish()
+    return stored
 
 
 def export_silver_csv(silver_table: DataFrame, wh: Warehouse, name: str = SILVER_EXPORT) -> str:
@@ -57,5 +55,5 @@ def nightly_refresh(spark: SparkSession, raw: DataFrame, wh: Warehouse) -> Night
     stored = load_silver_table(raw_to_silver(raw), wh)
     export = export_silver_csv(stored, wh)
     silver_in = read_silver_with_fallback(spark, wh.path(SILVER_TABLE), export)
-    star = gold.silver_to_gold(silver_in, wh, silver_is_stored=True)
+    star = gold.silver_to_gold(silver_in, wh)
     return NightlyResult(silver=stored, export_path=export, star=star, kpis=reports.executive_kpis(star))

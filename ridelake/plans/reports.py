@@ -15,16 +15,17 @@ Conventions shared by every report:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions import calendar as cal
 from ridelake.functions.numeric import exact_avg, pct, ratio, round2
 from ridelake.functions.parse import hour_of
 from ridelake.operators.lookups import star_join
+from ridelake.operators.ranking import reliable_checkpoint
 from ridelake.operators.shares import ratio_to_max
 from ridelake.plans.gold import Star
-from ridelake.settings import COMPLETED
+from ridelake.settings import COMPLETED, MISSING_ID
 
 def flagged() -> Column:
     """The fact's completion flag is 'Yes' (incomplete rides included)."""
@@ -198,11 +199,8 @@ def cancellation_impact(star: Star) -> DataFrame:
 
     The loss multiplies a group's rides by the mean amount of all flagged rides.
     """
-    r = star.rides()
-    subset = r.filter(F.col("booking_status") != F.lit(COMPLETED))
-    total = subset.agg(F.count(F.lit(1))).scalar()
-    mean_flagged = r.filter(flagged()).agg(exact_avg("amount")).scalar()
-    g = subset.groupBy(
+    mean_flagged = _facts(star).filter(flagged()).agg(exact_avg("amount")).scalar()
+    g = star.rides().filter(F.col("booking_status") != F.lit(COMPLETED)).groupBy(
         F.col("booking_status").alias("status"),
         F.coalesce(F.col("driver_cancellation_reason"), F.lit("N/A")).alias("driver_reason"),
         F.coalesce(F.col("reason_for_cancelling_by_customer"), F.lit("N/A")).alias("customer_reason"),
@@ -211,6 +209,9 @@ def cancellation_impact(star: Star) -> DataFrame:
         F.avg("avg_vtat").alias("_vtat"),
         F.avg("avg_ctat").alias("_ctat"),
     )
+    # Stored, so that the total is taken from the groups and not from a second join.
+    g = reliable_checkpoint(g)
+    total = g.agg(F.sum("rides")).scalar()
     return g.select(
         "status",
         "driver_reason",
@@ -253,15 +254,15 @@ def vehicle_performance(star: Star) -> DataFrame:
 
 def payment_mix(star: Star) -> DataFrame:
     """Flagged rides and revenue per payment method with shares of the totals."""
-    paid = star.rides().filter(flagged())
-    totals = paid.agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("rev"))
-    all_rides, all_rev = totals.select("n").scalar(), totals.select("rev").scalar()
-    g = paid.groupBy("payment_method").agg(
+    g = star.rides().filter(flagged()).groupBy("payment_method").agg(
         F.count(F.lit(1)).alias("rides"),
         F.sum("amount").alias("_rev"),
         exact_avg("amount").alias("_ticket"),
         F.avg("driver_rating").alias("_rating"),
     )
+    # Stored, so that the totals are taken from the groups and not from a second join.
+    g = reliable_checkpoint(g)
+    all_rides, all_rev = g.agg(F.sum("rides")).scalar(), g.agg(F.sum("_rev")).scalar()
     return g.select(
         "payment_method",
         F.col("rides").cast("long"),
@@ -371,23 +372,28 @@ def cancellation_rate_by_pickup(star: Star) -> DataFrame:
 def customer_repeat_rate(star: Star) -> DataFrame:
     """Per month: customers with a flagged ride, and how many ride again the next month.
 
-    Monthly activity is one row per (customer, month); it is joined to itself
-    shifted by one month on the customer key, so the work grows with active
-    customer-months, not with pairs of rides.
+    Rides without a customer ID are left out.  The last month has no following
+    month yet, so its ``returning`` and ``returning_pct`` are NULL.  Monthly
+    activity is one row per customer and month, and the next active month is read
+    within a customer's few rows, so the work grows with customer-months.
     """
+    known = star.dim_customer.filter(F.col("customer_id") != F.lit(MISSING_ID)).select("customer_sk")
     t = _with_time(star, _facts(star).filter(flagged()))
     active = t.select("customer_sk", (F.col("year") * 12 + F.col("month") - 1).alias("m")).distinct()
-    nxt = active.select("customer_sk", (F.col("m") - 1).alias("m"), F.lit(True).alias("_again"))
-    joined = active.join(nxt, ["customer_sk", "m"], "left")
-    g = joined.groupBy("m").agg(
-        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_again").isNotNull()).alias("returning")
+    active = active.join(known, "customer_sk", "left_semi")
+    following = F.lead("m").over(Window.partitionBy("customer_sk").orderBy("m"))
+    g = reliable_checkpoint(
+        active.withColumn("_next", following)
+        .groupBy("m")
+        .agg(F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_next") == F.col("m") + 1).alias("returning"))
     )
+    returning = F.when(F.col("m") < g.agg(F.max("m")).scalar(), F.col("returning"))
     return g.select(
         (F.floor(F.col("m") / 12)).cast("int").alias("year"),
         (F.col("m") % 12 + 1).cast("int").alias("month"),
         F.col("customers").cast("long"),
-        F.col("returning").cast("long"),
-        round2(pct(F.col("returning"), F.col("customers"))).alias("returning_pct"),
+        returning.cast("long").alias("returning"),
+        round2(pct(returning, F.col("customers"))).alias("returning_pct"),
     ).orderBy("year", "month")
 
 

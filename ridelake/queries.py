@@ -20,19 +20,19 @@ from pyspark.sql import functions as F
 from ridelake.operators import cleaning as C
 from ridelake.operators import dimensions, merge, quality, topk
 from ridelake.operators import profiling as P
+from ridelake.operators.ranking import reliable_checkpoint
 from ridelake.plans import gold, nightly, reports, silver, summary_reports
 from ridelake.plans import validation as V
 from ridelake.schemas import (
     DIM_CUSTOMER_SCHEMA,
     DIM_LOCATION_SCHEMA,
-    FACT_RIDES_SCHEMA,
-    GOLD_PARTITIONS,
     SILVER_SCHEMA,
 )
 from ridelake.settings import work_dir
-from ridelake.sources.bookings import read_bookings
+from ridelake.sources.bookings import read_bookings, read_raw_csv
 from ridelake.sources.csv_export import read_silver_csv
 from ridelake.sources.csv_export import read_silver_with_fallback as _read_with_fallback
+from ridelake.sources.files import locate
 from ridelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -70,15 +70,9 @@ class Layers:
 _BUILT: dict[tuple, str] = {}
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def _input_signature(spark: SparkSession, path: str) -> str:
     """Fingerprint of the stored input files (names, sizes, modification times)."""
-    fs, p = _fs(spark, path)
+    fs, p = locate(spark, path)
     it = fs.listFiles(p, True)
     parts = []
     while it.hasNext():
@@ -89,10 +83,8 @@ def _input_signature(spark: SparkSession, path: str) -> str:
 
 def build_layers(spark: SparkSession, raw: DataFrame, wh: Warehouse) -> Layers:
     """raw -> silver table -> star tables, each validated before it is written."""
-    # Silver is a projection of the checkpointed deduplicated lines, so it is
-    # validated and written without a staged copy.
-    stored = nightly.load_silver_table(silver.raw_to_silver(raw), wh, stage=False)
-    star = gold.silver_to_gold(stored, wh, silver_is_stored=True)
+    stored = nightly.load_silver_table(silver.raw_to_silver(raw), wh)
+    star = gold.silver_to_gold(stored, wh)
     return Layers(warehouse=wh, silver=stored, star=star)
 
 
@@ -149,7 +141,7 @@ def raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and load a new star from silver; returns the fact with its natural keys."""
     wh = Warehouse(spark, work_dir(spark, "gold"))
-    return gold.fact_with_natural_keys(gold.silver_to_gold(_silver(spark, data_dir), wh, silver_is_stored=True))
+    return gold.fact_with_natural_keys(gold.silver_to_gold(_silver(spark, data_dir), wh))
 
 
 # ---- business reports ---------------------------------------------------------------
@@ -258,28 +250,25 @@ def strict_status_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trim_upper_quantile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fare tail trimming with a sketch quantile: n, threshold, removed and kept rows."""
-    dedup = silver.deduplicated_lines(bookings(spark, data_dir))
-    t = C.upper_quantile_threshold(dedup, "booking_value", 0.999, exact=False)
-    threshold = t.select("threshold").scalar()
-    counts = dedup.agg(
-        F.struct(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.coalesce(C.completed() & (F.col("booking_value") > threshold), F.lit(False))).alias("removed"),
-        )
-    ).scalar()
-    return t.select(
-        "n",
-        F.col("threshold").cast("double"),
-        counts.getField("removed").cast("long").alias("removed"),
-        (counts.getField("rows") - counts.getField("removed")).cast("long").alias("kept"),
+    """Fare tail trimming with a sketch quantile: n, threshold, removed and kept rows.
+
+    The threshold is stored before rows are counted against it, since a sketch may
+    answer differently when it is computed again.
+    """
+    dedup = reliable_checkpoint(
+        silver.deduplicated_lines(bookings(spark, data_dir)).select("booking_status", "booking_value")
     )
+    t = reliable_checkpoint(C.upper_quantile_threshold(dedup, "booking_value", 0.999, exact=False))
+    above = F.coalesce(C.completed() & (F.col("booking_value") > t.select("threshold").scalar()), F.lit(False))
+    counts = dedup.agg(F.struct(F.count_if(above).alias("removed"), F.count_if(~above).alias("kept"))).scalar()
+    return t.select("n", F.col("threshold").cast("double"), counts.getField("removed").alias("removed"), counts.getField("kept").alias("kept"))
 
 
 def trim_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated bookings kept by the 1.5 IQR rule on four measures."""
-    dedup = silver.deduplicated_lines(bookings(spark, data_dir))
-    return C.trim_iqr(dedup).select("booking_id", "avg_vtat", "avg_ctat", "booking_value", "ride_distance")
+    columns = ["booking_id", "avg_vtat", "avg_ctat", "booking_value", "ride_distance"]
+    dedup = silver.deduplicated_lines(bookings(spark, data_dir)).select(*columns, "booking_status")
+    return C.trim_iqr(reliable_checkpoint(dedup)).select(*columns)
 
 
 # ---- raw profiles ---------------------------------------------------------------------
@@ -480,9 +469,7 @@ def build_dim_ride(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer dimension rows with a unique long key each."""
     customers = dimensions.build_dim_customer(_silver(spark, data_dir))
-    return dimensions.assign_surrogate_keys(customers, "customer_sk").select(
-        "customer_id", "first_ride_date", "customer_sk"
-    )
+    return reliable_checkpoint(dimensions.assign_surrogate_keys(customers, "customer_sk"))
 
 
 def star_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,6 +499,11 @@ def load_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.load_silver_table(wh.read(nightly.SILVER_TABLE), wh)
 
 
+def load_delivery(paths: list[str], wh: Warehouse) -> DataFrame:
+    """Clean the CSV delivery at the first of ``paths`` that exists into the silver table of ``wh``."""
+    return nightly.load_silver_table(silver.raw_to_silver(read_raw_csv(wh.spark, paths)), wh)
+
+
 def export_silver_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver as a CSV export and read it back with silver types."""
     wh = _fresh_warehouse(spark, "silver-export")
@@ -541,10 +533,11 @@ def refresh_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-1 merge of all customers into a customer dimension loaded from the earlier lines."""
     wh = _fresh_warehouse(spark, "customer-upsert")
-    raw = bookings(spark, data_dir)
-    earlier = build_layers(spark, _earlier_lines(raw), wh).star.dim_customer
+    earlier = nightly.load_silver_table(silver.raw_to_silver(_earlier_lines(bookings(spark, data_dir))), wh)
+    first = dimensions.assign_surrogate_keys(dimensions.build_dim_customer(earlier), "customer_sk")
+    current = wh.overwrite("dim_customer", first, DIM_CUSTOMER_SCHEMA)
     incoming = dimensions.build_dim_customer(_silver(spark, data_dir))
-    merged = merge.upsert_scd1(earlier, incoming, "customer_id", "customer_sk", ["first_ride_date"])
+    merged = merge.upsert_scd1(current, incoming, "customer_id", "customer_sk", ["first_ride_date"])
     stored = wh.overwrite("dim_customer", merged, DIM_CUSTOMER_SCHEMA)
     return stored.select("customer_id", "first_ride_date")
 
@@ -560,16 +553,25 @@ def upsert_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("location_name", "region", "zone")
 
 
+def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all lines into a star made from the earlier ones; each fact as its keys tell it.
+
+    ``batch`` says whether a fact was stored before ('existing') or came with the
+    second load ('new').
+    """
+    wh = _fresh_warehouse(spark, "star-extension")
+    last_key = gold.last_booking_key(build_layers(spark, _earlier_lines(bookings(spark, data_dir)), wh).star)
+    star = gold.extend_star(_silver(spark, data_dir), wh)
+    batch = F.when(F.col("booking_sk") <= F.lit(last_key), F.lit("existing")).otherwise(F.lit("new"))
+    return gold.natural_values(star).select(
+        "booking_id", batch.alias("batch"), "minute_key", "customer_id", "first_ride_date", "pickup_location",
+        "drop_location", "vehicle_type", "booking_status", "payment_method", "amount",
+    )
+
+
 def insert_new_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append facts of unseen bookings to a fact table loaded from the earlier lines."""
-    wh = _fresh_warehouse(spark, "fact-insert")
-    raw = bookings(spark, data_dir)
-    existing = build_layers(spark, _earlier_lines(raw), wh).star.fact_rides
-    top = existing.agg(F.coalesce(F.max("booking_sk"), F.lit(0))).first()[0]  # one scalar
-    fresh = merge.insert_if_absent(existing, _star(spark, data_dir).fact_rides, "booking_id", "booking_sk")
-    stored = wh.append("fact_rides", fresh, FACT_RIDES_SCHEMA, GOLD_PARTITIONS["fact_rides"])
-    batch = F.when(F.col("booking_sk") <= F.lit(top), F.lit("existing")).otherwise(F.lit("new"))
-    return stored.select("booking_id", batch.alias("batch"))
+    """Which bookings a star made from the earlier lines held, and which the full load appended."""
+    return incremental_star_load(spark, data_dir).select("booking_id", "batch")
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

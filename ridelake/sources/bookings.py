@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.cleaning import standardize_columns
+from ridelake.sources.files import first_existing
 
 
 def read_bookings(spark: SparkSession, path: str) -> DataFrame:
@@ -16,27 +17,31 @@ def read_bookings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_raw_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read delivered booking CSV files (header row, every field as text).
-
-    Headers are normalised (lower case, spaces to ``_``).  Doubled quotes
-    inside quoted fields are read as one quote.  Each line gets its delivery
-    columns: ``source_file`` (the file path), ``received_at`` (the file's
-    modification time) and ``line_no``, an order key that increases with the
-    line's position in its file, so "first in file order" keeps its meaning.
-    Missing tokens stay text here; the cleaning steps map them to NULL.
+    """Read one delivery of booking CSV files (header row, every field as text).
+
+    ``paths`` lists the places where the delivery may lie; only the first that
+    exists is read, and :class:`FileNotFoundError` is raised when none does.
+    Columns are named by their headers, as the cleaning job expects them; files
+    of a delivery whose headers differ from each other fail the read.  Fields may hold
+    commas, doubled quotes and line breaks, so each file is read by one task.
+
+    Each line gets its delivery columns: ``received_at`` (one time for the whole
+    delivery), ``source_file`` (the file's path) and ``line_no``, which rises with
+    the line's position.  "First in file order" thus goes by file name, then
+    by position.  Missing tokens stay text; the cleaning steps map them to NULL.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
+    path = first_existing(spark, [paths] if isinstance(paths, str) else paths)
     df = (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("multiLine", True)
+        .option("enforceSchema", False)
         .option("inferSchema", False)
-        .csv(paths)
+        .csv(path)
     )
-    df = standardize_columns(df)
-    local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return df.select(
+    return standardize_columns(df).withColumnsRenamed({"date": "booking_date", "time": "booking_time"}).select(
         "*",
         F.col("_metadata.file_path").alias("source_file"),
-        (F.col("_metadata.file_block_start") * F.lit(1 << 24) + local + 1).alias("line_no"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        (F.monotonically_increasing_id() + 1).alias("line_no"),
+        F.localtimestamp().alias("received_at"),
     )

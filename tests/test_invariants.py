@@ -36,9 +36,9 @@ def test_audit_adds_up(spark, odd_lines):
 def test_reload_gives_the_same_star(spark, odd_lines, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     stored = load_silver_table(raw_to_silver(odd_lines), wh)
-    first = gold.star_roundtrip(gold.silver_to_gold(stored, wh, silver_is_stored=True))
+    first = gold.star_roundtrip(gold.silver_to_gold(stored, wh))
     first_rows = sorted(first.collect())
-    again = gold.silver_to_gold(wh.read("silver"), wh, silver_is_stored=True)
+    again = gold.silver_to_gold(wh.read("silver"), wh)
     assert sorted(gold.star_roundtrip(again).collect()) == first_rows
     assert again.fact_rides.count() == stored.count()
 

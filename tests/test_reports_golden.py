@@ -16,7 +16,7 @@ from tests.test_cleaning import golden_lines
 def star(spark, tmp_path_factory):
     wh = Warehouse(spark, str(tmp_path_factory.mktemp("golden") / "wh"))
     stored = load_silver_table(raw_to_silver(golden_lines(spark)), wh)
-    return gold.silver_to_gold(stored, wh, silver_is_stored=True)
+    return gold.silver_to_gold(stored, wh)
 
 
 def test_executive_kpis(star):

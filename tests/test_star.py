@@ -79,7 +79,7 @@ def test_star_without_broadcast_matches(spark, data_root, built, monkeypatch, tm
 
     monkeypatch.setattr(lookups, "BROADCAST_BYTE_LIMIT", 0)
     monkeypatch.setattr(lookups, "HOT_KEY_SHARE", 0.01)
-    star = gold.build_star(built.silver, silver_is_stored=True)
+    star = gold.build_star(built.silver)
     a = gold.star_roundtrip(star)
     b = gold.star_roundtrip(built.star)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
