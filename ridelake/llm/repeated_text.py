@@ -18,11 +18,11 @@ than one document reaches are sorted.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -35,7 +35,8 @@ _SPAN = 1 << 22  # bytes of a text that are searched for anchors at a time
 _PLACE_BITS = np.uint64(24)
 # Pieces under one anchor beyond which they are cut into single strings, each its own anchor.
 _CROWDED = 20_000
-_SORTED_BYTES = 1 << 21
+# Bytes of pieces sorted together: every round passes over all of them, so they should fit a core's cache.
+_SORTED_BYTES = 1 << 17
 
 
 def cut_pieces(text: bytes, length: int, width: int = _ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,10 +83,12 @@ def sort_suffixes(pieces: list[bytes]) -> np.ndarray:
     return rows
 
 
-def first_owners(pieces: list[bytes], owners: np.ndarray, length: int) -> Iterator[list[dict]]:
-    """For each piece, runs (``low``, ``high``, ``owner``) of the starts of its strings of ``length`` bytes.
+def first_owners(pieces: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring strings of ``length`` bytes that share their first owner.
 
-    ``owner`` is the smallest owner of any piece that holds the same string.
+    Returns four arrays: the piece of each run, in rising order, its first start in
+    the piece, the start after its last, and the smallest owner of any piece that holds
+    these strings.
     """
     sizes = np.array([len(p) for p in pieces])
     begin = np.cumsum(sizes) - sizes
@@ -98,28 +101,43 @@ def first_owners(pieces: list[bytes], owners: np.ndarray, length: int) -> Iterat
     for at in range(1, len(rows), 1 << 16):
         part = rows[at - 1 : at + (1 << 16)]
         new[at : at + len(part) - 1] = (windows[part[1:]] != windows[part[:-1]]).any(1)
-    group = np.cumsum(new) - 1
     smallest = np.minimum.reduceat(owners[piece[rows]], np.flatnonzero(new))
     owner = np.zeros(len(text), np.int64)
-    owner[rows] = smallest[group]
-    for low, size in zip(begin, sizes, strict=True):
-        mine = owner[low : low + size - length + 1]
-        cut = np.r_[0, np.flatnonzero(np.diff(mine)) + 1, len(mine)]
-        yield [{"low": int(a), "high": int(b), "owner": int(mine[a])} for a, b in zip(cut[:-1], cut[1:], strict=True)]
+    owner[rows] = smallest[np.cumsum(new) - 1]
+    starts = np.sort(rows)
+    mine, holder = owner[starts], piece[starts]
+    low = np.flatnonzero(np.r_[True, (np.diff(mine) != 0) | (np.diff(holder) != 0)])
+    last = starts[np.r_[low[1:], len(starts)] - 1]
+    holder = holder[low]
+    return holder, starts[low] - begin[holder], last + 1 - begin[holder], mine[low]
+
+
+def _lists(sizes: np.ndarray, **fields: pa.Array) -> pa.Array:
+    """An array of lists of structs with the given list sizes and flat fields."""
+    offsets = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
 
 def _pieces(texts: DataFrame, length: int, width: int) -> DataFrame:
     """Rows of ``doc_id``, ``at``, ``bytes`` cut into ``doc_id``, ``at``, ``anchor`` and ``piece``."""
-    kind = pa.list_(pa.struct([("at", pa.int64()), ("anchor", pa.int64()), ("piece", pa.binary())]))
 
     @arrow_udf("array<struct<at:long,anchor:long,piece:binary>>")
     def cut(texts: pa.Array) -> pa.Array:
-        out = []
+        none = np.zeros(0, np.int64)
+        sizes, at, anchors, pieces = [], [none], [none], []
         for text in texts:
             text = text.as_py() or b""
-            anchor, start, end = (x.tolist() for x in cut_pieces(text, length, width))
-            out.append([{"at": a, "anchor": h, "piece": text[a:b]} for h, a, b in zip(anchor, start, end, strict=True)])
-        return pa.array(out, kind)
+            anchor, start, end = cut_pieces(text, length, width)
+            sizes.append(len(start))
+            at.append(start)
+            anchors.append(anchor)
+            pieces += [text[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+        return _lists(
+            np.array(sizes, np.int64),
+            at=pa.array(np.concatenate(at)),
+            anchor=pa.array(np.concatenate(anchors)),
+            piece=pa.array(pieces, pa.binary()),
+        )
 
     return texts.select("doc_id", F.col("at").alias("base"), F.explode(cut("bytes")).alias("p")).select(
         "doc_id", (F.col("base") + F.col("p.at")).alias("at"), "p.anchor", "p.piece"
@@ -139,40 +157,40 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
 def _owners(distinct: DataFrame, length: int) -> DataFrame:
     """``anchor``, ``piece`` and ``runs`` for distinct pieces with their first ``owner``."""
     schema = "anchor long, piece binary, runs array<struct<low:int,high:int,owner:long>>"
-    kind = pa.schema(
-        [
-            ("anchor", pa.int64()),
-            ("piece", pa.binary()),
-            ("runs", pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32()), ("owner", pa.int64())]))),
-        ]
-    )
+
+    def solved(block: pa.RecordBatch) -> pa.RecordBatch:
+        anchor, owner = (block.column(i).to_numpy() for i in (0, 2))
+        pieces = block.column(1).to_pylist()
+        # A piece alone under its anchor shares no string with another and needs no sorting.
+        same = np.diff(anchor) == 0
+        shared = np.r_[False, same] | np.r_[same, False]
+        alone = np.flatnonzero(~shared)
+        sizes = np.array([len(p) for p in pieces])
+        runs = [(alone, np.zeros(len(alone), np.int64), sizes[alone] - length + 1, owner[alone])]
+        if shared.any():
+            sort = np.flatnonzero(shared)
+            piece, *found = first_owners([pieces[i] for i in sort], owner[sort], length)
+            runs.append((sort[piece], *found))
+        piece, low, high, first = (np.concatenate(c) for c in zip(*runs, strict=True))
+        order = np.argsort(piece, kind="stable")
+        low, high = (pa.array(x[order].astype(np.int32)) for x in (low, high))
+        listed = _lists(np.bincount(piece, minlength=len(pieces)), low=low, high=high, owner=pa.array(first[order]))
+        return pa.RecordBatch.from_arrays([block.column(0), block.column(1), listed], ["anchor", "piece", "runs"])
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def solved(rows: list[tuple[int, bytes, int]]) -> pa.RecordBatch:
-            pieces = [r[1] for r in rows]
-            # A piece alone under its anchor shares no string with another and needs no sorting.
-            runs = [[{"low": 0, "high": len(p) - length + 1, "owner": owner}] for _, p, owner in rows]
-            group_sizes = Counter(r[0] for r in rows)
-            shared = [i for i, r in enumerate(rows) if group_sizes[r[0]] > 1]
-            if shared:
-                sorted_runs = first_owners([pieces[i] for i in shared], np.array([rows[i][2] for i in shared]), length)
-                for i, found in zip(shared, sorted_runs, strict=True):
-                    runs[i] = found
-            return pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows]), pa.array(pieces, pa.binary()), pa.array(runs, kind.field("runs").type)], schema=kind
-            )
-
-        waiting, size = [], 0
+        rest = None
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                # A block ends only between anchors.
-                if size > _SORTED_BYTES and row[0] != waiting[-1][0]:
-                    yield solved(waiting)
-                    waiting, size = [], 0
-                waiting.append(row)
-                size += len(row[1])
-        if waiting:
-            yield solved(waiting)
+            rows = pa.concat_batches([rest, batch]) if rest is not None else batch
+            # A block ends only between anchors, and the last anchor may go on in the next batch.
+            ends = np.flatnonzero(np.diff(rows.column(0).to_numpy())) + 1
+            filled = np.r_[0, np.cumsum(pc.binary_length(rows.column(1)).to_numpy())]
+            at = 0
+            while (i := np.searchsorted(filled[ends], filled[at] + _SORTED_BYTES)) < len(ends):
+                yield solved(rows.slice(at, ends[i] - at))
+                at = int(ends[i])
+            rest = rows.slice(at)
+        if rest is not None and len(rest):
+            yield solved(rest)
 
     grouped = distinct.select("anchor", "piece", "owner").repartition("anchor").sortWithinPartitions("anchor")
     return grouped.mapInArrow(solve, schema)
