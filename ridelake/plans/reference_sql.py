@@ -23,6 +23,7 @@ SILVER_BASED = (
     "datetime_coverage",
     "strict_status_flags", "sort_chronologically", "star_roundtrip", "silver_to_gold", "table_row_counts",
     "warehouse_metrics", "trim_iqr", "cleaning_audit", "check_data_dictionary", "check_constraints",
+    "driver_scorecard", "region_flows",
 )
 RAW_BASED = (
     "status_distribution", "vehicle_distribution", "demand_by_hour", "demand_by_weekday", "top_pickups",

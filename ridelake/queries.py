@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from dataclasses import dataclass
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from ridelake.operators import cleaning as C
 from ridelake.operators import dimensions, merge, quality, topk
 from ridelake.operators import profiling as P
 from ridelake.operators.ranking import reliable_checkpoint
-from ridelake.plans import gold, nightly, reports, silver, summary_reports
+from ridelake.plans import gold, nightly, operations, reports, silver, summary_reports
 from ridelake.plans import validation as V
 from ridelake.schemas import (
     DIM_CUSTOMER_SCHEMA,
@@ -222,6 +223,29 @@ def demand_by_route_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.demand_by_route_hour(_star(spark, data_dir))
 
 
+def driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver: offers, acceptance, rides, cancellations, revenue and rating."""
+    return operations.driver_scorecard(_silver(spark, data_dir), spark.read.parquet(table_path(data_dir, "driver_offers")))
+
+
+def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings whose repeated lines disagree on status or fare."""
+    return operations.duplicate_conflicts(bookings(spark, data_dir))
+
+
+def region_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged rides and revenue between regions, with the latest region of each place."""
+    return operations.region_flows(_star(spark, data_dir).fact_rides, _places_with_regions(spark, data_dir))
+
+
+def pickup_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """December's expected bookings per pickup place and hour, learned from the months before."""
+    year = 2024
+    return operations.pickup_demand_forecast(
+        silver.deduplicated_lines(bookings(spark, data_dir)), date(year, 1, 1), date(year, 12, 1), date(year, 12, 31)
+    )
+
+
 # ---- silver views ---------------------------------------------------------------------
 
 
@@ -542,15 +566,17 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("customer_id", "first_ride_date")
 
 
-def upsert_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-1 merge of the latest place attributes into the location dimension."""
+def _places_with_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     star = _star(spark, data_dir)
     wh = _fresh_warehouse(spark, "location-upsert")
-    current = wh.overwrite("dim_location", star.dim_location, DIM_LOCATION_SCHEMA)
     latest = merge.latest_per_key(place_updates(spark, data_dir), "location_name", "changed_at", ["region", "zone"])
-    merged = merge.upsert_scd1(current, latest, "location_name", "location_sk", ["region", "zone"])
-    stored = wh.overwrite("dim_location", merged, DIM_LOCATION_SCHEMA)
-    return stored.select("location_name", "region", "zone")
+    merged = merge.upsert_scd1(star.dim_location, latest, "location_name", "location_sk", ["region", "zone"])
+    return wh.overwrite("dim_location", merged, DIM_LOCATION_SCHEMA)
+
+
+def upsert_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-1 merge of the latest place attributes into the location dimension."""
+    return _places_with_regions(spark, data_dir).select("location_name", "region", "zone")
 
 
 def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:

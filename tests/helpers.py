@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 
-def duckdb_rows(sql: str, data_dir: str, tables=("ride_bookings", "place_updates", "booking_dictionary")) -> pd.DataFrame:
+def duckdb_rows(sql: str, data_dir: str, tables=("ride_bookings", "place_updates", "booking_dictionary", "driver_offers")) -> pd.DataFrame:
     con = duckdb.connect()
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
