@@ -33,6 +33,8 @@ def fits_broadcast(df: DataFrame, rows: int | None) -> bool:
 
 # A probe key is "hot" when it holds more than this share of the probe rows.
 HOT_KEY_SHARE = 0.001
+# Buckets over which the facts of a hot key are spread.
+_SPREAD = 64
 
 
 def _match(df: DataFrame, keys: DataFrame, on: Sequence[str], null_safe: bool, how: str) -> DataFrame:
@@ -121,19 +123,19 @@ def star_join(fact: DataFrame, dim: DataFrame, sk: str, how: str = "inner") -> D
 
     The dimension is broadcast when its row count times its row width in memory
     stays under :data:`BROADCAST_BYTE_LIMIT`; Parquet keeps the count in its
-    file footers.  Otherwise facts of hot keys join a broadcast copy of their few
-    dimension rows and the rest shuffle, so a key shared by many facts never
-    lands on one reducer.  Facts without a key skip the join.
+    file footers.  Otherwise both sides shuffle; facts of hot keys, and facts without a
+    key, are spread over many buckets, with a copy of the hot keys' few dimension
+    rows in each, so no reducer receives all facts of one key.
     """
     if fits_broadcast(dim, dim.count()):
         return fact.join(F.broadcast(dim), sk, how)
-    hot = F.broadcast(reliable_checkpoint(hot_keys(fact, [sk]).filter(F.col(sk).isNotNull())))
-    hot_part = fact.join(hot, sk, "left_semi").join(F.broadcast(dim.join(hot, sk, "left_semi")), sk, how)
-    rest = fact.filter(F.col(sk).isNotNull()).join(hot, sk, "left_anti")
-    joined = hot_part.unionByName(rest.join(dim.join(hot, sk, "left_anti"), sk, how))
-    if how == "inner":
-        return joined
-    return joined.unionByName(fact.filter(F.col(sk).isNull()), allowMissingColumns=True)
+    hot = reliable_checkpoint(hot_keys(fact, [sk]).filter(F.col(sk).isNotNull())).withColumn("_hot", F.lit(True))
+    bucket = F.pmod(F.xxhash64(*fact.columns), F.lit(_SPREAD)).cast("int")
+    rows = fact.join(F.broadcast(hot), sk, "left")
+    rows = rows.withColumn("_bucket", F.when(F.col("_hot") | F.col(sk).isNull(), bucket).otherwise(0)).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(_SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    keys = dim.join(F.broadcast(hot), sk, "left").withColumn("_bucket", F.explode(copies)).drop("_hot")
+    return rows.join(keys, [sk, "_bucket"], how).drop("_bucket")
 
 
 def keep_top_keys(df: DataFrame, top: DataFrame, key: str) -> DataFrame:

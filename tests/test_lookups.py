@@ -55,5 +55,5 @@ def test_star_join_split_matches_plain_join(spark, monkeypatch):
     plain = fact.join(dim, "ride_sk").select("booking_sk", "vehicle_type")
     monkeypatch.setattr(lookups, "BROADCAST_BYTE_LIMIT", 0)
     split = lookups.star_join(fact, dim, "ride_sk").select("booking_sk", "vehicle_type")
-    assert "Union" in split._jdf.queryExecution().optimizedPlan().toString()
+    assert "_bucket" in split._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(split.collect()) == sorted(plain.collect())
