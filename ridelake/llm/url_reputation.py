@@ -2,12 +2,14 @@
 
 A host's reputation is the share of its labelled pages that were bad.  Few
 labels say little, so each host is shrunk towards its registered domain, the
-domain towards its public suffix, and the suffix towards all pages.
+domain towards its public suffix, and the suffix towards all pages.  A host
+without labels is judged by the closest of these that has some.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ Rule = tuple[str, str, str]
 # Public suffixes of two labels; every other suffix is the last label of a host.
 TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "com.br", "co.jp", "co.in", "co.nz", "com.mx", "com.cn")
 
+# Hosts that are numeric addresses have no parent domains.
+_ADDRESS = r"\A[0-9.]+(:[0-9]+)?\z"
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -41,15 +46,17 @@ def url_path(url: Column) -> Column:
 
 
 def public_suffix(host: Column) -> Column:
-    """Last label of the host, or its last two for the suffixes of two labels."""
+    """Last label of the host, or its last two for the suffixes of two labels; a numeric address stays whole."""
     two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*TWO_LABEL_SUFFIXES), two).otherwise(F.substring_index(host, ".", -1))
+    suffix = F.when(two.isin(*TWO_LABEL_SUFFIXES), two).otherwise(F.substring_index(host, ".", -1))
+    return F.when(host.rlike(_ADDRESS), host).otherwise(suffix)
 
 
 def registered_domain(host: Column) -> Column:
-    """The public suffix with the label before it."""
+    """The public suffix with the label before it; a numeric address stays whole."""
     two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*TWO_LABEL_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(two)
+    domain = F.when(two.isin(*TWO_LABEL_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(two)
+    return F.when(host.rlike(_ADDRESS), host).otherwise(domain)
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
@@ -64,8 +71,8 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def _shrunk(level: DataFrame, parent: DataFrame, on: str) -> DataFrame:
-    """Posterior of each row of ``level`` under the Beta prior that its parent's rows imply.
+def _shrunk(level: DataFrame, parent: DataFrame, on: str) -> tuple[DataFrame, float]:
+    """Posterior of each row of ``level`` under the Beta prior that its parent's rows imply, and the prior's strength.
 
     The prior's mean is the parent's posterior mean.  Its strength comes from
     the spread of all the level's bad shares around their parents' means by the
@@ -85,15 +92,19 @@ def _shrunk(level: DataFrame, parent: DataFrame, on: str) -> DataFrame:
     ).first()[0]
     strength = 1000.0 if strength is None else strength
     a, b = F.col("bad") + F.col("prior") * strength, F.col("n") - F.col("bad") + (1 - F.col("prior")) * strength
-    return known.withColumn("mean", a / (a + b)).withColumn("weight", a + b).drop("prior")
+    return known.withColumn("mean", a / (a + b)).withColumn("weight", a + b).drop("prior"), strength
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """Posterior bad share of every host in ``outcomes`` (``host``, ``bad`` as 0 or 1).
-
-    Returns ``host``, ``n``, ``bad``, ``mean`` and ``weight`` (the parameters'
-    sum) of each host's Beta posterior.  Rows with a NULL in either column are
-    left out.
+    """Bad share to expect of hosts with and without labelled pages in ``outcomes`` (``host``, ``bad`` as 0 or 1).
+
+    Returns ``level``, ``name``, ``n``, ``bad``, ``mean`` and ``weight`` (the
+    parameters' sum) of Beta distributions.  Level ``host`` has the posterior of
+    each labelled host.  Levels ``domain``, ``suffix`` and ``all`` (one row, its
+    name empty) hold for a host without labels below them: the mean is their
+    posterior's, and the weight falls with the spread of every level between
+    them and the host.  Rows with a NULL in either column are left out; without
+    any others nothing is returned.
     """
     hosts = reliable_checkpoint(
         outcomes.where(F.col("host").isNotNull() & F.col("bad").isNotNull())
@@ -105,9 +116,26 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     domains = hosts.groupBy("domain", "suffix").agg(*total)
     suffixes = domains.groupBy("suffix").agg(*total)
     # One page of each kind keeps the overall share away from 0 and 1.
-    everything = suffixes.agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("mean")).withColumn("root", F.lit(1))
-    suffixes = _shrunk(suffixes.withColumn("root", F.lit(1)), everything, "root")
-    return _shrunk(hosts, _shrunk(domains, suffixes, "suffix"), "domain").select("host", "n", "bad", "mean", "weight")
+    everything = (
+        suffixes.agg(*total)
+        .where("n > 0")
+        .withColumns({"root": F.lit(""), "mean": (F.col("bad") + 1) / (F.col("n") + 2), "weight": F.col("n") + 2.0})
+    )
+    suffixes, suffix_strength = _shrunk(suffixes.withColumn("root", F.lit("")), everything, "root")
+    domains, domain_strength = _shrunk(domains, suffixes, "suffix")
+    hosts, host_strength = _shrunk(hosts, domains, "domain")
+
+    def rows(level: str, table: DataFrame, name: str, *strengths: float) -> DataFrame:
+        # A draw around a share that is itself uncertain: the variances add up to that of this weight.
+        weight = reduce(lambda w, s: w * s / (w + s + 1), strengths, F.col("weight"))
+        return table.select(F.lit(level).alias("level"), F.col(name).alias("name"), "n", "bad", "mean", weight.alias("weight"))
+
+    return (
+        rows("host", hosts, "host")
+        .union(rows("domain", domains, "domain", host_strength))
+        .union(rows("suffix", suffixes, "suffix", domain_strength, host_strength))
+        .union(rows("all", everything, "root", suffix_strength, domain_strength, host_strength))
+    )
 
 
 def filter_urls(
@@ -122,18 +150,27 @@ def filter_urls(
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and
     ``bad_share_bound``.  A rule decides where one fits.  Elsewhere a page is
     blocked when the lower bound of its host's posterior bad share, ``z``
-    standard deviations under the mean, exceeds ``max_bad_share``.  Hosts
-    without labelled pages have no bound and are allowed, as are rows without
-    a usable url.
+    standard deviations under the mean, exceeds ``max_bad_share``.  A host
+    without labelled pages gets the bound of its registered domain, else of its
+    public suffix, else of all pages.  Rows without a usable url have no bound
+    and are allowed.
     """
     reputation = reliable_checkpoint(host_reputation(outcomes)).select(
-        F.col("host").alias("known_host"),
-        (F.col("mean") - z * F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))).alias("bad_share_bound"),
+        "level",
+        "name",
+        (F.col("mean") - z * F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))).alias("bound"),
     )
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    judged = parts.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules)).join(
-        broadcast_if_small(reputation, 128), F.col("host") == F.col("known_host"), "left"
-    )
+    judged = parts.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
+    names = {"host": F.col("host"), "domain": registered_domain(F.col("host")), "suffix": public_suffix(F.col("host"))}
+    for level, name in names.items():
+        known = reputation.where(F.col("level") == level).select(
+            F.col("name").alias(f"{level}_name"), F.col("bound").alias(f"{level}_bound")
+        )
+        judged = judged.join(broadcast_if_small(known, 128), name == F.col(f"{level}_name"), "left")
+    overall = reputation.where("level = 'all'").first()
+    bounds = [F.col(f"{level}_bound") for level in names] + [F.lit(overall and overall["bound"]).cast("double")]
+    judged = judged.withColumn("bad_share_bound", F.when(F.col("host") != "", F.coalesce(*bounds)))
     blocked = F.coalesce(F.col("bad_share_bound") > max_bad_share, F.lit(False))
     return judged.select(
         "page_id",

@@ -75,12 +75,26 @@ def test_urls_by_rule_then_reputation(spark):
         3: ("", "", None, "allow"),
         4: ("", "", None, "allow"),
         5: ("bad.org", "/1", None, "block"),
-        6: ("new.org", "", None, "allow"),
+        6: ("new.org", "", None, "block"),
         7: ("x.net", "", None, "allow"),
     }
     assert filter_urls(pages, outcomes.limit(0), rules).count() == len(urls)
 
 
+def test_hosts_without_labels_are_judged_by_their_parents(spark):
+    labelled = [("a.bad.com", 1, 30), ("b.bad.com", 1, 30), ("1.2.3.4", 1, 30)]
+    labelled += [(f"www.good{i}.{suffix}", 0, 30) for i in range(8) for suffix in ("com", "org")]
+    outcomes = spark.createDataFrame([(h, bad) for h, bad, n in labelled for _ in range(n)], "host string, bad int")
+    hosts = ["a.bad.com", "new.bad.com", "new.good1.com", "unknown.com", "unknown.info", "9.9.3.4", ""]
+    pages = spark.createDataFrame([(i, f"http://{h}/1") for i, h in enumerate(hosts)], "page_id long, url string")
+    rows = {r.host: r for r in filter_urls(pages, outcomes).collect()}
+    assert {h for h, r in rows.items() if r.verdict == "block"} == {"a.bad.com", "new.bad.com"}
+    assert {h for h, r in rows.items() if r.bad_share_bound is None} == {""}
+    assert rows["new.bad.com"].bad_share_bound < rows["a.bad.com"].bad_share_bound
+    unlabelled = filter_urls(pages, outcomes.limit(0)).select("verdict", "bad_share_bound").distinct().collect()
+    assert [tuple(r) for r in unlabelled] == [("allow", None)]
+
+
 def test_every_speaker_gets_the_dialogue(spark):
     # Made-up chat turns.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Yo 😀"), (1, 2, "bob", "Yo 😀"), (1, 3, "ann", None), (1, None, None, "?"), (2, 0, "system", "x")]
