@@ -14,6 +14,21 @@ from pyspark.sql import functions as F
 CONTEXT_ROLE = "system"
 
 
+def _opening_instructions(said: DataFrame, messages: DataFrame) -> DataFrame:
+    """The instructions given before anybody speaks, once for every later part of their conversation."""
+    is_speaker = F.col("role").isNotNull() & (F.col("role") != CONTEXT_ROLE)
+    long = (
+        messages.groupBy("conv_id", "part")
+        .agg(F.min(F.when(is_speaker, F.col("turn"))).alias("start"))
+        .groupBy("conv_id")
+        .agg(F.min("start").alias("start"), F.collect_list("part").alias("parts"))
+        .where(F.size("parts") > 1)
+    )
+    opening = said.where(F.col("role") == CONTEXT_ROLE).join(long, "conv_id").where("turn IS NULL OR turn <= start")
+    later = F.filter("parts", lambda p: p > F.col("part"))
+    return opening.withColumn("part", F.explode(later)).select(said.columns)
+
+
 def rotate_perspectives(messages: DataFrame, part_turns: int = 256) -> DataFrame:
     """Render every conversation from the view of each of its speakers.
 
@@ -22,15 +37,18 @@ def rotate_perspectives(messages: DataFrame, part_turns: int = 256) -> DataFrame
     ``speaker``, ``part``, ``n_messages``, ``text`` and ``mask``, an array of
     (``start``, ``length``) spans of ``text`` in characters, from 0, that belong
     to the speaker.  Part p holds turns from p * ``part_turns`` on, so that no
-    row grows with the length of a conversation.
+    row grows with the length of a conversation.  A speaker who is silent in a
+    part has an empty mask there.
 
     Instructions (role ``system``) are context: shown to every speaker, spoken
-    by none.  Repeated rows count once.  A NULL text is an empty message; a
+    by none.  Those given before anybody speaks head every part; later ones
+    stay where they were said.  Repeated rows count once.  A NULL text is an empty message; a
     NULL role is an unnamed user who gets no example; messages without a turn
     come first.  Line breaks and ``:`` in names become ``_``.  A conversation
     without speakers gives no row.
     """
-    said = messages.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text")).distinct()
+    messages = messages.withColumn("part", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)))
+    said = messages.select("conv_id", "part", "turn", "role", F.coalesce("text", F.lit("")).alias("text")).distinct()
     speakers = (
         said.where(F.col("role").isNotNull() & (F.col("role") != CONTEXT_ROLE))
         .select("conv_id", F.col("role").alias("speaker"))
@@ -47,8 +65,9 @@ def rotate_perspectives(messages: DataFrame, part_turns: int = 256) -> DataFrame
     key = ["conv_id", "speaker", "part"]
     order = Window.partitionBy(*key).orderBy(F.col("turn").asc_nulls_first(), "role", "text")
     rendered = (
-        said.join(speakers, "conv_id")
-        .withColumns({"part": F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)), "own": own, "head": head})
+        said.union(_opening_instructions(said, messages))
+        .join(speakers, "conv_id")
+        .withColumns({"own": own, "head": head})
         .withColumn("size", F.length("head") + F.length("text") + F.length(tail))
         .withColumns({"place": F.row_number().over(order), "before": F.sum("size").over(order) - F.col("size")})
     )

@@ -104,3 +104,20 @@ def test_every_speaker_gets_the_dialogue(spark):
     spoken = {s: [r.text[m.start : m.start + m.length] for m in r.mask] for s, r in out.items()}
     assert spoken == {"ann": ["Hi", ""], "bob": ["Yo 😀"]}
     assert "<|user|>bob:\nYo" in out["ann"].text and "<|system|>\nBe kind." in out["bob"].text
+
+
+def test_opening_instructions_head_every_part(spark):
+    # Made-up chat turns.
+    rows = [(1, 0, "system", "Be kind."), (1, 1, "system", "Be brief."), (1, 2, "ann", "Hi"), (1, 3, "bob", "Yo"), (1, 4, "system", "Now rhyme.")]
+    rows += [(1, 5, "ann", "Cat"), (1, 9, "ann", "Hat"), (1, 10, "bob", "Mat"), (2, 0, "system", "Short."), (2, 1, "cat", "Mew")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    out = {(r.speaker, r.part): r for r in rotate_perspectives(messages, part_turns=4).collect()}
+    assert out.keys() == {("cat", 0)} | {(s, p) for s in ("ann", "bob") for p in (0, 1, 2)}
+    opening = "<|system|>\nBe kind.<|end|>\n<|system|>\nBe brief.<|end|>\n"
+    assert all(r.text.startswith(opening) and r.text.count("Be ") == 2 for (s, _), r in out.items() if s != "cat")
+    assert [out["ann", p].n_messages for p in (0, 1, 2)] == [4, 4, 4]
+    spoken = {k: [r.text[m.start : m.start + m.length] for m in r.mask] for k, r in out.items()}
+    assert spoken == {
+        ("ann", 0): ["Hi"], ("ann", 1): ["Cat"], ("ann", 2): ["Hat"],
+        ("bob", 0): ["Yo"], ("bob", 1): [], ("bob", 2): ["Mat"], ("cat", 0): ["Mew"],
+    }
