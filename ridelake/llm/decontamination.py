@@ -18,8 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 _WORD = re.compile(r"\w+")
-# 1: the word counts, 0: any word.  Each keeps five words.
-MASKS = ("11111", "1101011", "10110101", "110010011")
+# Masks by the least and most words that are compared.  1: the word counts, 0: any word.
+# With four words in five to agree, no choice of changed words escapes all masks of its size up to 13 words.
+MASKS = {
+    (1, 1): ("1",),
+    (2, 2): ("11",),
+    (3, 3): ("111",),
+    (4, 10): ("1111", "11101", "11011", "10111"),
+    (11, np.inf): ("11111", "1101011", "10110101", "110010011"),
+}
 # Characters of benchmark text whose seeds are sent to the executors at a time.
 _BLOCK_CHARS = 4_000_000
 
@@ -35,14 +42,17 @@ class SeedIndex:
             np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in _WORD.findall(text.lower())], np.int64)
             for _, text in items
         ]
+        sizes = np.array([min(window, len(words)) for words in self.words])
         self.seeds = []
-        for mask in MASKS:
-            found = [self._hashes(words, mask) for words in self.words]
-            seeds = np.concatenate([h for h, _ in found] or [np.zeros(0, np.uint64)])
-            item = np.repeat(np.arange(len(items)), [len(h) for h, _ in found])
-            place = np.concatenate([p for _, p in found] or [np.zeros(0, np.int64)])
-            order = np.argsort(seeds, kind="stable")
-            self.seeds.append((seeds[order], item[order], place[order]))
+        for (least, most), masks in MASKS.items():
+            chosen = np.flatnonzero((sizes >= least) & (sizes <= most))
+            for mask in masks if len(chosen) else ():
+                found = [self._hashes(self.words[i], mask) for i in chosen]
+                seeds = np.concatenate([h for h, _ in found])
+                item = np.repeat(chosen, [len(h) for h, _ in found])
+                place = np.concatenate([p for _, p in found])
+                order = np.argsort(seeds, kind="stable")
+                self.seeds.append((mask, seeds[order], item[order], place[order]))
 
     @staticmethod
     def _hashes(words: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
@@ -64,12 +74,13 @@ class SeedIndex:
         """Benchmark items that the text repeats, each with its best overlap.
 
         An item counts when ``window`` words in a row (all, if it has fewer) agree
-        with the text in at least ``min_match`` of their places.
+        with the text in at least ``min_match`` of their places.  So an item of one
+        word is repeated by every text that has the word.
         """
         known = self.vocabulary.get
         words = np.array([known(w, 0) for w in _WORD.findall((text or "").lower())], np.int64)
         aligned = set()
-        for mask, (seeds, item, item_place) in zip(MASKS, self.seeds, strict=True):
+        for mask, seeds, item, item_place in self.seeds:
             value, place = self._hashes(words, mask)
             first, last = np.searchsorted(seeds, value), np.searchsorted(seeds, value, "right")
             for i in np.flatnonzero(last > first):
@@ -103,7 +114,7 @@ class SeedIndex:
 def seed_indexes(benchmark: DataFrame, window: int = 13, min_match: float = 0.8) -> Iterator[SeedIndex]:
     """Indexes that together cover ``benchmark`` (``item_id``, ``text``), each of bounded size.
 
-    NULL texts are left out, and items under five words have no seed.
+    NULL texts are left out, and items without words have no seed.
     """
     items = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select("item_id", "text").distinct()
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // _BLOCK_CHARS + 1

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.llm.boilerplate import drop_boilerplate_lines
-from ridelake.llm.decontamination import drop_leaking_documents, find_leaks
+from ridelake.llm.decontamination import SeedIndex, drop_leaking_documents, find_leaks
 from ridelake.llm.piece_sampling import PieceLattice, decode_pieces, load_pieces, sample_pieces
 from ridelake.llm.repeated_text import cut_repeats
 from ridelake.llm.simhash import near_duplicate_groups, simhash
@@ -107,6 +107,18 @@ def test_leaks_are_found_despite_changed_words(spark):
     assert drop_leaking_documents(docs, benchmark.limit(0)).count() == len(texts)
 
 
+@pytest.mark.parametrize("size", range(1, 14))
+def test_no_allowed_change_hides_an_item(size):
+    item = [f"w{i}" for i in range(size)]
+    index = SeedIndex([(7, " ".join(item))])
+    most = max(k for k in range(size) if size - k >= 0.8 * size)
+    for changed in itertools.combinations(range(size), most):
+        text = " ".join(["before", *("new" if i in changed else w for i, w in enumerate(item)), "after"])
+        assert [(f["item_id"], f["first_word"], f["n_words"]) for f in index.overlaps(text)] == [(7, 1, size)], changed
+    for changed in itertools.combinations(range(size), most + 1):
+        assert not index.overlaps(" ".join("new" if i in changed else w for i, w in enumerate(item)))
+
+
 def test_pieces_decode_to_the_text_and_repeat(spark):
     pieces = load_pieces()
     docs = documents(spark, [prose(i, 50) + "\n  indented" for i in range(30)] + ODD)
