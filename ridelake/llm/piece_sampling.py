@@ -149,7 +149,7 @@ class PieceLattice:
         # All units advance together, one character a step.
         offset = end - first[start]
         by_end = end << 12 | end - start  # one order for a node's edges, whatever else is in the batch
-        order = np.argsort(offset << 44 | by_end, kind="stable")
+        order = np.lexsort((by_end, offset))
         start, end, piece, log_prob, by_end = (x[order] for x in (start, end, piece, log_prob, by_end))
         steps = np.r_[0, np.cumsum(np.bincount(offset)[1:])]
         total = np.zeros(len(codes) + 1)  # at e: log probability of all paths that end before character e

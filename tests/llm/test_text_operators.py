@@ -151,6 +151,15 @@ def test_segmentations_are_drawn_by_their_probability():
         assert abs(n - expected) < 5 * expected**0.5
 
 
+def test_long_runs_without_spaces_keep_their_probabilities():
+    lattice = PieceLattice((("a", np.log(0.5)), ("aa", np.log(0.5))), 1.0)
+    size = 2**19 + 100
+    lattice.add(["a" * size])
+    # Far from the start, every character has the same chance of being a piece of its own.
+    chance = lattice.chance.rows[lattice.first.rows[100:size]]
+    assert np.ptp(chance) < 1e-6 and 0.4 < chance[0] < 0.6
+
+
 def test_repeated_bytes_equal_brute_force(spark):
     shared = prose(77, 30)
     texts = [prose(i, 40) for i in range(12)] + [f"{prose(30 + i, 10)} {shared} {prose(60 + i, 10)}" for i in range(6)]
