@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -35,3 +36,17 @@ def bounded_sample(rows: DataFrame, key: str, group: str, per_group: int) -> Dat
         for r in counts
     ]
     return rows.where(reduce(Column.__or__, chosen, F.lit(False)))
+
+
+_PART = 1 << 22  # bytes of a text that are split at a time
+
+
+def word_parts(text: bytes) -> Iterator[list[bytes]]:
+    """The words of a text, runs of bytes without ASCII white space, as one list for every few megabytes."""
+    at = 0
+    while at < len(text):
+        end = at + _PART
+        while end < len(text) and not text[end : end + 1].isspace():
+            end += 1
+        yield text[at:end].split()
+        at = end

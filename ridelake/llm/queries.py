@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.boilerplate import drop_boilerplate_lines
 from ridelake.llm.decontamination import find_leaks
+from ridelake.llm.fill_in_middle import fill_in_middle, restored
 from ridelake.llm.language import identify_language, train_language
+from ridelake.llm.lexical_search import best_documents
 from ridelake.llm.perspectives import rotate_perspectives
 from ridelake.llm.piece_sampling import decode_pieces, load_pieces, sample_pieces
 from ridelake.llm.repeated_text import cut_repeats
+from ridelake.llm.repeated_words import cut_repeated_words
 from ridelake.llm.simhash import near_duplicate_groups
 from ridelake.llm.topk import quantized, top_k_inner_product
 from ridelake.llm.toxicity import expected_severity, train_severity
@@ -153,3 +156,33 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def documents_without_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document after cutting runs of 50 words that an earlier document holds.
+
+    Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256``, the checksum of the
+    remaining words with one space between them.
+    """
+    cut = cut_repeated_words(table(spark, data_dir, "documents"), length=50)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_words", F.coalesce(removed, F.lit(0)).alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that resemble each benchmark item most, by shared terms."""
+    return best_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=10)
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of the fill-in-the-middle example of every document and of the text rebuilt from it.
+
+    Returns ``doc_id``, ``n``, ``form``, ``prefix_chars``, ``middle_chars``, ``output_sha256`` and
+    ``restored_sha256``.
+    """
+    made = fill_in_middle(table(spark, data_dir, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("form"), F.col("output")), 256).alias("restored_sha256"),
+    )
