@@ -12,11 +12,13 @@ import math
 import os
 import re
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
@@ -28,10 +30,11 @@ MODEL_FILE = "piece_bpe_32k.model"
 
 # Spaces begin pieces and no piece holds a line break, so no piece crosses from one unit to the next.
 _UNIT = re.compile(r"\n| *[^ \n]+| +")
+_BETWEEN_UNITS = re.compile(r"\n|(?<=[^ \n]) ")
 _SPELT_LOG_PROB = -20.0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_CHUNK_CHARS = 500_000
-_CACHED_EDGES = 8_000_000
+_CHUNK_CHARS = 250_000
+_CACHED_EDGES = 2_000_000
 
 
 def load_pieces(model_file: str | None = None) -> Pieces:
@@ -57,6 +60,17 @@ def load_pieces(model_file: str | None = None) -> Pieces:
     )
 
 
+def _unit_parts(text: str) -> Iterator[tuple[int, list[str]]]:
+    """The units of a text in lists of bounded size, each with the number of units before it."""
+    at, before = 0, 0
+    while at < len(text):
+        cut = _BETWEEN_UNITS.search(text, at + _CHUNK_CHARS)
+        end = cut.start() if cut else len(text)
+        units = _UNIT.findall(text, at, end)
+        yield before, units
+        at, before = end, before + len(units)
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Scatter 64-bit numbers (the finaliser of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -188,20 +202,42 @@ class PieceLattice:
         out[spelt] = self.byte_ids[byte[spelt]]
         return out, count
 
-    def sample(self, keys: np.ndarray, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces of all texts in one array, and the number of pieces of each text; backward pass."""
+    def sample(self, keys: np.ndarray, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of all texts in one array, and the number of pieces of each text."""
+        ids, counts = [np.zeros(0, np.int32)], np.zeros(len(keys), np.int64)
+        rows, before, parts, chars = [], [], [], 0
+
+        def draw() -> None:
+            found, sizes = self._draw(keys[rows], np.array(before, np.int64), parts)
+            ids.append(found)
+            np.add.at(counts, rows, sizes)
+
+        for row, text in enumerate(texts):
+            for first, units in _unit_parts(" " + text if text else ""):
+                rows.append(row)
+                before.append(first)
+                parts.append(units)
+                chars += min(len(text), _CHUNK_CHARS)
+                if chars >= _CHUNK_CHARS:
+                    draw()
+                    rows, before, parts, chars = [], [], [], 0
+        if rows:
+            draw()
+        return np.concatenate(ids), counts
+
+    def _draw(self, keys: np.ndarray, before: np.ndarray, parts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``sample`` for parts of texts, which follow ``before`` other units of their text; backward pass."""
         if self.chance.size > _CACHED_EDGES:
             self._forget()
         known, sizes, at = len(self.numbers), [], []
-        for text in texts:
-            units = _UNIT.findall(" " + text) if text else []
+        for units in parts:
             at += [self.numbers[unit] for unit in units]
             sizes.append(len(units))
         if len(self.numbers) > known:
             self.add(list(islice(self.numbers, known, None)))
         node, sizes = self.ends.rows[np.array(at, np.int64)], np.array(sizes, np.int64)
         first = np.cumsum(sizes) - sizes
-        place = (np.arange(len(node)) - np.repeat(first, sizes)).astype(np.uint64)
+        place = (np.arange(len(node)) + np.repeat(before - first, sizes)).astype(np.uint64)
         seed = _mixed(_mixed(np.repeat(keys.astype(np.int64).view(np.uint64), sizes) + _STEP) + place * _STEP)
         unit, steps, count = np.arange(len(node)), [], np.zeros(len(node), np.int64)
         first_edge, chance, previous, piece = (x.rows for x in (self.first, self.chance, self.previous, self.piece))
@@ -241,22 +277,10 @@ def sample_pieces(key: Column, text: Column, pieces: Pieces, sharpness: float =
 
     @arrow_udf("array<int>")
     def sampled(keys: pa.Array, texts: pa.Array) -> pa.Array:
-        lattice, rows = _lattice(pieces, sharpness), len(texts)
         seeds = keys.fill_null(0).to_numpy(zero_copy_only=False)
-        ids, counts, start = [], [], 0
-        while start < rows:
-            batch, chars, end = [], 0, start
-            while end < rows and chars < _CHUNK_CHARS:
-                batch.append(texts[end].as_py() or "")
-                chars += len(batch[-1])
-                end += 1
-            found, sizes = lattice.sample(seeds[start:end], batch)
-            ids.append(found)
-            counts.append(sizes)
-            start = end
-        offsets = np.r_[0, np.cumsum(np.concatenate(counts or [np.zeros(0, np.int64)]))].astype(np.int32)
-        values = pa.array(np.concatenate(ids or [np.zeros(0, np.int32)]))
-        return pa.ListArray.from_arrays(pa.array(offsets), values, mask=texts.is_null())
+        ids, counts = _lattice(pieces, sharpness).sample(seeds, (t.as_py() for t in texts))
+        offsets = pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32))
+        return pa.ListArray.from_arrays(offsets, pa.array(ids), mask=texts.is_null())
 
     # So marked, Spark draws once for all uses of the column instead of once for each.
     return sampled.asNondeterministic()(key, text)
@@ -267,10 +291,9 @@ def decode_pieces(ids: Column, pieces: Pieces) -> Column:
 
     @arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        spelling = [bytes([int(t[3:5], 16)]) if p is None else t.encode() for t, p in pieces]
-        out = []
-        for row in lists:
-            out.append(b"".join([spelling[i] for i in row.values.to_pylist()])[1:].decode() if row.is_valid else None)
-        return pa.array(out, pa.string())
+        spelling = pa.array([bytes([int(t[3:5], 16)]) if p is None else t.encode() for t, p in pieces], pa.binary())
+        spelt = pa.ListArray.from_arrays(lists.offsets, spelling.take(lists.values), mask=lists.is_null())
+        # Without the space that every text was given in front.
+        return pc.utf8_slice_codeunits(pc.binary_join(spelt, b"").cast(pa.string()), 1)
 
     return decoded(ids)
