@@ -2,16 +2,18 @@
 
 A lookup side is broadcast only when its exact row count (known because the
 dimension was just materialised) is under a fixed bound.  Above the bound the
-join shuffles, and keys that hold a large share of the probe rows are split
-off and joined against a broadcast copy of just those few dimension rows, so
-no single task receives a hot key's rows.
+join shuffles; rows of keys that hold a large share of the input are spread over
+many buckets, with a copy of those few dimension rows in each, so no single
+task receives a hot key's rows and the input is read once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.ranking import reliable_checkpoint
@@ -37,24 +39,26 @@ HOT_KEY_SHARE = 0.001
 _SPREAD = 64
 
 
-def _match(df: DataFrame, keys: DataFrame, on: Sequence[str], null_safe: bool, how: str) -> DataFrame:
-    """Semi or anti join of ``df`` against a broadcast key list."""
-    right = keys.select(*[F.col(c).alias(f"_mk_{c}") for c in on])
-    cond = None
-    for c in on:
-        part = F.col(c).eqNullSafe(F.col(f"_mk_{c}")) if null_safe else F.col(c) == F.col(f"_mk_{c}")
-        cond = part if cond is None else cond & part
-    return df.join(F.broadcast(right), cond, how)
+def _same(on: Sequence[str], prefix: str, null_safe: bool) -> Column:
+    """The columns ``on`` equal those with ``prefix``."""
+    pairs = [(F.col(c), F.col(f"{prefix}{c}")) for c in on]
+    return reduce(and_, [a.eqNullSafe(b) if null_safe else a == b for a, b in pairs])
 
 
-def _left_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str], out: str, null_safe: bool) -> DataFrame:
-    """df LEFT JOIN lookup(on..., out) keeping df's columns plus ``out``."""
-    right = lookup.select(*[F.col(c).alias(f"_lk_{c}") for c in on], F.col(out))
-    cond = None
-    for c in on:
-        part = F.col(c).eqNullSafe(F.col(f"_lk_{c}")) if null_safe else F.col(c) == F.col(f"_lk_{c}")
-        cond = part if cond is None else cond & part
-    return df.join(right, cond, "left").drop(*[f"_lk_{c}" for c in on])
+def _spread_join(rows: DataFrame, dim: DataFrame, on: Sequence[str], hot: DataFrame, how: str, null_safe: bool = False) -> DataFrame:
+    """Join by the columns ``on``, with the rows of ``hot`` keys, and rows without a key, spread over buckets."""
+    heavy = F.broadcast(hot.select(*[F.col(c).alias(f"_hot_{c}") for c in on], F.lit(True).alias("_hot")))
+
+    def marked(df: DataFrame) -> DataFrame:
+        return df.join(heavy, _same(on, "_hot_", True), "left").drop(*[f"_hot_{c}" for c in on])
+
+    bucket = F.pmod(F.xxhash64(*rows.columns), F.lit(_SPREAD)).cast("int")
+    apart = F.col("_hot") if null_safe else reduce(or_, [F.col(c).isNull() for c in on], F.col("_hot"))
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(_SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    left = marked(rows).withColumn("_bucket", F.when(apart, bucket).otherwise(0)).drop("_hot")
+    right = marked(dim).withColumn("_copy", F.explode(copies)).drop("_hot").withColumnsRenamed({c: f"_lk_{c}" for c in on})
+    joined = left.join(right, _same(on, "_lk_", null_safe) & (F.col("_bucket") == F.col("_copy")), how)
+    return joined.drop("_bucket", "_copy", *[f"_lk_{c}" for c in on])
 
 
 def hot_keys(probe: DataFrame, on: Sequence[str], share: float | None = None) -> DataFrame:
@@ -72,32 +76,24 @@ def lookup_key(
     sk: str,
     dim_rows: int | None = None,
     null_safe: bool = False,
-    hot: DataFrame | str | None = "auto",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Attach ``sk`` from ``dim`` by natural value; a miss (or NULL key) gives NULL.
 
     ``dim_rows`` is the dimension's exact size; a dimension whose estimated
-    bytes stay under :data:`BROADCAST_BYTE_LIMIT` is broadcast.
-    Otherwise the join shuffles, and ``hot`` lists probe keys known to be
-    heavy (``"auto"`` finds them with :func:`hot_keys`, ``None`` skips the
-    split): their rows join a broadcast copy of their few dimension rows, so
-    no reducer receives all rows of one key; the rest shuffle as usual.
+    bytes stay under :data:`BROADCAST_BYTE_LIMIT` is broadcast.  Otherwise the
+    join shuffles, with the rows of hot keys spread.  Hot keys are counted in ``probe``
+    (default: ``df``); when ``df`` is itself a chain of joins, give its
+    stored input here, so that counting does not run the chain again.
     ``null_safe`` makes NULL match NULL, for keys made of several attributes.
     """
     lookup = dim.select(*on, sk)
     if fits_broadcast(lookup, dim_rows):
-        return _left_lookup(df, F.broadcast(lookup), on, sk, null_safe)
-    if hot is None:
-        return _left_lookup(df, lookup, on, sk, null_safe)
-    if isinstance(hot, str):
-        # At most 1 / HOT_KEY_SHARE keys, stored once so every branch reads the same list.
-        hot = reliable_checkpoint(hot_keys(df, on))
-    hot_rows = _match(lookup, hot, on, null_safe, "left_semi")
-    tagged = _left_lookup(df, F.broadcast(hot_rows.withColumnRenamed(sk, "_hot_sk")), on, "_hot_sk", null_safe)
-    hot_part = tagged.filter(F.col("_hot_sk").isNotNull()).withColumnRenamed("_hot_sk", sk)
-    cold_lookup = _match(lookup, hot, on, null_safe, "left_anti")
-    cold_part = _left_lookup(tagged.filter(F.col("_hot_sk").isNull()).drop("_hot_sk"), cold_lookup, on, sk, null_safe)
-    return hot_part.unionByName(cold_part)
+        small = F.broadcast(lookup.withColumnsRenamed({c: f"_lk_{c}" for c in on}))
+        return df.join(small, _same(on, "_lk_", null_safe), "left").drop(*[f"_lk_{c}" for c in on])
+    # At most 1 / HOT_KEY_SHARE keys, stored once so both sides of the join read the same list.
+    hot = reliable_checkpoint(hot_keys(df if probe is None else probe, on))
+    return _spread_join(df, lookup, on, hot, "left", null_safe)
 
 
 def lookup_role_keys(
@@ -107,6 +103,7 @@ def lookup_role_keys(
     sk: str,
     roles: dict[str, str],
     dim_rows: int | None = None,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Resolve one dimension in several roles, e.g. pickup and drop places.
 
@@ -114,7 +111,7 @@ def lookup_role_keys(
     """
     for col, out in roles.items():
         lookup = dim.select(F.col(name_col).alias(col), F.col(sk).alias(out))
-        df = lookup_key(df, lookup, [col], out, dim_rows)
+        df = lookup_key(df, lookup, [col], out, dim_rows, probe=probe)
     return df
 
 
@@ -129,13 +126,8 @@ def star_join(fact: DataFrame, dim: DataFrame, sk: str, how: str = "inner") -> D
     """
     if fits_broadcast(dim, dim.count()):
         return fact.join(F.broadcast(dim), sk, how)
-    hot = reliable_checkpoint(hot_keys(fact, [sk]).filter(F.col(sk).isNotNull())).withColumn("_hot", F.lit(True))
-    bucket = F.pmod(F.xxhash64(*fact.columns), F.lit(_SPREAD)).cast("int")
-    rows = fact.join(F.broadcast(hot), sk, "left")
-    rows = rows.withColumn("_bucket", F.when(F.col("_hot") | F.col(sk).isNull(), bucket).otherwise(0)).drop("_hot")
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(_SPREAD - 1))).otherwise(F.array(F.lit(0)))
-    keys = dim.join(F.broadcast(hot), sk, "left").withColumn("_bucket", F.explode(copies)).drop("_hot")
-    return rows.join(keys, [sk, "_bucket"], how).drop("_bucket")
+    joined = _spread_join(fact, dim, [sk], reliable_checkpoint(hot_keys(fact, [sk])), how)
+    return joined.select(sk, *[c for c in joined.columns if c != sk])
 
 
 def keep_top_keys(df: DataFrame, top: DataFrame, key: str) -> DataFrame:
@@ -144,7 +136,7 @@ def keep_top_keys(df: DataFrame, top: DataFrame, key: str) -> DataFrame:
 
 
 def lookup_composite_key(
-    df: DataFrame, dim: DataFrame, on: Sequence[str], sk: str, dim_rows: int | None = None
+    df: DataFrame, dim: DataFrame, on: Sequence[str], sk: str, dim_rows: int | None = None, probe: DataFrame | None = None
 ) -> DataFrame:
     """Attach ``sk`` by several attributes at once, NULL matching NULL (see :func:`lookup_key`)."""
-    return lookup_key(df, dim, on, sk, dim_rows, null_safe=True)
+    return lookup_key(df, dim, on, sk, dim_rows, null_safe=True, probe=probe)

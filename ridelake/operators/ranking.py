@@ -108,9 +108,16 @@ def exact_quantiles(
     then ranked with range partitions, so no task ever holds more than one
     partition of distinct values.
     """
-    names = list(names) if names else [f"q{i}" for i in range(len(probs))]
-    spark = df.sparkSession
     counts = measures_long(df, measures).groupBy("measure", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    return quantiles_of_counts(counts, measures, probs, names)
+
+
+def quantiles_of_counts(
+    counts: DataFrame, measures: Sequence[str], probs: Sequence[float], names: Sequence[str] | None = None
+) -> DataFrame:
+    """As :func:`exact_quantiles` for ``measure``, ``value`` and how often it occurs, ``cnt``; each value once."""
+    names = list(names) if names else [f"q{i}" for i in range(len(probs))]
+    spark = counts.sparkSession
     tagged = reliable_checkpoint(counts.orderBy("measure", "value").withColumn(_PID, F.spark_partition_id()))
     offsets = _partition_offsets(tagged, F.col("cnt"), ["measure"])
     within = Window.partitionBy("measure", _PID).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)

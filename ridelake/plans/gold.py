@@ -26,6 +26,7 @@ from ridelake.operators.quality import (
 )
 from ridelake.operators.ranking import reliable_checkpoint
 from ridelake.schemas import FACT_RIDES_SCHEMA, GOLD_PARTITIONS, GOLD_SCHEMAS, GOLD_TABLES, RIDE_ATTRIBUTES
+from ridelake.sources.keyed_table import KeyedTable
 from ridelake.sources.warehouse import Load, Warehouse
 
 
@@ -67,9 +68,10 @@ def build_fact(silver: DataFrame, dims: dict[str, DataFrame], strict: bool = Fal
     that stores a row also fixes its key; store the result before using it.
     """
     sizes = {name: df.count() for name, df in dims.items()}
-    keyed = lookup_key(D.with_minute_key(silver), dims["dim_datetime"], ["minute_key"], "datetime_sk", sizes["dim_datetime"])
-    keyed = lookup_key(keyed, dims["dim_customer"], ["customer_id"], "customer_sk", sizes["dim_customer"])
-    keyed = lookup_composite_key(keyed, dims["dim_ride"], list(RIDE_ATTRIBUTES), "ride_sk", sizes["dim_ride"])
+    rows = D.with_minute_key(silver)
+    keyed = lookup_key(rows, dims["dim_datetime"], ["minute_key"], "datetime_sk", sizes["dim_datetime"])
+    keyed = lookup_key(keyed, dims["dim_customer"], ["customer_id"], "customer_sk", sizes["dim_customer"], probe=rows)
+    keyed = lookup_composite_key(keyed, dims["dim_ride"], list(RIDE_ATTRIBUTES), "ride_sk", sizes["dim_ride"], probe=rows)
     keyed = lookup_role_keys(
         keyed,
         dims["dim_location"],
@@ -77,6 +79,7 @@ def build_fact(silver: DataFrame, dims: dict[str, DataFrame], strict: bool = Fal
         "location_sk",
         {"pickup_location": "pickup_sk", "drop_location": "drop_sk"},
         sizes["dim_location"],
+        probe=rows,
     )
     fact = D.fact_measures(keyed, strict).withColumn("loaded_at", F.localtimestamp())
     fact = D.assign_surrogate_keys(fact, "booking_sk").withColumn("booking_sk", F.col("booking_sk") + F.lit(last_key))
@@ -107,8 +110,8 @@ def _replacer(load: Load) -> Callable[[str, DataFrame], DataFrame]:
 def _publish_checked(load: Load) -> Star:
     """Switch to the load's star if it keeps every rule; raise and leave the earlier star if not."""
     star = Star(**{name: load.read(name, GOLD_SCHEMAS[name]) for name in GOLD_TABLES})
-    require_no_violations(star_constraint_report(star), "gold star")
     require_surrogate_keys(surrogate_key_report(star))
+    require_no_violations(star_constraint_report(star), "gold star")
     load.publish()
     return star
 
@@ -139,7 +142,10 @@ def extend_star(silver: DataFrame, wh: Warehouse) -> Star:
     Customers take their new first ride date; other dimensions gain the rows they
     lack; all stored rows keep their surrogate keys.  Facts are added for
     unseen bookings only, linked through the merged dimensions, and stored facts
-    never change.  All tables switch together, after the checks of a full load.
+    never change.  All tables switch together.
+
+    The cost follows the new rows: stored bookings are asked for through the
+    filters that earlier loads left, and only new facts are checked.
     """
     stored = Star.from_warehouse(wh)
     load = wh.begin()
@@ -148,10 +154,27 @@ def extend_star(silver: DataFrame, wh: Warehouse) -> Star:
     for name, natural in (("dim_datetime", ["minute_key"]), ("dim_location", ["location_name"]), ("dim_ride", list(RIDE_ATTRIBUTES))):
         build, sk = DIMENSIONS[name]
         dims[name] = load.append(name, insert_if_absent(getattr(stored, name), build(silver), natural, sk), GOLD_SCHEMAS[name])
-    unseen = reliable_checkpoint(silver.join(stored.fact_rides.select("booking_id"), "booking_id", "left_anti"))
-    fact = build_fact(unseen, dims, last_key=last_booking_key(stored))
-    load.append("fact_rides", fact, FACT_RIDES_SCHEMA, GOLD_PARTITIONS["fact_rides"])
-    return _publish_checked(load)
+    facts = KeyedTable(load, "fact_rides", "booking_id", FACT_RIDES_SCHEMA, "booking_sk", GOLD_PARTITIONS["fact_rides"])
+    last_key = facts.last_number()
+    added = facts.append(build_fact(reliable_checkpoint(facts.unseen(silver)), dims, last_key=last_key))
+    require_sound_extension(Star(fact_rides=added, **dims), stored, last_key)
+    load.publish()
+    return Star(fact_rides=load.read("fact_rides", FACT_RIDES_SCHEMA), **dims)
+
+
+def require_sound_extension(extension: Star, stored: Star, last_key: int) -> None:
+    """Refuse new facts or merged dimensions that would break the stored star.
+
+    ``extension`` holds the new facts alone, with the merged dimensions.  Stored facts were
+    checked when they were added; they stay right as long as every stored customer keeps its
+    key (the other dimensions only grow) and new facts are numbered above ``last_key``.
+    """
+    require_surrogate_keys(surrogate_key_report(extension))
+    kept = extension.dim_customer.select("customer_id", "customer_sk")
+    lost = stored.dim_customer.join(kept, ["customer_id", "customer_sk"], "left_anti").agg(F.count(F.lit(1)).alias("violations"))
+    low = extension.fact_rides.agg(F.count_if(F.col("booking_sk") <= last_key).alias("violations"))
+    rules = star_constraint_report(extension).union(lost.select(F.lit("customer_kept"), "violations"))
+    require_no_violations(rules.union(low.select(F.lit("fact_number"), "violations")), "extended star")
 
 
 def last_booking_key(star: Star) -> int:

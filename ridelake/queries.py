@@ -22,7 +22,7 @@ from ridelake.operators import cleaning as C
 from ridelake.operators import dimensions, merge, quality, topk
 from ridelake.operators import profiling as P
 from ridelake.operators.ranking import reliable_checkpoint
-from ridelake.plans import gold, nightly, operations, reports, silver, summary_reports
+from ridelake.plans import gold, incremental, nightly, operations, reports, silver, summary_reports
 from ridelake.plans import validation as V
 from ridelake.schemas import (
     DIM_CUSTOMER_SCHEMA,
@@ -523,6 +523,26 @@ def load_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.load_silver_table(wh.read(nightly.SILVER_TABLE), wh)
 
 
+def incremental_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the booking lines month by month into silver; what each month added, and silver after it.
+
+    Returns ``received_month``, ``new_lines``, ``new_bookings``, ``silver_rows``, the ``threshold`` on
+    completed fares, ``mean_value``, which fills missing fares, and ``total_value``.
+    """
+    wh, raw = _fresh_warehouse(spark, "silver-batches"), bookings(spark, data_dir)
+    counts = raw.groupBy(F.trunc("received_at", "month").alias("month")).count().collect()  # one row for each month
+    rows = []
+    for month, new_lines in sorted(counts):
+        start = F.lit(month).cast("timestamp_ntz")
+        batch = raw.where((F.col("received_at") >= start) & (F.col("received_at") < F.add_months(F.lit(month), 1).cast("timestamp_ntz")))
+        added = incremental.add_batch(batch, wh)
+        rows.append((month, new_lines, added.new_bookings, added.silver_rows, added.threshold, added.mean_value, added.total_value))
+    return spark.createDataFrame(
+        rows,
+        "received_month date, new_lines long, new_bookings long, silver_rows long, threshold double, mean_value double, total_value double",
+    )
+
+
 def load_delivery(paths: list[str], wh: Warehouse) -> DataFrame:
     """Clean the CSV delivery at the first of ``paths`` that exists into the silver table of ``wh``."""
     return nightly.load_silver_table(silver.raw_to_silver(read_raw_csv(wh.spark, paths)), wh)

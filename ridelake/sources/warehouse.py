@@ -30,6 +30,7 @@ class Load:
         self.wh = wh
         self.id = uuid.uuid4().hex
         self.version, self.folders = wh.catalogue()
+        self.written = 0
 
     def _write(self, name: str, df: DataFrame, schema, partition_by) -> str:
         if schema is not None:
@@ -37,7 +38,8 @@ class Load:
         writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        folder = f"{self.wh.root}/tables/{name}/load={self.id}"
+        self.written += 1  # a load may write a table more than once
+        folder = f"{self.wh.root}/tables/{name}/load={self.id}-{self.written}"
         writer.parquet(folder)
         return folder
 

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake import queries as Q
+from ridelake.operators.key_filter import build_filter, parts_for, possible_holders
 from ridelake.operators.quality import ConstraintViolation, surrogate_key_report
 from ridelake.operators.ranking import with_row_index
 from ridelake.plans import gold, nightly
 from ridelake.plans import reports as gold_reports
 from ridelake.plans.silver import raw_to_silver
-from ridelake.schemas import GOLD_TABLES
+from ridelake.schemas import FACT_RIDES_SCHEMA, GOLD_TABLES
+from ridelake.sources.keyed_table import KeyedTable
 from ridelake.sources.warehouse import Warehouse
 
 
@@ -83,6 +85,42 @@ def test_later_bookings_join_a_stored_star(spark, lines, tmp_path):
     assert {name: rows.count() for name, rows in gold.extend_star(silver, wh).tables().items()} == sizes
 
 
+def test_filters_pass_every_stored_key_and_few_others(spark):
+    keys = spark.range(20_000).select(F.format_string("BKG%010d", "id").alias("booking_id"))
+    stored = keys.where(F.crc32(F.col("booking_id").cast("binary")) % 2 == 0)
+    parts = {"a": parts_for(stored.count()), "b": 1}
+    filters = build_filter(stored, "booking_id", parts["a"]).withColumn("folder", F.lit("a"))
+    filters = filters.unionByName(build_filter(stored.limit(3), "booking_id", 1).withColumn("folder", F.lit("b")))
+    passed = possible_holders(keys, "booking_id", filters, parts)
+    found = passed.where("folder = 'a'").select("booking_id")
+    assert stored.exceptAll(found).count() == 0
+    assert found.join(stored, "booking_id", "left_anti").count() < 20
+    assert 3 <= passed.where("folder = 'b'").count() < 10
+
+
+def test_small_loads_read_few_stored_bookings(spark, wh, monkeypatch):
+    silver = wh.read("silver")
+    one = silver.limit(1).withColumn("booking_id", F.lit("BKG_LATER"))
+    rows = gold.extend_star(one, wh).fact_rides.count()  # leaves the filters of both loads
+    read = []
+    plain = Warehouse.read_folders
+
+    def recorded(self, name, folders, schema=None):
+        read.extend(folders if name == "fact_rides" else [])
+        return plain(self, name, folders, schema)
+
+    monkeypatch.setattr(Warehouse, "read_folders", recorded)
+    facts = KeyedTable(wh.begin(), "fact_rides", "booking_id", FACT_RIDES_SCHEMA, "booking_sk")
+    assert facts.unseen(one.withColumn("booking_id", F.lit("BKG_NEW"))).count() == 1 and not read
+    assert facts.unseen(one).count() == 0 and read == wh.folders("fact_rides")[1:]
+    assert facts.last_number() == gold.last_booking_key(gold.Star.from_warehouse(wh))
+    # A made-up load that holds one booking twice.
+    twice = one.withColumn("booking_id", F.lit("BKG_TWICE"))
+    with pytest.raises(ConstraintViolation, match="fact_key=2"):
+        gold.extend_star(twice.union(twice), wh)
+    assert gold.Star.from_warehouse(wh).fact_rides.count() == rows
+
+
 def test_delivered_csv_becomes_silver(spark, tmp_path):
     # Made-up deliveries; the second repeats no booking of the first.
     header = ("Date,Time,Booking ID,Booking Status,Customer ID,Vehicle Type,Pickup Location,Drop Location,Avg VTAT,Avg CTAT,"

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from ridelake import queries as Q
 from ridelake.operators import lookups
+from ridelake.plans import gold
 
 
 def _data(spark):
@@ -32,14 +34,25 @@ def test_lookup_paths_agree(spark, monkeypatch):
     monkeypatch.setattr(lookups, "BROADCAST_BYTE_LIMIT", 0)
     hot = lookups.hot_keys(probe, ["k", "k2"], share=0.1)
     assert [tuple(r) for r in hot.collect()] == [("hot", None)]
-    split = lookups.lookup_key(probe, dim, ["k", "k2"], "sk", dim_rows=4, null_safe=True, hot=hot)
-    assert sorted([r.sk for r in split.collect()], key=lambda v: (v is None, v)) == want
-    plain = lookups.lookup_key(probe, dim, ["k", "k2"], "sk", dim_rows=4, null_safe=True, hot=None)
-    assert sorted([r.sk for r in plain.collect()], key=lambda v: (v is None, v)) == want
-    monkeypatch.setattr(lookups, "HOT_KEY_SHARE", 0.1)
-    auto = lookups.lookup_key(probe, dim, ["k", "k2"], "sk", dim_rows=4, null_safe=True)
-    assert "Union" in auto._jdf.queryExecution().optimizedPlan().toString()
-    assert sorted([r.sk for r in auto.collect()], key=lambda v: (v is None, v)) == want
+    for share in (0.001, 0.1, 1.0):  # every key hot, one, none
+        monkeypatch.setattr(lookups, "HOT_KEY_SHARE", share)
+        spread = lookups.lookup_key(probe, dim, ["k", "k2"], "sk", dim_rows=4, null_safe=True)
+        plan = spread._jdf.queryExecution().optimizedPlan().toString()
+        assert "_bucket" in plan and "Union" not in plan
+        assert sorted([r.sk for r in spread.collect()], key=lambda v: (v is None, v)) == want
+        plain = lookups.lookup_key(probe, dim, ["k"], "sk", dim_rows=4)
+        assert sorted([r.sk for r in plain.collect()], key=lambda v: (v is None, v)) == [1] * 50 + [2, 3, None, None]
+
+
+def test_facts_read_silver_once(spark, data_root, monkeypatch):
+    built = Q.layers(spark, str(data_root / "odd"))
+    dims = {name: df for name, df in built.star.tables().items() if name != "fact_rides"}
+    expected = sorted(map(str, gold.build_fact(built.silver, dims).drop("loaded_at", "booking_sk").collect()))
+    monkeypatch.setattr(lookups, "BROADCAST_BYTE_LIMIT", 0)
+    fact = gold.build_fact(built.silver, dims)
+    scans = [r for r in fact._jdf.queryExecution().executedPlan().toString().split("\n") if "FileScan" in r and "booking_value" in r]
+    assert len(scans) == 1
+    assert sorted(map(str, fact.drop("loaded_at", "booking_sk").collect())) == expected
 
 
 def test_plain_keys_do_not_match_null(spark):
