@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # Largest table, in bytes of its in-memory rows, that is sent whole to every executor.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
-_HASH_SPACE = 1 << 20
+_HASH_SPACE = 1 << 60
 
 
 def broadcast_if_small(table: DataFrame, row_bytes: int) -> DataFrame:
@@ -23,6 +23,11 @@ def broadcast_if_small(table: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table
 
 
+def ticket_limit(per_group: int, count: int) -> int:
+    """The hash below which about ``per_group`` of ``count`` rows fall."""
+    return min(_HASH_SPACE, max(1, _HASH_SPACE * per_group // count))
+
+
 def bounded_sample(rows: DataFrame, key: str, group: str, per_group: int) -> DataFrame:
     """About ``per_group`` rows of each value of ``group``, chosen by a hash of ``key``.
 
@@ -32,7 +37,7 @@ def bounded_sample(rows: DataFrame, key: str, group: str, per_group: int) -> Dat
     counts = rows.where(F.col(group).isNotNull()).groupBy(group).count().collect()
     ticket = F.pmod(F.xxhash64(F.col(key)), F.lit(_HASH_SPACE))
     chosen = [
-        (F.col(group) == F.lit(r[group])) & (ticket < F.lit(max(1, _HASH_SPACE * per_group // r["count"])))
+        (F.col(group) == F.lit(r[group])) & (ticket < F.lit(ticket_limit(per_group, r["count"])))
         for r in counts
     ]
     return rows.where(reduce(Column.__or__, chosen, F.lit(False)))

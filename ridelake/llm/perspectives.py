@@ -2,16 +2,22 @@
 
 A conversation with several speakers can train a model to take any of their
 parts.  For each speaker the dialogue is written once with that speaker as the
-assistant and everybody else as a named user; only the speaker's own words are
-trained on.
+assistant and everybody else as a named user; only the speaker's own words, and the
+mark that ends them, are trained on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CONTEXT_ROLE = "system"
+END = "<|end|>"
+
+
+def _harmless(text: Column) -> Column:
+    """The text with ``<|`` written as ``< |``, so that no message can open or end a turn."""
+    return F.replace(text, F.lit("<|"), F.lit("< |"))
 
 
 def _opening_instructions(said: DataFrame, messages: DataFrame) -> DataFrame:
@@ -35,8 +41,9 @@ def rotate_perspectives(messages: DataFrame, part_turns: int = 256) -> DataFrame
     ``messages`` has ``conv_id``, ``turn``, ``role`` (the speaker's name) and
     ``text``.  Returns one row per conversation, speaker and part: ``conv_id``,
     ``speaker``, ``part``, ``n_messages``, ``text`` and ``mask``, an array of
-    (``start``, ``length``) spans of ``text`` in characters, from 0, that belong
-    to the speaker.  Part p holds turns from p * ``part_turns`` on, so that no
+    (``start``, ``length``) spans of ``text`` in characters, from 0, that hold the
+    speaker's messages with their end marks.  Control marks within messages and names
+    are broken up by a space.  Part p holds turns from p * ``part_turns`` on, so that no
     row grows with the length of a conversation.  A speaker who is silent in a
     part has an empty mask there.
 
@@ -48,20 +55,20 @@ def rotate_perspectives(messages: DataFrame, part_turns: int = 256) -> DataFrame
     without speakers gives no row.
     """
     messages = messages.withColumn("part", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)))
-    said = messages.select("conv_id", "part", "turn", "role", F.coalesce("text", F.lit("")).alias("text")).distinct()
+    said = messages.select("conv_id", "part", "turn", "role", _harmless(F.coalesce("text", F.lit(""))).alias("text")).distinct()
     speakers = (
         said.where(F.col("role").isNotNull() & (F.col("role") != CONTEXT_ROLE))
         .select("conv_id", F.col("role").alias("speaker"))
         .distinct()
     )
-    name = F.regexp_replace(F.coalesce("role", F.lit("")), r"[\r\n:]", "_")
+    name = _harmless(F.regexp_replace(F.coalesce("role", F.lit("")), r"[\r\n:]", "_"))
     own = F.coalesce(F.col("role") == F.col("speaker"), F.lit(False))
     head = (
         F.when(own, "<|assistant|>\n")
         .when(F.col("role") == CONTEXT_ROLE, "<|system|>\n")
         .otherwise(F.concat(F.lit("<|user|>"), name, F.lit(":\n")))
     )
-    tail = F.lit("<|end|>\n")
+    tail = F.lit(f"{END}\n")
     key = ["conv_id", "speaker", "part"]
     order = Window.partitionBy(*key).orderBy(F.col("turn").asc_nulls_first(), "role", "text")
     rendered = (
@@ -72,7 +79,7 @@ def rotate_perspectives(messages: DataFrame, part_turns: int = 256) -> DataFrame
         .withColumns({"place": F.row_number().over(order), "before": F.sum("size").over(order) - F.col("size")})
     )
     span = F.struct(
-        (F.col("before") + F.length("head")).cast("long").alias("start"), F.length("text").cast("long").alias("length")
+        (F.col("before") + F.length("head")).cast("long").alias("start"), (F.length("text") + len(END)).cast("long").alias("length")
     )
     message = F.struct("place", F.concat("head", "text", tail).alias("shown"), F.when(F.col("own"), span).alias("span"))
     return (
