@@ -5,6 +5,7 @@ of a whole corpus fits nowhere.  The texts are therefore cut into short pieces
 so that equal strings always land in the same group, and only groups that more
 than one document reaches are sorted.
 
+* Texts that equal an earlier text as a whole are all repeat and go no further.
 * Every string of ``length`` bytes is filed under its anchor, the ``width`` bytes
   in it with the smallest hash.  Equal strings have equal anchors.  Neighbouring
   strings mostly share theirs and travel as one piece.
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -37,6 +38,7 @@ _PLACE_BITS = np.uint64(24)
 _CROWDED = 20_000
 # Bytes of pieces sorted together: every round passes over all of them, so they should fit a core's cache.
 _SORTED_BYTES = 1 << 17
+_MARK_BITS = 1 << 29  # of the largest bitmap of shared anchors
 
 
 def cut_pieces(text: bytes, length: int, width: int = _ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,8 +120,23 @@ def _lists(sizes: np.ndarray, **fields: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
 
-def _pieces(texts: DataFrame, length: int, width: int) -> DataFrame:
-    """Rows of ``doc_id``, ``at``, ``bytes`` cut into ``doc_id``, ``at``, ``anchor`` and ``piece``."""
+def _marks(anchors: DataFrame) -> np.ndarray:
+    """A bitmap of stored anchor hashes.
+
+    It has 32 to 64 bits for each of them, up to 64 MB.  More anchors fill it up, so that it
+    lets more unshared pieces pass; they are found to be alone later.
+    """
+    bits = min(max(1 << 15, 1 << (32 * anchors.count()).bit_length()), _MARK_BITS)
+    place = F.pmod("anchor", F.lit(bits)) + 1
+    rows = anchors.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    marks = np.zeros((bits >> 15, 1 << 12), np.uint8)
+    for part, found in rows.collect():
+        marks[part - 1] = np.frombuffer(found, np.uint8)
+    return marks.reshape(-1)
+
+
+def _pieces(texts: DataFrame, length: int, width: int, marks: np.ndarray | None = None) -> DataFrame:
+    """Rows of ``doc_id``, ``at``, ``bytes`` cut into ``doc_id``, ``at``, ``anchor`` and ``piece``; ``marks``: only of these anchors."""
 
     @arrow_udf("array<struct<at:long,anchor:long,piece:binary>>")
     def cut(texts: pa.Array) -> pa.Array:
@@ -128,6 +145,10 @@ def _pieces(texts: DataFrame, length: int, width: int) -> DataFrame:
         for text in texts:
             text = text.as_py() or b""
             anchor, start, end = cut_pieces(text, length, width)
+            if marks is not None:
+                place = anchor & (8 * len(marks) - 1)
+                met = np.flatnonzero(marks[place >> 3] >> (place & 7) & 1)
+                anchor, start, end = anchor[met], start[met], end[met]
             sizes.append(len(start))
             at.append(start)
             anchors.append(anchor)
@@ -145,13 +166,15 @@ def _pieces(texts: DataFrame, length: int, width: int) -> DataFrame:
 
 
 def _anchors(texts: DataFrame, length: int) -> DataFrame:
+    """The distinct anchor hashes of every text."""
+
     @arrow_udf("array<long>")
     def anchors(texts: pa.Array) -> pa.Array:
         found = [np.unique(cut_pieces(t.as_py() or b"", length)[0]) for t in texts]
         offsets = np.r_[0, np.cumsum([len(f) for f in found])].astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*found, np.zeros(0, np.int64)])))
 
-    return texts.select("doc_id", F.explode(anchors("bytes")).alias("anchor"))
+    return texts.select(F.explode(anchors("bytes")).alias("anchor"))
 
 
 def _owners(distinct: DataFrame, length: int) -> DataFrame:
@@ -200,6 +223,17 @@ def _by_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("checksum", F.xxhash64("piece")).drop("piece")
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """``doc_id``, checksum ``whole`` and size ``end`` of the texts that equal a text with a smaller ``doc_id``."""
+    sums = texts.select("doc_id", _whole(), F.octet_length("bytes").cast("long").alias("end"))
+    first = sums.groupBy("whole").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return sums.join(first, "whole").where("first < doc_id").select("doc_id", "whole", "end")
+
+
+def _whole() -> Column:
+    return F.unhex(F.sha2("bytes", 256)).alias("whole")
+
+
 def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
     """Where each document repeats ``length`` or more bytes of a document with a smaller ``doc_id``.
 
@@ -207,9 +241,14 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
     byte ranges in rising order; documents without repeats have no row.
     """
     texts = documents.select("doc_id", F.lit(0).cast("long").alias("at"), F.col("text").cast("binary").alias("bytes"))
-    reach = _anchors(texts, length).groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-    shared = reliable_checkpoint(reach.where("a < b").select("anchor"))
-    met = reliable_checkpoint(_pieces(texts, length, _ANCHOR).join(broadcast_if_small(shared, 16), "anchor", "left_semi"))
+    texts = texts.where(F.octet_length("bytes") >= length)
+    copies = reliable_checkpoint(_copies(texts))
+    known = broadcast_if_small(copies.select("doc_id", "whole"), 64)
+    texts = texts.withColumn("whole", _whole()).join(known, ["doc_id", "whole"], "left_anti").drop("whole")
+    shared = reliable_checkpoint(_anchors(texts, length).groupBy("anchor").count().where("count > 1").select("anchor"))
+    # Tested where texts are cut, so that only pieces that can repeat leave the task.
+    # They are cut again below instead of being stored: together they are larger than the texts.
+    met = _pieces(texts, length, _ANCHOR, _marks(shared))
 
     def first_pieces(rows: DataFrame) -> DataFrame:
         return rows.groupBy("anchor", "piece").agg(F.min("doc_id").alias("owner"))
@@ -231,6 +270,8 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
         again = again.where(F.col("runs")[0]["owner"] < F.col("doc_id"))
         found = found.union(again.select("doc_id", F.col("at").alias("start"), (F.col("at") + length).alias("end")))
 
+    found = found.union(copies.select("doc_id", F.lit(0).cast("long"), "end"))
+
     @arrow_udf("array<struct<start:long,end:long>>")
     def merged(spans: pa.Array) -> pa.Array:
         out = []

@@ -10,9 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ridelake.llm import piece_sampling, repeated_text
 from ridelake.llm.boilerplate import drop_boilerplate_lines
 from ridelake.llm.decontamination import SeedIndex, drop_leaking_documents, find_leaks
 from ridelake.llm.piece_sampling import PieceLattice, decode_pieces, load_pieces, sample_pieces
+from ridelake.llm.queries import documents_without_repeats
 from ridelake.llm.repeated_text import cut_repeats
 from ridelake.llm.simhash import near_duplicate_groups, simhash
 
@@ -160,17 +162,42 @@ def test_long_runs_without_spaces_keep_their_probabilities():
     assert np.ptp(chance) < 1e-6 and 0.4 < chance[0] < 0.6
 
 
-def test_repeated_bytes_equal_brute_force(spark):
-    shared = prose(77, 30)
-    texts = [prose(i, 40) for i in range(12)] + [f"{prose(30 + i, 10)} {shared} {prose(60 + i, 10)}" for i in range(6)]
-    texts += [texts[3], texts[4][10:70], "a" * 120, *ODD, shared[:50], shared[:49]]
+def kept_bytes(texts: dict[int, str | None]) -> dict[int, tuple[int, int, int, str]]:
+    """Bytes, removed bytes, removed runs and checksum of the rest, for strings of 50 bytes."""
     seen: set[bytes] = set()
-    expected = {}
-    for i, text in enumerate(texts):
+    out = {}
+    for i, text in sorted(texts.items()):
         data = (text or "").encode()
         strings = [data[a : a + 50] for a in range(len(data) - 49)]
         gone = {b for a, s in enumerate(strings) if s in seen for b in range(a, a + 50)}
-        expected[i] = hashlib.sha256(bytes(c for b, c in enumerate(data) if b not in gone)).hexdigest()
+        rest = bytes(c for b, c in enumerate(data) if b not in gone)
+        out[i] = len(data), len(gone), sum(b - 1 not in gone for b in gone), hashlib.sha256(rest).hexdigest()
         seen.update(strings)
-    rows = cut_repeats(documents(spark, texts)).select("doc_id", F.sha2("kept", 256).alias("sha")).collect()
-    assert {r.doc_id: r.sha for r in rows} == expected
+    return out
+
+
+@pytest.mark.parametrize("crowded", [20_000, 3])
+def test_repeated_bytes_equal_brute_force(spark, monkeypatch, crowded):
+    monkeypatch.setattr(repeated_text, "_CROWDED", crowded)
+    shared = prose(77, 30)
+    texts = [prose(i, 40) for i in range(12)] + [f"{prose(30 + i, 10)} {shared} {prose(60 + i, 10)}" for i in range(6)]
+    texts += [texts[3], texts[4][10:70], "a" * 120, *ODD, shared[:50], shared[:49], "b" * 3000, "c" + "b" * 2000, texts[3], "short"]
+    rows = cut_repeats(documents(spark, texts)).withColumn("sha", F.sha2("kept", 256)).collect()
+    found = {r.doc_id: (r.n_bytes, r.n_bytes - len(r.kept), len(r.spans or ()), r.sha) for r in rows}
+    assert found == kept_bytes(dict(enumerate(texts)))
+    assert cut_repeats(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_repeated_bytes_of_stored_documents(spark, data_root):
+    folder = str(data_root / "odd")
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()}
+    assert {r.doc_id: tuple(r)[1:] for r in documents_without_repeats(spark, folder).collect()} == kept_bytes(texts)
+
+
+def test_long_texts_are_sampled_in_parts(monkeypatch):
+    text = "\n".join(f"{prose(i, 40)}  {'x' * i}" for i in range(30)) + "   "
+    lattice, keys = PieceLattice(load_pieces(), 1.0), np.array([7, 8])
+    whole = lattice.sample(keys, [text, None])
+    monkeypatch.setattr(piece_sampling, "_CHUNK_CHARS", 100)
+    parts = lattice.sample(keys, [text, None])
+    assert (whole[0] == parts[0]).all() and (whole[1] == parts[1]).all() and parts[1][1] == 0
