@@ -266,6 +266,20 @@ def _lattice(pieces: Pieces, sharpness: float) -> PieceLattice:
     return PieceLattice(pieces, sharpness)
 
 
+def _sampled(keys: pa.Array, texts: pa.Array, pieces: Pieces, sharpness: float) -> pa.Array:
+    seeds = keys.fill_null(0).to_numpy(zero_copy_only=False)
+    ids, counts = _lattice(pieces, sharpness).sample(seeds, (t.as_py() for t in texts))
+    offsets = pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32))
+    return pa.ListArray.from_arrays(offsets, pa.array(ids), mask=texts.is_null())
+
+
+def _decoded(lists: pa.Array, pieces: Pieces) -> pa.Array:
+    spelling = pa.array([bytes([int(t[3:5], 16)]) if p is None else t.encode() for t, p in pieces], pa.binary())
+    spelt = pa.ListArray.from_arrays(lists.offsets, spelling.take(lists.values), mask=lists.is_null())
+    # Without the space that every text was given in front.
+    return pc.utf8_slice_codeunits(pc.binary_join(spelt, b"").cast(pa.string()), 1)
+
+
 def sample_pieces(key: Column, text: Column, pieces: Pieces, sharpness: float = 1.0) -> Column:
     """Piece ids of one segmentation of each text, drawn with the long ``key`` as its seed.
 
@@ -277,10 +291,7 @@ def sample_pieces(key: Column, text: Column, pieces: Pieces, sharpness: float =
 
     @arrow_udf("array<int>")
     def sampled(keys: pa.Array, texts: pa.Array) -> pa.Array:
-        seeds = keys.fill_null(0).to_numpy(zero_copy_only=False)
-        ids, counts = _lattice(pieces, sharpness).sample(seeds, (t.as_py() for t in texts))
-        offsets = pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32))
-        return pa.ListArray.from_arrays(offsets, pa.array(ids), mask=texts.is_null())
+        return _sampled(keys, texts, pieces, sharpness)
 
     # So marked, Spark draws once for all uses of the column instead of once for each.
     return sampled.asNondeterministic()(key, text)
@@ -291,9 +302,22 @@ def decode_pieces(ids: Column, pieces: Pieces) -> Column:
 
     @arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        spelling = pa.array([bytes([int(t[3:5], 16)]) if p is None else t.encode() for t, p in pieces], pa.binary())
-        spelt = pa.ListArray.from_arrays(lists.offsets, spelling.take(lists.values), mask=lists.is_null())
-        # Without the space that every text was given in front.
-        return pc.utf8_slice_codeunits(pc.binary_join(spelt, b"").cast(pa.string()), 1)
+        return _decoded(lists, pieces)
 
     return decoded(ids)
+
+
+def sample_and_decode(key: Column, text: Column, pieces: Pieces, sharpness: float = 1.0) -> Column:
+    """A struct of ``sample_pieces`` as ``pieces`` and their decoding as ``decoded``.
+
+    Both come from one Python worker, which takes half the memory of two columns.
+    """
+
+    @arrow_udf("struct<pieces:array<int>,decoded:string>")
+    def both(keys: pa.Array, texts: pa.Array) -> pa.Array:
+        lists = _sampled(keys, texts, pieces, sharpness)
+        found = pa.StructArray.from_arrays([lists, _decoded(lists, pieces)], ["pieces", "decoded"])
+        pa.default_memory_pool().release_unused()
+        return found
+
+    return both.asNondeterministic()(key, text)

@@ -16,7 +16,7 @@ from ridelake.llm.fill_in_middle import fill_in_middle, restored
 from ridelake.llm.language import identify_language, train_language
 from ridelake.llm.lexical_search import best_documents
 from ridelake.llm.perspectives import rotate_perspectives
-from ridelake.llm.piece_sampling import decode_pieces, load_pieces, sample_pieces
+from ridelake.llm.piece_sampling import load_pieces, sample_and_decode
 from ridelake.llm.repeated_text import cut_repeats
 from ridelake.llm.repeated_words import cut_repeated_words
 from ridelake.llm.simhash import near_duplicate_groups
@@ -122,14 +122,13 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_pieces(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` with ``pieces``, ``n_pieces`` and ``lossless``."""
-    vocabulary = load_pieces()
-    cut = docs.select("doc_id", "text", sample_pieces(F.col("doc_id"), F.col("text"), vocabulary).alias("pieces"))
+    cut = docs.select("doc_id", "text", sample_and_decode(F.col("doc_id"), F.col("text"), load_pieces()).alias("cut"))
     return cut.select(
         "doc_id",
         "text",
-        "pieces",
-        F.when(F.col("pieces").isNotNull(), F.size("pieces")).alias("n_pieces"),
-        (decode_pieces(F.col("pieces"), vocabulary) == F.col("text")).alias("lossless"),
+        "cut.pieces",
+        F.when(F.col("cut.pieces").isNotNull(), F.size("cut.pieces")).alias("n_pieces"),
+        (F.col("cut.decoded") == F.col("text")).alias("lossless"),
     )
 
 

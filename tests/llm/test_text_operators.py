@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ridelake.llm import piece_sampling, repeated_text
 from ridelake.llm.boilerplate import drop_boilerplate_lines
 from ridelake.llm.decontamination import SeedIndex, drop_leaking_documents, find_leaks
-from ridelake.llm.piece_sampling import PieceLattice, decode_pieces, load_pieces, sample_pieces
+from ridelake.llm.piece_sampling import PieceLattice, decode_pieces, load_pieces, sample_and_decode, sample_pieces
 from ridelake.llm.queries import documents_without_repeats
 from ridelake.llm.repeated_text import cut_repeats
 from ridelake.llm.simhash import near_duplicate_groups, simhash
@@ -127,6 +127,8 @@ def test_pieces_decode_to_the_text_and_repeat(spark):
     cut = docs.select("doc_id", "text", sample_pieces(F.col("doc_id"), F.col("text"), pieces).alias("p"))
     rows = cut.select("*", decode_pieces(F.col("p"), pieces).alias("back")).collect()
     assert all(r.back == r.text for r in rows)
+    once = docs.select("doc_id", "text", sample_and_decode(F.col("doc_id"), F.col("text"), pieces).alias("b")).collect()
+    assert {r.doc_id: (r.b.pieces, r.b.decoded) for r in once} == {r.doc_id: (r.p, r.text) for r in rows}
     again = {r.doc_id: r.p for r in cut.repartition(7).collect()}
     assert all(again[r.doc_id] == r.p for r in rows)
 
