@@ -111,12 +111,16 @@ class SeedIndex:
         }
 
 
-def seed_indexes(benchmark: DataFrame, window: int = 13, min_match: float = 0.8) -> Iterator[SeedIndex]:
+def seed_indexes(
+    benchmark: DataFrame, window: int = 13, min_match: float = 0.8, min_words: int = 1
+) -> Iterator[SeedIndex]:
     """Indexes that together cover ``benchmark`` (``item_id``, ``text``), each of bounded size.
 
-    NULL texts are left out, and items without words have no seed.
+    NULL texts and items with fewer than ``min_words`` words are left out.
     """
     items = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select("item_id", "text").distinct()
+    if min_words > 1:
+        items = items.where(F.regexp_count("text", F.lit(r"(?U)\w+")) >= min_words)
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // _BLOCK_CHARS + 1
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
@@ -149,9 +153,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 13, min
 
 
 def drop_leaking_documents(
-    documents: DataFrame, benchmark: DataFrame, window: int = 13, min_match: float = 0.8
+    documents: DataFrame, benchmark: DataFrame, window: int = 13, min_match: float = 0.8, min_words: int = 5
 ) -> DataFrame:
-    """``documents`` without those that repeat a benchmark item; columns stay as they are."""
-    for index in seed_indexes(benchmark, window, min_match):
+    """``documents`` without those that repeat a benchmark item; columns stay as they are.
+
+    Items with fewer than ``min_words`` words drop nothing: an answer such as "yes" is no
+    sign of a leak, and would empty a corpus.  :func:`find_leaks` lists their matches too.
+    """
+    for index in seed_indexes(benchmark, window, min_match, min_words):
         documents = documents.where(F.size(benchmark_overlaps("text", index)) == 0)
     return documents

@@ -20,11 +20,11 @@ from ridelake.operators.ranking import reliable_checkpoint
 # (verdict, host, start of the path)
 Rule = tuple[str, str, str]
 
-# Public suffixes of two labels; every other suffix is the last label of a host.
-TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "com.br", "co.jp", "co.in", "co.nz", "com.mx", "com.cn")
+# Countries that sell names under a general second level: com.tr, co.uk.
+_COUNTRY_SUFFIX = r"\A(ac|co|com|edu|gov|net|org)\.[a-z]{2}\z"
 
 # Hosts that are numeric addresses have no parent domains.
-_ADDRESS = r"\A[0-9.]+(:[0-9]+)?\z"
+_ADDRESS = r"\A[0-9.]+\z"
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -45,18 +45,32 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(_after_scheme(url), r"\A[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def public_suffix(host: Column) -> Column:
-    """Last label of the host, or its last two for the suffixes of two labels; a numeric address stays whole."""
-    two = F.substring_index(host, ".", -2)
-    suffix = F.when(two.isin(*TWO_LABEL_SUFFIXES), two).otherwise(F.substring_index(host, ".", -1))
-    return F.when(host.rlike(_ADDRESS), host).otherwise(suffix)
+def without_port(host: Column) -> Column:
+    """The host's name alone; all ports of a name share its reputation."""
+    return F.regexp_replace(host, r":[0-9]*\z", "")
 
 
-def registered_domain(host: Column) -> Column:
+def public_suffix(host: Column, suffixes: Sequence[str] = ()) -> Column:
+    """The part of a host's name under which anyone can register; a numeric address stays whole.
+
+    That is the longest of ``suffixes`` (names of two or three labels, such as
+    ``github.io``) that ends the host, else a country's ``com``, ``co`` and the like with
+    its country, else the last label.
+    """
+    two, three = F.substring_index(host, ".", -2), F.substring_index(host, ".", -3)
+    return (
+        F.when(host.rlike(_ADDRESS), host)
+        .when(three.isin(*suffixes), three)
+        .when(two.isin(*suffixes) | two.rlike(_COUNTRY_SUFFIX), two)
+        .otherwise(F.substring_index(host, ".", -1))
+    )
+
+
+def registered_domain(host: Column, suffixes: Sequence[str] = ()) -> Column:
     """The public suffix with the label before it; a numeric address stays whole."""
-    two = F.substring_index(host, ".", -2)
-    domain = F.when(two.isin(*TWO_LABEL_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(two)
-    return F.when(host.rlike(_ADDRESS), host).otherwise(domain)
+    suffix = public_suffix(host, suffixes)
+    before = F.substring(host, F.lit(1), F.length(host) - F.length(suffix) - 1)
+    return F.when(before == "", host).otherwise(F.concat_ws(".", F.substring_index(before, ".", -1), suffix))
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
@@ -95,7 +109,7 @@ def _shrunk(level: DataFrame, parent: DataFrame, on: str) -> tuple[DataFrame, fl
     return known.withColumn("mean", a / (a + b)).withColumn("weight", a + b).drop("prior"), strength
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] = ()) -> DataFrame:
     """Bad share to expect of hosts with and without labelled pages in ``outcomes`` (``host``, ``bad`` as 0 or 1).
 
     Returns ``level``, ``name``, ``n``, ``bad``, ``mean`` and ``weight`` (the
@@ -108,9 +122,9 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     """
     hosts = reliable_checkpoint(
         outcomes.where(F.col("host").isNotNull() & F.col("bad").isNotNull())
-        .groupBy("host")
+        .groupBy(without_port(F.col("host")).alias("host"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("bad").cast("long")).alias("bad"))
-        .withColumns({"domain": registered_domain(F.col("host")), "suffix": public_suffix(F.col("host"))})
+        .withColumns({"domain": registered_domain(F.col("host"), suffixes), "suffix": public_suffix(F.col("host"), suffixes)})
     )
     total = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
     domains = hosts.groupBy("domain", "suffix").agg(*total)
@@ -144,6 +158,7 @@ def filter_urls(
     rules: Sequence[Rule] = (),
     max_bad_share: float = 0.2,
     z: float = 1.645,
+    suffixes: Sequence[str] = (),
 ) -> DataFrame:
     """Judge every row of ``pages`` (``page_id``, ``url``).
 
@@ -153,16 +168,18 @@ def filter_urls(
     standard deviations under the mean, exceeds ``max_bad_share``.  A host
     without labelled pages gets the bound of its registered domain, else of its
     public suffix, else of all pages.  Rows without a usable url have no bound
-    and are allowed.
+    and are allowed.  ``suffixes`` names further public suffixes, such as the
+    domains of hosting services, whose customers are then judged apart.
     """
-    reputation = reliable_checkpoint(host_reputation(outcomes)).select(
+    reputation = reliable_checkpoint(host_reputation(outcomes, suffixes)).select(
         "level",
         "name",
         (F.col("mean") - z * F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))).alias("bound"),
     )
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = parts.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-    names = {"host": F.col("host"), "domain": registered_domain(F.col("host")), "suffix": public_suffix(F.col("host"))}
+    name = without_port(F.col("host"))
+    names = {"host": name, "domain": registered_domain(name, suffixes), "suffix": public_suffix(name, suffixes)}
     for level, name in names.items():
         known = reputation.where(F.col("level") == level).select(
             F.col("name").alias(f"{level}_name"), F.col("bound").alias(f"{level}_bound")

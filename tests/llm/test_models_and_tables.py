@@ -104,6 +104,16 @@ def test_hosts_without_labels_are_judged_by_their_parents(spark):
     assert [tuple(r) for r in unlabelled] == [("allow", None)]
 
 
+def test_neighbours_under_a_public_suffix_are_judged_apart(spark):
+    labelled = [("spam.com.tr", 1), ("www.spam.com.tr:8080", 1), ("spam.pages.io", 1)]
+    labelled += [(f"good{i}.{suffix}", 0) for i in range(12) for suffix in ("com.tr", "pages.io", "io")]
+    outcomes = spark.createDataFrame([row for row in labelled for _ in range(30)], "host string, bad int")
+    hosts = ["new.spam.com.tr", "www.spam.com.tr", "spam.com.tr:99", "other.com.tr", "x.spam.pages.io", "other.pages.io", "com.tr", "io", ".", "a..io"]
+    pages = spark.createDataFrame([(i, f"http://{h}/1") for i, h in enumerate(hosts)], "page_id long, url string")
+    rows = filter_urls(pages, outcomes, suffixes=["pages.io"]).collect()
+    assert {r.host for r in rows if r.verdict == "block"} == {*hosts[:3], hosts[4]} and len(rows) == len(hosts)
+
+
 def test_every_speaker_gets_the_dialogue(spark):
     # Made-up chat turns.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Yo 😀"), (1, 2, "bob", "Yo 😀"), (1, 3, "ann", None), (1, None, None, "?"), (2, 0, "system", "x")]

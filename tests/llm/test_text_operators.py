@@ -107,6 +107,9 @@ def test_leaks_are_found_despite_changed_words(spark):
     kept = drop_leaking_documents(docs, benchmark)
     assert kept.columns == docs.columns and kept.count() == len(texts) - 3
     assert drop_leaking_documents(docs, benchmark.limit(0)).count() == len(texts)
+    # A one-word item matches nearly every text, and drops none.
+    common = spark.createDataFrame([(1, texts[0].split()[0])], "item_id long, text string")
+    assert find_leaks(docs, common).count() and drop_leaking_documents(docs, common).count() == len(texts)
 
 
 @pytest.mark.parametrize("size", range(1, 14))
