@@ -3,13 +3,16 @@
 These read the raw view (every line, duplicates included, tokens as NULL,
 measures and dates parsed) or silver.  Each is a single aggregate, a grouped
 count, or a count joined to a small fixed spine (hours, weekdays, bins).
+
+Several counts of one large table need a single pass: :func:`grouped_counts` stores
+the lines per group, and the counting functions take these groups in place of lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions import calendar as cal
@@ -17,7 +20,41 @@ from ridelake.functions.numeric import pct
 from ridelake.functions.parse import clean_id, is_missing, missing_to_null
 from ridelake.operators.cleaning import completed
 from ridelake.operators.lookups import keep_top_keys
-from ridelake.operators.ranking import equal_width_histogram, exact_quantiles, approx_quantiles, measures_long
+from ridelake.operators.ranking import (
+    approx_quantiles,
+    equal_width_histogram,
+    exact_quantiles,
+    measures_long,
+    quantiles_of_counts,
+    reliable_checkpoint,
+)
+
+
+# In a table of groups: the booking lines that a row stands for.
+N_LINES = "n_lines"
+
+
+def count_lines(df: DataFrame, where: Column | None = None) -> Column:
+    """Aggregate: the booking lines of ``df``, whether its rows are lines or groups of them."""
+    if N_LINES not in df.columns:
+        return F.count(F.lit(1)) if where is None else F.count_if(where)
+    lines = F.col(N_LINES) if where is None else F.when(where, F.col(N_LINES))
+    return F.coalesce(F.sum(lines), F.lit(0))
+
+
+def grouped_counts(view: DataFrame, groupings: Sequence[Sequence[str]]) -> list[DataFrame]:
+    """For each list of columns in ``groupings``, its groups with their number of lines, ``n_lines``.
+
+    All are counted in one pass over ``view`` and stored together.
+    """
+    columns = list(dict.fromkeys(c for g in groupings for c in g))
+    # Spark numbers a grouping by the columns it leaves out, the first as the highest bit.
+    ids = [sum(1 << i for i, c in enumerate(reversed(columns)) if c not in g) for g in groupings]
+    counts = view.groupingSets([[F.col(c) for c in g] for g in groupings], *columns).agg(
+        F.grouping_id().alias("_grouping"), F.count(F.lit(1)).alias(N_LINES)
+    )
+    stored = reliable_checkpoint(counts)
+    return [stored.where(F.col("_grouping") == i).select(*g, N_LINES) for i, g in zip(ids, groupings)]
 
 
 def schema_profile(df: DataFrame) -> DataFrame:
@@ -93,7 +130,7 @@ def demand_by_hour(view: DataFrame) -> DataFrame:
     return (
         view.filter(F.col("hour").isNotNull())
         .groupBy("hour")
-        .agg(F.count(F.lit(1)).cast("long").alias("rides"), F.count_if(completed()).cast("long").alias("completed"))
+        .agg(count_lines(view).cast("long").alias("rides"), count_lines(view, completed()).cast("long").alias("completed"))
         .select(F.col("hour").cast("int"), "rides", "completed")
         .orderBy("hour")
     )
@@ -111,7 +148,7 @@ def demand_by_weekday(view: DataFrame) -> DataFrame:
     counts = (
         view.filter(completed() & F.col("date").isNotNull())
         .groupBy(cal.iso_weekday(F.col("date")).alias("iso_weekday"))
-        .agg(F.count(F.lit(1)).alias("completed"))
+        .agg(count_lines(view).alias("completed"))
     )
     return (
         weekday_spine(view.sparkSession)
@@ -123,9 +160,9 @@ def demand_by_weekday(view: DataFrame) -> DataFrame:
 
 def status_distribution(view: DataFrame, status: str = "booking_status") -> DataFrame:
     """Count per non-NULL status with its share of known statuses and of all rows."""
-    totals = view.agg(F.count(F.lit(1)).alias("all"), F.count(status).alias("known"))
+    totals = view.agg(count_lines(view).alias("all"), count_lines(view, F.col(status).isNotNull()).alias("known"))
     all_rows, known = totals.select("all").scalar(), totals.select("known").scalar()
-    g = view.filter(F.col(status).isNotNull()).groupBy(status).agg(F.count(F.lit(1)).alias("rides"))
+    g = view.filter(F.col(status).isNotNull()).groupBy(status).agg(count_lines(view).alias("rides"))
     return g.select(
         F.col(status).alias("booking_status"),
         F.col("rides").cast("long"),
@@ -139,7 +176,7 @@ def vehicle_distribution(view: DataFrame) -> DataFrame:
     return (
         view.filter(F.col("vehicle_type").isNotNull())
         .groupBy("vehicle_type")
-        .agg(F.count(F.lit(1)).cast("long").alias("rides"))
+        .agg(count_lines(view).cast("long").alias("rides"))
         .orderBy(F.desc("rides"), "vehicle_type")
     )
 
@@ -149,14 +186,14 @@ def route_counts(view: DataFrame) -> DataFrame:
     return (
         view.filter(F.col("pickup_location").isNotNull() & F.col("drop_location").isNotNull())
         .groupBy("pickup_location", "drop_location")
-        .agg(F.count(F.lit(1)).alias("rides"))
+        .agg(count_lines(view).alias("rides"))
     )
 
 
 def route_concentration(view: DataFrame, top: int = 10) -> DataFrame:
     """Distinct routes, routes seen once, and the top routes' share of all rows."""
     counts = route_counts(view)
-    all_rows = view.agg(F.count(F.lit(1))).scalar()
+    all_rows = view.agg(count_lines(view)).scalar()
     top_sum = counts.orderBy(F.desc("rides")).limit(top).agg(F.sum("rides")).scalar()
     stats = counts.agg(F.count(F.lit(1)).alias("routes"), F.count_if(F.col("rides") == 1).alias("once"))
     return stats.select(
@@ -171,7 +208,7 @@ def top_pickups_by_rows(view: DataFrame, n: int = 5) -> DataFrame:
     return (
         view.filter(F.col("pickup_location").isNotNull())
         .groupBy("pickup_location")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(count_lines(view).alias("rows"))
         .orderBy(F.desc("rows"), "pickup_location")
         .limit(n)
     )
@@ -183,7 +220,7 @@ def hourly_profile_by_pickup(view: DataFrame, n: int = 5) -> DataFrame:
     counts = (
         keep_top_keys(view.filter(F.col("hour").isNotNull()), top, "pickup_location")
         .groupBy("pickup_location", "hour")
-        .agg(F.count(F.lit(1)).alias("rides"))
+        .agg(count_lines(view).alias("rides"))
     )
     spine = top.select("pickup_location", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
     return (
@@ -271,6 +308,39 @@ def extreme_tail(view: DataFrame, measures: Sequence[str] = ("booking_value", "a
     )
 
 
+def measure_profile(view: DataFrame, measures: Sequence[str] = BOX_MEASURES, k: float = 1.5) -> DataFrame:
+    """All figures of :func:`numeric_summary`, :func:`boxplot_stats`, :func:`iqr_outliers` and :func:`extreme_tail`.
+
+    One row per measure.  The table is read once, to count how often each value
+    occurs on completed rows; every figure follows from these counts.
+    """
+    values = measures_long(view.filter(completed()), measures).groupBy("measure", "value")
+    counts = reliable_checkpoint(values.agg(F.count(F.lit(1)).alias("cnt")))
+    qs = quantiles_of_counts(counts, measures, [0.25, 0.5, 0.75, 0.99, 0.999], ["q1", "median", "q3", "p99", "p999"])
+    means = counts.groupBy("measure").agg((F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean"))
+    iqr = F.col("q3") - F.col("q1")
+    limits = qs.join(means, "measure", "left").withColumns(
+        {"lower_fence": F.col("q1") - k * iqr, "upper_fence": F.col("q3") + k * iqr, "threshold": F.col("p999")}
+    )
+    value, cnt = F.col("value"), F.col("cnt")
+    low, high = value < F.col("lower_fence"), value > F.col("upper_fence")
+    spread = F.try_divide(F.sum(cnt * F.pow(value - F.col("mean"), 2)), F.sum(cnt) - 1)
+    figures = (
+        counts.join(F.broadcast(limits), "measure")  # one row for each measure
+        .groupBy("measure")
+        .agg(
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+            F.sqrt(spread).alias("stddev"),
+            F.min(F.when(~low, value)).alias("lower_whisker"),
+            F.max(F.when(~high, value)).alias("upper_whisker"),
+            F.sum(F.when(low | high, cnt)).alias("outliers"),
+            F.sum(F.when(value > F.col("threshold"), cnt)).alias("above"),
+        )
+    )
+    return limits.join(figures, "measure", "left").fillna(0, ["outliers", "above"])
+
+
 def histogram(view: DataFrame, col: str, bins: int) -> DataFrame:
     """Equal-width histogram of ``col`` on completed rows."""
     return equal_width_histogram(view.filter(completed()), col, bins)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ridelake.functions import calendar as cal
 from ridelake.operators.cleaning import completed
 from ridelake.operators.lookups import keep_top_keys
-from ridelake.operators.profiling import top_pickups_by_rows
+from ridelake.operators.profiling import count_lines, top_pickups_by_rows
 from ridelake.operators.ranking import with_row_index
 from ridelake.settings import FILE_ORDER
 
@@ -36,7 +36,7 @@ def top_pickups(view: DataFrame, n: int = 10) -> DataFrame:
     return (
         view.filter(completed() & F.col("pickup_location").isNotNull())
         .groupBy("pickup_location")
-        .agg(F.count(F.lit(1)).cast("long").alias("completed"))
+        .agg(count_lines(view).cast("long").alias("completed"))
         .orderBy(F.desc("completed"), "pickup_location")
         .limit(n)
     )
@@ -49,10 +49,10 @@ def top_routes_by_count(view: DataFrame, n: int = 20) -> DataFrame:
     """Most frequent ``pickup → drop`` labels over all rows (ties by label)."""
     route = F.concat(F.col("pickup_location"), F.lit(ARROW), F.col("drop_location"))
     return (
-        view.select(route.alias("route"))
+        view.withColumn("route", route)
         .filter(F.col("route").isNotNull())
         .groupBy("route")
-        .agg(F.count(F.lit(1)).cast("long").alias("rides"))
+        .agg(count_lines(view).cast("long").alias("rides"))
         .orderBy(F.desc("rides"), "route")
         .limit(n)
     )
@@ -94,7 +94,7 @@ def peak_hour_by_pickup(view: DataFrame, n: int = 5) -> DataFrame:
     counts = (
         keep_top_keys(view.filter(F.col("hour").isNotNull()), top, "pickup_location")
         .groupBy("pickup_location", "hour")
-        .agg(F.count(F.lit(1)).alias("rides"))
+        .agg(count_lines(view).alias("rides"))
     )
     best = F.max(F.struct(F.col("rides"), (-F.col("hour")).alias("neg_hour")))
     return (
@@ -114,7 +114,7 @@ def busiest_weekday(view: DataFrame) -> DataFrame:
     counts = (
         view.filter(F.col("date").isNotNull())
         .groupBy(cal.iso_weekday(F.col("date")).alias("d"))
-        .agg(F.count(F.lit(1)).alias("rides"))
+        .agg(count_lines(view).alias("rides"))
     )
     return (
         counts.orderBy(F.desc("rides"), "d")

@@ -6,6 +6,7 @@ stage wrote; a failing stage raises, so later stages never run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,18 +20,27 @@ from ridelake.sources.warehouse import Warehouse
 
 SILVER_TABLE = "silver"
 SILVER_EXPORT = "silver_csv"
+SILVER_AUDIT = "silver_audit"
 
 
-def load_silver_table(silver_rows: DataFrame, wh: Warehouse, name: str = SILVER_TABLE) -> DataFrame:
+def load_silver_table(
+    silver_rows: DataFrame,
+    wh: Warehouse,
+    name: str = SILVER_TABLE,
+    audit: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Replace the silver table with validated rows and return it read back.
 
     The rows are written once beside the current table and checked there
     (duplicate or NULL keys, over-long text); only a clean result becomes the
     table.  A load that fails at any point leaves the earlier table in place.
+    ``audit`` makes a report from the stored rows, which is kept beside them.
     """
     load = wh.begin()
     stored = load.replace(name, silver_rows, SILVER_SCHEMA)
     require_no_violations(silver_constraint_report(stored), "silver")
+    if audit:
+        load.replace(SILVER_AUDIT, audit(stored))
     load.publish()
     return stored
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from pathlib import Path
 
@@ -83,14 +83,17 @@ def _input_signature(spark: SparkSession, path: str) -> str:
 
 
 def build_layers(spark: SparkSession, raw: DataFrame, wh: Warehouse) -> Layers:
-    """raw -> silver table -> star tables, each validated before it is written."""
-    stored = nightly.load_silver_table(silver.raw_to_silver(raw), wh)
+    """raw -> silver table with its audit -> star tables, each validated before it is written."""
+    build = silver.build_silver(raw)
+    stored = nightly.load_silver_table(
+        build.silver, wh, audit=lambda rows: silver.cleaning_audit(raw, replace(build, silver=rows))
+    )
     star = gold.silver_to_gold(stored, wh)
     return Layers(warehouse=wh, silver=stored, star=star)
 
 
 def _complete(wh: Warehouse) -> bool:
-    return all(wh.exists(n) for n in ("silver", "dim_datetime", "dim_customer", "dim_location", "dim_ride", "fact_rides"))
+    return all(wh.exists(n) for n in ("silver", nightly.SILVER_AUDIT, "dim_datetime", "dim_customer", "dim_location", "dim_ride", "fact_rides"))
 
 
 def build_key(spark: SparkSession, data_dir: str) -> tuple:
@@ -637,4 +640,6 @@ def raw_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layer reconciliation, cleaning audit, fare shift and constraints stacked as rows."""
     L = layers(spark, data_dir)
-    return summary_reports.silver_validation_report(bookings(spark, data_dir), L.silver, L.star)
+    return summary_reports.silver_validation_report(
+        bookings(spark, data_dir), L.silver, L.star, L.warehouse.read(nightly.SILVER_AUDIT)
+    )
