@@ -10,7 +10,9 @@ Conventions shared by every report:
   window over all rows;
 * a report that needs no ride attribute does not join the ride dimension: every
   fact carries a ride key by construction, so ``ride_sk IS NOT NULL`` is the
-  same filter without the join.
+  same filter without the join;
+* reports by month, hour, weekday, route, vehicle and payment take stored totals
+  in place of the star, and then read no facts.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from ridelake.operators.lookups import star_join
 from ridelake.operators.ranking import reliable_checkpoint
 from ridelake.operators.shares import ratio_to_max
 from ridelake.plans.gold import Star
+from ridelake.plans.ride_totals import RideTotals, ride_figures
 from ridelake.settings import COMPLETED, MISSING_ID
 
 def flagged() -> Column:
@@ -48,6 +51,12 @@ def _with_route(star: Star, facts: DataFrame) -> DataFrame:
     return star_join(star_join(facts, pk, "pickup_sk"), dr, "drop_sk")
 
 
+def _timed(source: Star | RideTotals) -> DataFrame:
+    """Flagged rides with their hour, weekday and month."""
+    rides = source.timed() if isinstance(source, RideTotals) else _with_time(source, _facts(source).filter(flagged()))
+    return rides.filter(flagged())
+
+
 def _money(c: Column) -> Column:
     return round2(c).cast("double")
 
@@ -85,16 +94,10 @@ def executive_kpis(star: Star) -> DataFrame:
     )
 
 
-def monthly_performance(star: Star) -> DataFrame:
+def monthly_performance(star: Star | RideTotals) -> DataFrame:
     """Flagged rides per calendar month: volume, revenue, distance and rating."""
-    t = _with_time(star, _facts(star).filter(flagged()))
-    g = t.groupBy("year", "quarter", "month").agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.sum("amount").alias("_rev"),
-        exact_avg("amount").alias("_ticket"),
-        F.sum("distance_km").alias("_km"),
-        F.avg("driver_rating").alias("_rating"),
-    )
+    t = _timed(star)
+    g = t.groupBy("year", "quarter", "month").agg(*ride_figures(t))
     return g.select(
         F.col("year").cast("int"),
         F.col("quarter").cast("int"),
@@ -109,16 +112,10 @@ def monthly_performance(star: Star) -> DataFrame:
     ).orderBy("year", "month")
 
 
-def hourly_revenue(star: Star) -> DataFrame:
+def hourly_revenue(star: Star | RideTotals) -> DataFrame:
     """Flagged rides per hour of day with its day period."""
-    t = _with_time(star, _facts(star).filter(flagged()))
-    g = t.groupBy("hour").agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.sum("amount").alias("_rev"),
-        exact_avg("amount").alias("_ticket"),
-        F.sum("distance_km").alias("_km"),
-        F.avg("driver_rating").alias("_rating"),
-    )
+    t = _timed(star)
+    g = t.groupBy("hour").agg(*ride_figures(t))
     return g.select(
         F.col("hour").cast("int"),
         cal.day_period(F.col("hour")).alias("day_period"),
@@ -130,16 +127,10 @@ def hourly_revenue(star: Star) -> DataFrame:
     ).orderBy(F.desc("revenue"), "hour")
 
 
-def weekday_performance(star: Star) -> DataFrame:
+def weekday_performance(star: Star | RideTotals) -> DataFrame:
     """Flagged rides per ISO weekday, Monday first."""
-    t = _with_time(star, _facts(star).filter(flagged()))
-    g = t.groupBy("iso_weekday").agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.sum("amount").alias("_rev"),
-        exact_avg("amount").alias("_ticket"),
-        F.avg("distance_km").alias("_avg_km"),
-        F.avg("driver_rating").alias("_rating"),
-    )
+    t = _timed(star)
+    g = t.groupBy("iso_weekday").agg(*ride_figures(t))
     d = F.col("iso_weekday").cast("int")
     return g.select(
         d.alias("iso_weekday"),
@@ -153,19 +144,15 @@ def weekday_performance(star: Star) -> DataFrame:
     ).orderBy("iso_weekday")
 
 
-def _route_groups(star: Star) -> DataFrame:
-    t = _with_route(star, _facts(star).filter(flagged()))
-    return t.groupBy("origin", "destination").agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.sum("amount").alias("_rev"),
-        exact_avg("amount").alias("_ticket"),
-        F.avg("distance_km").alias("_avg_km"),
-        F.sum("distance_km").alias("_km"),
-        F.avg("driver_rating").alias("_rating"),
-    )
+def _route_groups(star: Star | RideTotals) -> DataFrame:
+    if isinstance(star, RideTotals):
+        t = star.routed().filter(flagged())
+    else:
+        t = _with_route(star, _facts(star).filter(flagged()))
+    return t.groupBy("origin", "destination").agg(*ride_figures(t))
 
 
-def top_routes_by_revenue(star: Star, n: int = 20) -> DataFrame:
+def top_routes_by_revenue(star: Star | RideTotals, n: int = 20) -> DataFrame:
     """The ``n`` directed routes with the highest flagged revenue (ties by name)."""
     top = _route_groups(star).orderBy(F.desc("_rev"), "origin", "destination").limit(n)
     return top.select(
@@ -181,7 +168,7 @@ def top_routes_by_revenue(star: Star, n: int = 20) -> DataFrame:
     ).orderBy(F.desc("_order"), "origin", "destination").drop("_order")
 
 
-def top_routes_unrounded(star: Star, n: int = 10) -> DataFrame:
+def top_routes_unrounded(star: Star | RideTotals, n: int = 10) -> DataFrame:
     """The ``n`` directed routes with the highest flagged revenue, unrounded."""
     top = _route_groups(star).orderBy(F.desc("_rev"), "origin", "destination").limit(n)
     return top.select(
@@ -224,21 +211,13 @@ def cancellation_impact(star: Star) -> DataFrame:
     ).orderBy(F.desc("rides"), "status", "driver_reason", "customer_reason")
 
 
-def vehicle_performance(star: Star) -> DataFrame:
+def vehicle_performance(star: Star | RideTotals) -> DataFrame:
     """Per vehicle type: volume, completion, flagged revenue and distance, rating of all rides."""
     r = star.rides()
     flag = F.coalesce(flagged(), F.lit(False))
-    amount = F.when(flag, F.col("amount"))
-    dist = F.when(flag, F.col("distance_km"))
-    g = r.groupBy("vehicle_type").agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.count_if(flag).alias("completed"),
-        F.sum(amount).alias("_rev"),
-        exact_avg(amount).alias("_ticket"),
-        F.avg(dist).alias("_avg_km"),
-        F.sum(dist).alias("_km"),
-        F.avg("driver_rating").alias("_rating"),
-    )
+    stands_for = F.col("rides") if isinstance(star, RideTotals) else F.lit(1)
+    completed = F.sum(F.when(flag, stands_for).otherwise(0)).alias("completed")
+    g = r.groupBy("vehicle_type").agg(*ride_figures(r, where=flag), completed)
     return g.select(
         "vehicle_type",
         F.col("rides").cast("long"),
@@ -252,14 +231,10 @@ def vehicle_performance(star: Star) -> DataFrame:
     ).orderBy(F.desc("revenue"), "vehicle_type")
 
 
-def payment_mix(star: Star) -> DataFrame:
+def payment_mix(star: Star | RideTotals) -> DataFrame:
     """Flagged rides and revenue per payment method with shares of the totals."""
-    g = star.rides().filter(flagged()).groupBy("payment_method").agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.sum("amount").alias("_rev"),
-        exact_avg("amount").alias("_ticket"),
-        F.avg("driver_rating").alias("_rating"),
-    )
+    r = star.rides().filter(flagged())
+    g = r.groupBy("payment_method").agg(*ride_figures(r))
     # Stored, so that the totals are taken from the groups and not from a second join.
     g = reliable_checkpoint(g)
     all_rides, all_rev = g.agg(F.sum("rides")).scalar(), g.agg(F.sum("_rev")).scalar()
@@ -304,23 +279,18 @@ def rating_bands(star: Star) -> DataFrame:
     ).orderBy("rating_band")
 
 
-def opportunity_matrix(star: Star, fractional_volume: bool = False) -> DataFrame:
+def opportunity_matrix(star: Star | RideTotals, fractional_volume: bool = False) -> DataFrame:
     """Weekday x day-period grid of flagged rides and revenue with an opportunity score.
 
     score = 50 * volume term + 50 * revenue / largest cell revenue.  The volume
     term is rides integer-divided by the largest cell's rides (so 1 only for the
     busiest cells) unless ``fractional_volume`` asks for the plain ratio.
     """
-    t = _with_time(star, _facts(star).filter(flagged()))
+    t = _timed(star)
     g = t.groupBy(
         F.col("iso_weekday"),
         cal.day_period_long(F.col("hour")).alias("day_period"),
-    ).agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.sum("amount").alias("_rev"),
-        exact_avg("amount").alias("_ticket"),
-        F.avg("driver_rating").alias("_rating"),
-    )
+    ).agg(*ride_figures(t))
     g = ratio_to_max(g, "rides", integer=not fractional_volume, name="_volume")
     g = ratio_to_max(g, "_rev", name="_value")
     volume, value = F.col("_volume"), F.col("_value")

@@ -22,7 +22,7 @@ from ridelake.operators import cleaning as C
 from ridelake.operators import dimensions, merge, quality, topk
 from ridelake.operators import profiling as P
 from ridelake.operators.ranking import reliable_checkpoint
-from ridelake.plans import gold, incremental, nightly, operations, reports, silver, summary_reports
+from ridelake.plans import gold, incremental, nightly, operations, reports, ride_totals, silver, summary_reports
 from ridelake.plans import validation as V
 from ridelake.schemas import (
     DIM_CUSTOMER_SCHEMA,
@@ -623,6 +623,18 @@ def insert_new_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental_star_load(spark, data_dir).select("booking_id", "batch")
 
 
+def monthly_performance_from_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly performance after a second load, added up from totals that each load of facts left.
+
+    Only the facts of the new load are read for it.
+    """
+    wh = _fresh_warehouse(spark, "ride-totals")
+    build_layers(spark, _earlier_lines(bookings(spark, data_dir)), wh)
+    ride_totals.update_totals(wh)
+    gold.extend_star(_silver(spark, data_dir), wh)
+    return reports.monthly_performance(ride_totals.update_totals(wh))
+
+
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nightly run from raw lines to the executive KPI row of the new star."""
     wh = _fresh_warehouse(spark, "nightly")
