@@ -22,7 +22,7 @@ from ridelake.operators import cleaning as C
 from ridelake.operators import dimensions, merge, quality, topk
 from ridelake.operators import profiling as P
 from ridelake.operators.ranking import reliable_checkpoint
-from ridelake.plans import gold, incremental, nightly, operations, reports, ride_totals, silver, summary_reports
+from ridelake.plans import gold, incremental, nightly, operations, reports, ride_totals, silver, sketches, summary_reports
 from ridelake.plans import validation as V
 from ridelake.schemas import (
     DIM_CUSTOMER_SCHEMA,
@@ -376,6 +376,19 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.iqr_outliers(_view(spark, data_dir))
 
 
+def quantiles_from_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of four measures on completed lines, kept up to date month by month with sketches.
+
+    Each month is read once; its sketches are merged with those of the months before.
+    """
+    wh, raw = _fresh_warehouse(spark, "sketches"), bookings(spark, data_dir)
+    month = F.date_format("received_at", "yyyy-MM")
+    names = [r.month for r in raw.select(month.alias("month")).distinct().collect()]  # one row for each month
+    for name in sorted(names, key=str):
+        sketches.add_sketches(silver.raw_view(raw.where(month.eqNullSafe(F.lit(name)))), wh, str(name))
+    return sketches.sketched_quantiles(wh)
+
+
 def extreme_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """0.999 quantile, values above it and maximum of fare and vehicle wait."""
     return P.extreme_tail(_view(spark, data_dir))
