@@ -104,7 +104,9 @@ def top_k_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 5) -> D
             out.append(found)
         return pa.array(out, kind)
 
-    met = stored.join(searching, ["dims", "block"]).select(F.explode(searched("members", "queries")).alias("hit"))
+    # Both sides are shuffled: the queries, copied for every block, look small to the optimizer, and a
+    # broadcast would gather all copies in one process.  One block is held while the queries pass it.
+    met = searching.join(stored.hint("merge"), ["dims", "block"]).select(F.explode(searched("members", "queries")).alias("hit"))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         met.select("hit.*")

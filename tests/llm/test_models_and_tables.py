@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ridelake.llm.language import identify_language, train_language
+from ridelake.llm import topk
 from ridelake.llm.common import bounded_sample, ticket_limit
 from ridelake.llm.perspectives import rotate_perspectives
 from ridelake.llm.queries import document_languages, document_toxicity
@@ -71,6 +72,15 @@ def test_top_k_equals_brute_force(spark):
     assert {tuple(r) for r in found} == expected
 
 
+def test_queries_copied_for_every_block_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(topk, "_BLOCK", 20)
+    vectors = spark.range(400).select(F.col("id").alias("vec_id"), F.array(F.col("id"), F.lit(1).cast("long")).alias("vector"))
+    found = top_k_inner_product(vectors, vectors.where("vec_id % 50 = 0"), k=1)
+    assert {(r.query_id, r.vec_id) for r in found.collect()} == {(0, 1)} | {(q, 399) for q in range(50, 400, 50)}
+    # The plan as it was run; sizes known only then can turn a shuffled join into a broadcast.
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_urls_by_rule_then_reputation(spark):
     urls = ["http://a.NET/x", "https://example.net/en/1", "http://b.example.com/de/?q", "x.org/fr/", None, "http://bad.org/1#f", "http://new.org", "http://x.net"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
