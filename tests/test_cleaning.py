@@ -68,6 +68,15 @@ def test_dedup_keeps_first_in_file_order(spark):
     assert len(b1) == 1 and b1[0].line_no == 1 and b1[0].customer_id == "C2"
 
 
+def test_rows_with_a_key_of_their_own_are_not_shuffled(spark):
+    lines = spark.range(0, 300, 1, 3).select(
+        F.when(F.col("id") % 100 < 90, F.col("id")).alias("k"), F.col("id").alias("line_no"), F.spark_partition_id().alias("part")
+    )
+    kept = C.dedup_keep_first(lines, ["k"], ["line_no"]).withColumn("now", F.spark_partition_id()).collect()
+    assert len(kept) == 271 and [r.line_no for r in kept if r.k is None] == [90]
+    assert all(r.part == r.now for r in kept if r.k is not None)
+
+
 def test_silver_golden_rows(spark):
     build = build_silver(golden_lines(spark))
     t = build.threshold.first()
