@@ -16,6 +16,9 @@ log = logging.getLogger(__name__)
 # Stand-in NULL marker for reading; no silver text contains this control character.
 NULL_MARKER = "\u0000"
 
+# Rows of one part file, about 100 MB.  Fields may hold line breaks, so a file is read by one task.
+ROWS_PER_FILE = 500_000
+
 # Error classes that mean "the source is not there" (and nothing else).
 _MISSING_SOURCE = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"}
 
@@ -26,10 +29,12 @@ def write_silver_csv(df: DataFrame, path: str) -> None:
     Fields with commas, quotes or line breaks are quoted and inner quotes
     doubled; NULL is an empty field and an empty text is ``""``; spaces around
     a value are kept.  Each task
-    writes its own part file, so the export scales with the cluster.
+    writes its own part files of at most :data:`ROWS_PER_FILE` rows, so writing and
+    reading the export scale with the cluster.
     """
     (
         df.write.mode("overwrite")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.merge import insert_if_absent, latest_per_key, upsert_scd1
 from ridelake.schemas import SILVER_SCHEMA
+from ridelake.sources import csv_export
 from ridelake.sources.csv_export import read_silver_csv, read_silver_with_fallback, write_silver_csv
 
 
@@ -33,6 +34,14 @@ def test_csv_round_trip(spark, tmp_path):
     assert sorted(back.collect()) == sorted(rows.collect())
 
 
+def test_csv_export_bounds_its_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_export, "ROWS_PER_FILE", 10)
+    rows = _silver_rows(spark).limit(1).crossJoin(spark.range(25)).drop("id").coalesce(1)
+    write_silver_csv(rows, str(tmp_path / "export"))
+    assert len(list((tmp_path / "export").glob("part-*.csv"))) == 3
+    assert read_silver_csv(spark, str(tmp_path / "export")).count() == 25
+
+
 def test_fallback_only_for_missing_table(spark, tmp_path):
     rows = _silver_rows(spark)
     write_silver_csv(rows, str(tmp_path / "export"))
