@@ -8,7 +8,7 @@ than one document reaches are sorted.
 * Texts that equal an earlier text as a whole are all repeat and go no further.
 * Every string of ``length`` bytes is filed under its anchor, the ``width`` bytes
   in it with the smallest hash.  Equal strings have equal anchors.  Neighbouring
-  strings mostly share theirs and travel as one piece.
+  strings mostly share theirs and travel as one piece, which is shuffled once.
 * The pieces of a group are documents of a small collection.  Its suffixes are
   sorted by inserting one symbol of every piece per round, last symbols first: the
   order after a round follows from the order before it and the symbols in front,
@@ -34,16 +34,27 @@ from ridelake.operators.ranking import reliable_checkpoint
 _ANCHOR = 16
 _SPAN = 1 << 22  # bytes of a text that are searched for anchors at a time
 _PLACE_BITS = np.uint64(24)
-# Pieces under one anchor beyond which they are cut into single strings, each its own anchor.
+# Anchors are told apart by so many bits; fewer take less room, and a chance meeting only costs time.
+_ANCHOR_MASK = (1 << 40) - 1
+_SUM_BITS = 23  # of a piece's checksum, so that it fits one number with its anchor
+_SUM_MASK = (1 << _SUM_BITS) - 1
+# Pieces under one anchor beyond which they are filed under wider anchors, and beyond which again as single strings.
 _CROWDED = 20_000
+_WIDER = 33
+_BLOCK_BYTES = 1 << 25  # of texts whose equal pieces are found before anything is shuffled
+_FILED = ["anchor", "doc_id", "at", "size", "piece"]
 # Bytes of pieces sorted together: every round passes over all of them, so they should fit a core's cache.
 _SORTED_BYTES = 1 << 17
 _MARK_BITS = 1 << 29  # of the largest bitmap of shared anchors
 
 
-def cut_pieces(text: bytes, length: int, width: int = _ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, start and end of each piece of a text; together they hold every string of ``length`` bytes."""
-    anchors, starts, ends = [], [], []
+def cut_pieces(text: bytes, length: int, width: int = _ANCHOR) -> tuple[np.ndarray, ...]:
+    """Anchor hash, start, end and a short checksum of each piece of a text.
+
+    Together the pieces hold every string of ``length`` bytes.  The checksum covers a piece's
+    first and last bytes and tells most different pieces apart.
+    """
+    anchors, starts, ends, sums = [], [], [], []
     for at in range(0, len(text) - length + 1, _SPAN):
         part = text[at : at + _SPAN + length - 1] + bytes(8)
         n = len(part) - 8 - width + 1
@@ -63,25 +74,31 @@ def cut_pieces(text: bytes, length: int, width: int = _ANCHOR) -> tuple[np.ndarr
             reach += step
         place = (low & np.uint64((1 << 24) - 1)).astype(np.int64)
         first = np.flatnonzero(np.r_[True, np.diff(place) != 0])
-        anchors.append(value[place[first]].view(np.int64))
+        anchors.append(value[place[first]].view(np.int64) & _ANCHOR_MASK)
         starts.append(at + first)
-        ends.append(at + np.r_[first[1:], len(place)] + length - 1)
+        last = np.r_[first[1:], len(place)] + length - 1
+        ends.append(at + last)
+        sums.append((value[first] + np.uint64(3) * value[last - width]).view(np.int64) & _SUM_MASK)
     if not anchors:
-        return (np.zeros(0, np.int64),) * 3
-    return np.concatenate(anchors), np.concatenate(starts), np.concatenate(ends)
+        return (np.zeros(0, np.int64),) * 4
+    return tuple(np.concatenate(x) for x in (anchors, starts, ends, sums))
 
 
 def sort_suffixes(pieces: list[bytes]) -> np.ndarray:
     """Starts of all suffixes of the joined pieces in sorted order, one symbol of each piece a round."""
     text = np.frombuffer(b"".join(pieces), np.uint8)
-    ends = np.cumsum([len(p) for p in pieces])
-    opening = np.zeros(len(text) + 1, bool)
-    opening[ends - [len(p) for p in pieces]] = True
+    sizes = np.array([len(p) for p in pieces])
+    ends = np.cumsum(sizes)
+    # The symbol in front of every start; pieces that are inserted as a whole sort last and are cut off.
+    over = int(text.max()) + 1
+    front = np.r_[text[:1], text].astype(np.min_scalar_type(over))
+    front[ends - sizes] = over
+    whole = np.cumsum(np.bincount(sizes))
     # ``rows`` are starts; a piece's empty suffix starts at its end and sorts before all others.
     rows = np.zeros(0, np.int64)
-    for _ in range(max(map(len, pieces))):
-        before = np.r_[ends, rows[~opening[rows]]] - 1
-        rows = before[np.argsort(text[before], kind="stable")]
+    for done in range(sizes.max()):
+        order = np.argsort(np.concatenate([text[ends - 1], front[rows]]), kind="stable")
+        rows = np.concatenate([ends, rows])[order[: len(order) - whole[done]]] - 1
     return rows
 
 
@@ -114,12 +131,6 @@ def first_owners(pieces: list[bytes], owners: np.ndarray, length: int) -> tuple[
     return holder, starts[low] - begin[holder], last + 1 - begin[holder], mine[low]
 
 
-def _lists(sizes: np.ndarray, **fields: pa.Array) -> pa.Array:
-    """An array of lists of structs with the given list sizes and flat fields."""
-    offsets = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
-
-
 def _marks(anchors: DataFrame) -> np.ndarray:
     """A bitmap of stored anchor hashes.
 
@@ -135,70 +146,144 @@ def _marks(anchors: DataFrame) -> np.ndarray:
     return marks.reshape(-1)
 
 
-def _pieces(texts: DataFrame, length: int, width: int, marks: np.ndarray | None = None) -> DataFrame:
-    """Rows of ``doc_id``, ``at``, ``bytes`` cut into ``doc_id``, ``at``, ``anchor`` and ``piece``; ``marks``: only of these anchors."""
-
-    @arrow_udf("array<struct<at:long,anchor:long,piece:binary>>")
-    def cut(texts: pa.Array) -> pa.Array:
-        none = np.zeros(0, np.int64)
-        sizes, at, anchors, pieces = [], [none], [none], []
-        for text in texts:
-            text = text.as_py() or b""
-            anchor, start, end = cut_pieces(text, length, width)
-            if marks is not None:
-                place = anchor & (8 * len(marks) - 1)
-                met = np.flatnonzero(marks[place >> 3] >> (place & 7) & 1)
-                anchor, start, end = anchor[met], start[met], end[met]
-            sizes.append(len(start))
-            at.append(start)
-            anchors.append(anchor)
-            pieces += [text[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]
-        return _lists(
-            np.array(sizes, np.int64),
-            at=pa.array(np.concatenate(at)),
-            anchor=pa.array(np.concatenate(anchors)),
-            piece=pa.array(pieces, pa.binary()),
-        )
-
-    return texts.select("doc_id", F.col("at").alias("base"), F.explode(cut("bytes")).alias("p")).select(
-        "doc_id", (F.col("base") + F.col("p.at")).alias("at"), "p.anchor", "p.piece"
-    )
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of ``doc_id`` and ``bytes``, cut between texts where they hold over ``_BLOCK_BYTES``."""
+    for batch in batches:
+        filled = np.r_[0, np.cumsum(pc.binary_length(batch.column(1)).to_numpy())]
+        at = 0
+        while at < batch.num_rows:
+            end = max(at + 1, int(np.searchsorted(filled, filled[at] + _BLOCK_BYTES, "right")) - 1)
+            yield batch.slice(at, end - at)
+            at = end
 
 
 def _anchors(texts: DataFrame, length: int) -> DataFrame:
-    """The distinct anchor hashes of every text."""
-
-    @arrow_udf("array<long>")
-    def anchors(texts: pa.Array) -> pa.Array:
-        found = [np.unique(cut_pieces(t.as_py() or b"", length)[0]) for t in texts]
-        offsets = np.r_[0, np.cumsum([len(f) for f in found])].astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*found, np.zeros(0, np.int64)])))
-
-    return texts.select(F.explode(anchors("bytes")).alias("anchor"))
+    """``anchor`` and ``count``, about the number of different pieces that each block of texts has under it.
 
+    The count is at least 2 for an anchor in several texts.  For one in a single text it is 1, or
+    more when dozens of pieces share it.
+    """
 
-def _owners(distinct: DataFrame, length: int) -> DataFrame:
-    """``anchor``, ``piece`` and ``runs`` for distinct pieces with their first ``owner``."""
-    schema = "anchor long, piece binary, runs array<struct<low:int,high:int,owner:long>>"
+    def counted(block: pa.RecordBatch) -> pa.RecordBatch:
+        cut = [cut_pieces(text.as_py(), length) for text in block.column(1)]
+        text = np.repeat(np.arange(len(cut)), [len(c[0]) for c in cut])
+        key = np.concatenate([c[0] for c in cut]) << _SUM_BITS | np.concatenate([c[3] for c in cut])
+        order = np.argsort(key)
+        key, text = key[order], text[order]
+        anchor = key >> _SUM_BITS
+        first = np.flatnonzero(np.r_[True, np.diff(anchor) != 0])
+        kinds = np.add.reduceat(np.r_[True, np.diff(key) != 0].astype(np.int64), first)
+        several = np.minimum.reduceat(text, first) < np.maximum.reduceat(text, first)
+        count = np.where(several, np.maximum(kinds, 2), 1 + kinds // 16)
+        return pa.RecordBatch.from_arrays([pa.array(anchor[first]), pa.array(count)], ["anchor", "count"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(counted, _blocks(batches))
+
+    counts = texts.select("doc_id", "bytes").mapInArrow(count, "anchor long, count long")
+    return counts.groupBy("anchor").agg(F.sum("count").alias("count"))
+
+
+def _united(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Disjoint ranges in rising order that cover the same places as the given ones."""
+    order = np.argsort(start, kind="stable")
+    start, end = start[order], np.maximum.accumulate(end[order])
+    new = np.flatnonzero(np.r_[True, start[1:] > end[:-1]])
+    return start[new], end[np.r_[new[1:] - 1, len(end) - 1]]
+
+
+def _filed(texts: DataFrame, length: int, marks: np.ndarray, crowded: list[np.ndarray], refiled: bool = False) -> DataFrame:
+    """Rows of ``doc_id`` and ``bytes`` cut into the pieces under the anchors in ``marks``.
+
+    Pieces under anchors in ``crowded[0]`` are cut again with wider anchors, those under
+    ``crowded[1]`` into single strings; with ``refiled`` only these are returned.  Texts are
+    taken in blocks.  A piece that an earlier document of its block holds is all repeat
+    already: such places are united and come with their ``size`` and without a ``piece``.
+    """
+    widths = (_WIDER, length)
+
+    def cut(text: bytes) -> Iterator[tuple[int, int, int]]:
+        anchor, start, end, _ = cut_pieces(text, length)
+        place = anchor & (8 * len(marks) - 1)
+        met = np.flatnonzero(marks[place >> 3] >> (place & 7) & 1)
+        anchor, start, end = anchor[met], start[met], end[met]
+        for width, full in zip(widths, crowded, strict=False):
+            again = np.isin(anchor, full)
+            if not refiled or width != widths[0]:
+                yield from zip(anchor[~again].tolist(), start[~again].tolist(), end[~again].tolist(), strict=True)
+            parts = [(s, cut_pieces(text[s:e], length, width)) for s, e in zip(start[again].tolist(), end[again].tolist(), strict=True)]
+            none = np.zeros(0, np.int64)
+            anchor = np.concatenate([none, *[p[0] for _, p in parts]])
+            start, end = (np.concatenate([none, *[s + p[i] for s, p in parts]]) for i in (1, 2))
+        yield from zip(anchor.tolist(), start.tolist(), end.tolist(), strict=True)
+
+    def filed(block: pa.RecordBatch) -> pa.RecordBatch:
+        docs, texts = block.column(0).to_numpy(), block.column(1)
+        holder: dict[bytes, int] = {}
+        rows, held = [], []
+        for i in np.argsort(docs, kind="stable").tolist():
+            doc, text, spans = int(docs[i]), texts[i].as_py(), []
+            for anchor, start, end in cut(text):
+                piece = text[start:end]
+                if holder.setdefault(piece, doc) == doc:
+                    rows.append((anchor, doc, start, None, piece))
+                else:
+                    spans.append((start, end))
+            if spans:
+                start, end = _united(*np.array(spans).T)
+                held += [(doc, doc, a, b - a, None) for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+        columns = list(zip(*rows, *held, strict=True)) or [()] * len(_FILED)
+        types = [pa.int64()] * 4 + [pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], _FILED)
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(filed, _blocks(batches))
+
+    return texts.select("doc_id", "bytes").mapInArrow(file, "anchor long, doc_id long, at long, size long, piece binary")
+
+
+def _crowded(anchors: DataFrame) -> np.ndarray:
+    """The anchors with more than ``_CROWDED`` pieces; a few for every million pieces."""
+    return np.array([r.anchor for r in anchors.where(F.col("count") > _CROWDED).select("anchor").collect()], np.int64)
+
+
+def _repeats(filed: DataFrame, length: int) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of the places in filed pieces that a smaller ``doc_id`` holds too."""
 
     def solved(block: pa.RecordBatch) -> pa.RecordBatch:
-        anchor, owner = (block.column(i).to_numpy() for i in (0, 2))
-        pieces = block.column(1).to_pylist()
-        # A piece alone under its anchor shares no string with another and needs no sorting.
-        same = np.diff(anchor) == 0
-        shared = np.r_[False, same] | np.r_[same, False]
-        alone = np.flatnonzero(~shared)
-        sizes = np.array([len(p) for p in pieces])
-        runs = [(alone, np.zeros(len(alone), np.int64), sizes[alone] - length + 1, owner[alone])]
-        if shared.any():
-            sort = np.flatnonzero(shared)
-            piece, *found = first_owners([pieces[i] for i in sort], owner[sort], length)
-            runs.append((sort[piece], *found))
-        piece, low, high, first = (np.concatenate(c) for c in zip(*runs, strict=True))
-        order = np.argsort(piece, kind="stable")
-        low, high = (pa.array(x[order].astype(np.int32)) for x in (low, high))
-        listed = _lists(np.bincount(piece, minlength=len(pieces)), low=low, high=high, owner=pa.array(first[order]))
-        return pa.RecordBatch.from_arrays([block.column(0), block.column(1), listed], ["anchor", "piece", "runs"])
+        known = block.filter(pc.is_null(block.column(4)))
+        doc, start, size = (known.column(i).to_numpy() for i in (1, 2, 3))
+        found = [(doc, start, start + size)]
+        rows = block.filter(pc.is_valid(block.column(4)))
+        if len(rows):
+            anchor, doc, at = (rows.column(i).to_numpy() for i in range(3))
+            coded = rows.column(4).dictionary_encode()
+            code, pieces = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+            owner = np.full(len(pieces), np.iinfo(np.int64).max)
+            np.minimum.at(owner, code, doc)
+            group = np.zeros(len(pieces), np.int64)
+            group[code] = anchor
+            # A piece alone under its anchor shares no string with another and needs no sorting.
+            _, of, members = np.unique(group, return_inverse=True, return_counts=True)
+            alone, sort = np.flatnonzero(members[of] == 1), np.flatnonzero(members[of] > 1)
+            sizes = np.array([len(p) for p in pieces])
+            runs = [(alone, np.zeros(len(alone), np.int64), sizes[alone] - length + 1, owner[alone])]
+            if len(sort):
+                piece, *first = first_owners([pieces[i] for i in sort], owner[sort], length)
+                runs.append((sort[piece], *first))
+            piece, low, high, first = (np.concatenate(c) for c in zip(*runs, strict=True))
+            order = np.argsort(piece, kind="stable")
+            low, high, first = low[order], high[order], first[order]
+            # Every row takes all runs of its piece.
+            count = np.bincount(piece, minlength=len(pieces))
+            begin, each = (np.cumsum(count) - count)[code], count[code]
+            row = np.repeat(np.arange(len(code)), each)
+            run = np.arange(len(row)) + (begin - (np.cumsum(each) - each))[row]
+            hit = first[run] < doc[row]
+            row, run = row[hit], run[hit]
+            found.append((doc[row], at[row] + low[run], at[row] + high[run] + length - 1))
+        columns = [pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found, strict=True)]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end"])
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -206,7 +291,7 @@ def _owners(distinct: DataFrame, length: int) -> DataFrame:
             rows = pa.concat_batches([rest, batch]) if rest is not None else batch
             # A block ends only between anchors, and the last anchor may go on in the next batch.
             ends = np.flatnonzero(np.diff(rows.column(0).to_numpy())) + 1
-            filled = np.r_[0, np.cumsum(pc.binary_length(rows.column(1)).to_numpy())]
+            filled = np.r_[0, np.cumsum(pc.fill_null(pc.binary_length(rows.column(4)), 0).to_numpy())]
             at = 0
             while (i := np.searchsorted(filled[ends], filled[at] + _SORTED_BYTES)) < len(ends):
                 yield solved(rows.slice(at, ends[i] - at))
@@ -215,12 +300,7 @@ def _owners(distinct: DataFrame, length: int) -> DataFrame:
         if rest is not None and len(rest):
             yield solved(rest)
 
-    grouped = distinct.select("anchor", "piece", "owner").repartition("anchor").sortWithinPartitions("anchor")
-    return grouped.mapInArrow(solve, schema)
-
-
-def _by_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("checksum", F.xxhash64("piece")).drop("piece")
+    return filed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(solve, "doc_id long, start long, end long")
 
 
 def _copies(texts: DataFrame) -> DataFrame:
@@ -240,48 +320,25 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
     Returns ``doc_id`` and ``spans``, an array of disjoint (``start``, ``end``)
     byte ranges in rising order; documents without repeats have no row.
     """
-    texts = documents.select("doc_id", F.lit(0).cast("long").alias("at"), F.col("text").cast("binary").alias("bytes"))
-    texts = texts.where(F.octet_length("bytes") >= length)
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("bytes"))
+    texts = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("bytes") >= length))
     copies = reliable_checkpoint(_copies(texts))
     known = broadcast_if_small(copies.select("doc_id", "whole"), 64)
     texts = texts.withColumn("whole", _whole()).join(known, ["doc_id", "whole"], "left_anti").drop("whole")
-    shared = reliable_checkpoint(_anchors(texts, length).groupBy("anchor").count().where("count > 1").select("anchor"))
-    # Tested where texts are cut, so that only pieces that can repeat leave the task.
-    # They are cut again below instead of being stored: together they are larger than the texts.
-    met = _pieces(texts, length, _ANCHOR, _marks(shared))
-
-    def first_pieces(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("anchor", "piece").agg(F.min("doc_id").alias("owner"))
-
-    distinct = reliable_checkpoint(first_pieces(met))
-    crowded = reliable_checkpoint(distinct.groupBy("anchor").count().where(F.col("count") > _CROWDED).select("anchor"))
-    few = broadcast_if_small(crowded, 16)
-    split = met.join(few, "anchor", "left_semi").select("doc_id", "at", F.col("piece").alias("bytes"))
-    single = _pieces(split, length, length)
-    owners = _owners(distinct.join(few, "anchor", "left_anti"), length)
-    # Joined by checksum, so that the pieces themselves are not shuffled again.
-    found = _by_checksum(met).join(_by_checksum(owners), ["anchor", "checksum"]).select("doc_id", "at", F.explode("runs").alias("run"))
-    found = found.where(F.col("run.owner") < F.col("doc_id")).select(
-        "doc_id", (F.col("at") + F.col("run.low")).alias("start"), (F.col("at") + F.col("run.high") + (length - 1)).alias("end")
-    )
-    if crowded.count():
-        alone = reliable_checkpoint(single)
-        again = _by_checksum(alone).join(_by_checksum(_owners(first_pieces(alone), length)), ["anchor", "checksum"])
-        again = again.where(F.col("runs")[0]["owner"] < F.col("doc_id"))
-        found = found.union(again.select("doc_id", F.col("at").alias("start"), (F.col("at") + length).alias("end")))
-
+    shared = reliable_checkpoint(_anchors(texts, length).where("count > 1"))
+    # Tested where texts are cut, so that only pieces that can repeat leave the task, and each goes to its anchor once.
+    marks, crowded = _marks(shared), [full for full in [_crowded(shared)] if len(full)]
+    if crowded:
+        crowded.append(_crowded(_filed(texts, length, marks, crowded, refiled=True).where("piece IS NOT NULL").groupBy("anchor").count()))
+    found = _repeats(_filed(texts, length, marks, crowded), length)
     found = found.union(copies.select("doc_id", F.lit(0).cast("long"), "end"))
 
     @arrow_udf("array<struct<start:long,end:long>>")
     def merged(spans: pa.Array) -> pa.Array:
         out = []
         for row in spans:
-            start, end = (row.values.field(f).to_numpy() for f in ("start", "end"))
-            order = np.argsort(start, kind="stable")
-            start, end = start[order], np.maximum.accumulate(end[order])
-            new = np.flatnonzero(np.r_[True, start[1:] > end[:-1]])
-            last = np.r_[new[1:] - 1, len(end) - 1]
-            out.append([{"start": int(a), "end": int(b)} for a, b in zip(start[new], end[last], strict=True)])
+            start, end = _united(*(row.values.field(f).to_numpy() for f in ("start", "end")))
+            out.append([{"start": int(a), "end": int(b)} for a, b in zip(start, end, strict=True)])
         return pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
 
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("all")).select("doc_id", merged("all").alias("spans"))

@@ -193,6 +193,15 @@ def test_repeated_bytes_equal_brute_force(spark, monkeypatch, crowded):
     assert cut_repeats(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_equal_pieces_of_a_block_are_filed_once(spark):
+    shared = prose(5, 60)
+    texts = documents(spark, [f"{i} {shared}" for i in range(20)]).coalesce(1).select("doc_id", F.col("text").cast("binary").alias("bytes"))
+    rows = repeated_text._filed(texts, 50, np.full(1 << 12, 255, np.uint8), []).collect()
+    pieces = [r.piece for r in rows if r.piece is not None]
+    assert len(pieces) == len(set(pieces))
+    assert {r.doc_id for r in rows if r.piece is None and r.size > len(shared) - 100} == set(range(1, 20))
+
+
 def test_repeated_bytes_of_stored_documents(spark, data_root):
     folder = str(data_root / "odd")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()}
