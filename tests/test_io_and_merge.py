@@ -129,3 +129,16 @@ def test_a_new_session_does_not_reuse_an_old_build(spark, data_root, monkeypatch
     assert Q.layers(spark, folder).warehouse.root == first
     monkeypatch.setattr(Q, "_BUILT", {})
     assert Q.layers(spark, folder).warehouse.root != first
+
+
+def test_reports_of_silver_build_no_star(spark, data_root, monkeypatch):
+    from ridelake import queries as Q
+
+    monkeypatch.setattr(Q, "_BUILT", {})
+    folder = str(data_root / "sf0.001")
+    keys = Q.assign_surrogate_keys(spark, folder)
+    (root,) = Q._BUILT.values()
+    assert not Q.Warehouse(spark, root).exists("fact_rides")
+    built = Q.layers(spark, folder)
+    assert built.warehouse.root == root
+    assert built.star.dim_customer.count() == keys.count() and built.star.fact_rides.count() == built.silver.count()
