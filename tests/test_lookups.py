@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ridelake import queries as Q
-from ridelake.operators import lookups
+from ridelake.operators import dimensions, lookups
+from ridelake.operators.ranking import reliable_checkpoint
 from ridelake.plans import gold
 
 
@@ -55,6 +56,30 @@ def test_facts_read_silver_once(spark, data_root, monkeypatch):
     assert sorted(map(str, fact.drop("loaded_at", "booking_sk").collect())) == expected
 
 
+def test_facts_find_large_dimensions_without_a_join(spark, data_root, monkeypatch):
+    built = Q.layers(spark, str(data_root / "odd"))
+    dims = {name: df for name, df in built.star.tables().items() if name != "fact_rides"}
+    monkeypatch.setattr(lookups, "BROADCAST_BYTE_LIMIT", 0)
+    plan = gold.build_fact(built.silver, dims)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+
+
+def test_values_that_would_share_a_key_are_told_apart(spark, monkeypatch):
+    # Made-up attributes; NULL stands in different places, and three keys must do for five values.
+    values = [("a", None), (None, "a"), ("b", "c"), (None, None), ("d", None)]
+    rows = spark.createDataFrame(values, "k string, k2 string")
+    assert rows.select(lookups.derived_key(["k", "k2"])).distinct().count() == 5
+    few = lambda on: F.pmod(F.xxhash64(*on), F.lit(3)) + 1
+    monkeypatch.setattr(lookups, "derived_key", few)
+    monkeypatch.setattr(dimensions, "derived_key", few)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTE_LIMIT", 0)
+    dim = dimensions.store_with_derived_keys(rows, ["k", "k2"], "sk", reliable_checkpoint)
+    keys = {(r.k, r.k2): r.sk for r in dim.collect()}
+    assert len(keys) == len(set(keys.values())) == 5
+    found = lookups.lookup_key(rows, dim, ["k", "k2"], "sk", dim_rows=5, null_safe=True, complete=True)
+    assert {(r.k, r.k2): r.sk for r in found.collect()} == keys
+
+
 def test_plain_keys_do_not_match_null(spark):
     probe, dim = _data(spark)
     out = lookups.lookup_key(probe.select("k"), dim.select("k", "sk"), ["k"], "sk", dim_rows=4)
