@@ -35,6 +35,7 @@ _SPELT_LOG_PROB = -20.0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _CHUNK_CHARS = 250_000
 _CACHED_EDGES = 2_000_000
+_SLOT_BITS = 20  # of the hash table of branches
 
 
 def load_pieces(model_file: str | None = None) -> Pieces:
@@ -98,7 +99,7 @@ class PieceLattice:
     Every character of a unit ends a node.  The edges into a node are stored in a
     row with their cumulated probabilities, the last of which is 1.  Pieces are found by walking a prefix
     tree from all characters at once; its branches are stored as sorted
-    (state, character) numbers.
+    (state, character) numbers, and a hash table says where most of them are.
     """
 
     def __init__(self, pieces: Pieces, sharpness: float):
@@ -116,6 +117,10 @@ class PieceLattice:
                 ends[state] = i, log_prob * sharpness
         self.branch = np.array(sorted(branches), np.int64)
         self.target = np.array([branches[b] for b in self.branch.tolist()], np.int64)
+        home = self._home(self.branch)
+        self.slot = np.zeros(1 << _SLOT_BITS, np.int32)
+        self.slot[home] = np.arange(len(home))
+        self.crowded = np.bincount(home, minlength=len(self.slot)) > 1
         self.piece_at = np.full(len(branches) + 1, -1, np.int32)
         self.log_prob = np.zeros(len(branches) + 1)
         for state, (i, log_prob) in ends.items():
@@ -131,6 +136,21 @@ class PieceLattice:
         self.first = _Column(np.int32)  # of each node: its first edge
         self.chance, self.previous, self.piece = _Column(np.float32), _Column(np.int32), _Column(np.int32)
 
+    @staticmethod
+    def _home(steps: np.ndarray) -> np.ndarray:
+        """The slot of each (state, character) number."""
+        return (steps.view(np.uint64) * _STEP >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+    def _branches(self, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each (state, character) number among the branches, and whether it is one."""
+        home = self._home(steps)
+        place = self.slot[home]
+        ok = self.branch[place] == steps
+        unsure = np.flatnonzero(self.crowded[home] & ~ok)  # the slot holds one of several branches
+        place[unsure] = np.minimum(np.searchsorted(self.branch, steps[unsure]), len(self.branch) - 1)
+        ok[unsure] = self.branch[place[unsure]] == steps[unsure]
+        return place, ok
+
     def _edges(self, codes: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start, end, piece and log probability of all pieces in the characters; ``limit``: the end of each one's unit.
 
@@ -140,9 +160,7 @@ class PieceLattice:
         start, state, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), []
         at, alone = start, np.zeros(len(codes), bool)
         while len(at):
-            step = state << 21 | codes[at]
-            branch = np.minimum(np.searchsorted(self.branch, step), len(self.branch) - 1)
-            ok = self.branch[branch] == step
+            branch, ok = self._branches(state << 21 | codes[at])
             start, at, state = start[ok], at[ok] + 1, self.target[branch[ok]]
             whole = self.piece_at[state] >= 0
             found.append((start[whole], at[whole], self.piece_at[state[whole]], self.log_prob[state[whole]]))
@@ -231,7 +249,7 @@ class PieceLattice:
             self._forget()
         known, sizes, at = len(self.numbers), [], []
         for units in parts:
-            at += [self.numbers[unit] for unit in units]
+            at += map(self.numbers.__getitem__, units)
             sizes.append(len(units))
         if len(self.numbers) > known:
             self.add(list(islice(self.numbers, known, None)))

@@ -215,3 +215,13 @@ def test_long_texts_are_sampled_in_parts(monkeypatch):
     monkeypatch.setattr(piece_sampling, "_CHUNK_CHARS", 100)
     parts = lattice.sample(keys, [text, None])
     assert (whole[0] == parts[0]).all() and (whole[1] == parts[1]).all() and parts[1][1] == 0
+
+
+def test_branches_are_found_in_a_crowded_table(monkeypatch):
+    pieces, text = load_pieces(), "Crowded slots, naïve 日本 words  and more of them"
+    ids, sizes = PieceLattice(pieces, 1.0).sample(np.arange(9), [text] * 9)
+    monkeypatch.setattr(piece_sampling, "_SLOT_BITS", 4)
+    crowded = PieceLattice(pieces, 1.0)
+    assert len(crowded.slot) == 16 and crowded.crowded.all()
+    found, counts = crowded.sample(np.arange(9), [text] * 9)
+    assert found.tolist() == ids.tolist() and counts.tolist() == sizes.tolist()
