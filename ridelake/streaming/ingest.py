@@ -30,6 +30,8 @@ from ridelake.schemas import RAW_TEXT_COLUMNS
 
 BATCH_COLUMN = "batch_id"
 KEY_COLUMN = "booking_key"
+# Size of the files that one batch takes.
+BATCH_BYTES = 1 << 30
 
 RAW_LINE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in RAW_TEXT_COLUMNS]
@@ -87,7 +89,7 @@ def start_bronze_ingest(
     landing_path: str,
     bronze_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int = 64,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     schema: T.StructType = RAW_LINE_SCHEMA,
 ) -> StreamingQuery:
@@ -95,10 +97,15 @@ def start_bronze_ingest(
 
     ``available_now`` processes every file present and then stops (run it on
     a schedule); otherwise the query keeps polling for new files.
+
+    A batch takes files of :data:`BATCH_BYTES` together, or ``max_files_per_trigger`` of
+    them.  Every batch is compared with all stored keys, so many small files
+    shouldn't make many batches.
     """
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
     stream = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option(*limit)
         .option("recursiveFileLookup", True)
         .parquet(landing_path)
     )
