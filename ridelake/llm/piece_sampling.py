@@ -33,7 +33,8 @@ _UNIT = re.compile(r"\n| *[^ \n]+| +")
 _BETWEEN_UNITS = re.compile(r"\n|(?<=[^ \n]) ")
 _SPELT_LOG_PROB = -20.0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_CHUNK_CHARS = 250_000
+_CHUNK_CHARS = 1 << 16
+_SLICE_BYTES = 1 << 20  # of texts that are cut and spelt at a time
 _CACHED_EDGES = 2_000_000
 _SLOT_BITS = 20  # of the hash table of branches
 
@@ -298,6 +299,26 @@ def _decoded(lists: pa.Array, pieces: Pieces) -> pa.Array:
     return pc.utf8_slice_codeunits(pc.binary_join(spelt, b"").cast(pa.string()), 1)
 
 
+def _sampled_and_decoded(keys: pa.Array, texts: pa.Array, pieces: Pieces, sharpness: float) -> pa.Array:
+    found = []
+    for rows in _slices(texts):
+        lists = _sampled(keys[rows], texts[rows], pieces, sharpness)
+        found.append(pa.StructArray.from_arrays([lists, _decoded(lists, pieces)], ["pieces", "decoded"]))
+    kind = pa.struct([("pieces", pa.list_(pa.int32())), ("decoded", pa.string())])
+    return pa.concat_arrays(found) if found else pa.array([], kind)
+
+
+def _slices(texts: pa.Array) -> Iterator[slice]:
+    """The rows of a batch in runs of about a megabyte; a longer text is a run of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + _SLICE_BYTES, "right")))
+        yield slice(first, last)
+        first = last
+
+
 def sample_pieces(key: Column, text: Column, pieces: Pieces, sharpness: float = 1.0) -> Column:
     """Piece ids of one segmentation of each text, drawn with the long ``key`` as its seed.
 
@@ -328,13 +349,13 @@ def decode_pieces(ids: Column, pieces: Pieces) -> Column:
 def sample_and_decode(key: Column, text: Column, pieces: Pieces, sharpness: float = 1.0) -> Column:
     """A struct of ``sample_pieces`` as ``pieces`` and their decoding as ``decoded``.
 
-    Both come from one Python worker, which takes half the memory of two columns.
+    Both come from one Python worker, which takes half the memory of two columns, and
+    from a few rows at a time, so what is needed in between doesn't grow with the batch.
     """
 
     @arrow_udf("struct<pieces:array<int>,decoded:string>")
     def both(keys: pa.Array, texts: pa.Array) -> pa.Array:
-        lists = _sampled(keys, texts, pieces, sharpness)
-        found = pa.StructArray.from_arrays([lists, _decoded(lists, pieces)], ["pieces", "decoded"])
+        found = _sampled_and_decoded(keys, texts, pieces, sharpness)
         pa.default_memory_pool().release_unused()
         return found
 

@@ -7,6 +7,7 @@ import itertools
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -225,3 +226,19 @@ def test_branches_are_found_in_a_crowded_table(monkeypatch):
     assert len(crowded.slot) == 16 and crowded.crowded.all()
     found, counts = crowded.sample(np.arange(9), [text] * 9)
     assert found.tolist() == ids.tolist() and counts.tolist() == sizes.tolist()
+
+
+def test_a_large_batch_is_cut_and_spelt_in_slices(monkeypatch):
+    pieces, handed, sampled = load_pieces(), [], piece_sampling._sampled
+    texts = pa.array(["a few words " * 20_000, None, "", "naïve 日本 " * 200_000, *["more words"] * 90_000])
+    keys = pa.array(range(len(texts)), pa.int64())
+
+    def spy(k, t, *rest):
+        handed.append((len(t), t.nbytes))
+        return sampled(k, t, *rest)
+
+    monkeypatch.setattr(piece_sampling, "_sampled", spy)
+    found = piece_sampling._sampled_and_decoded(keys, texts, pieces, 1.0)
+    assert found.field("decoded").equals(texts)
+    assert found.field("pieces").equals(sampled(keys, texts, pieces, 1.0))
+    assert len(handed) > 2 and all(rows == 1 or size < 2 << 20 for rows, size in handed)
