@@ -6,7 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.operators.ranking import equal_width_histogram, exact_quantiles, approx_quantiles, with_row_index
+from ridelake.operators.ranking import (
+    approx_quantiles,
+    equal_width_histogram,
+    exact_quantiles,
+    reliable_checkpoint,
+    with_row_index,
+)
 
 
 def test_exact_quantiles_match_numpy(spark):
@@ -52,3 +58,13 @@ def test_row_index_is_dense_and_ordered(spark):
     assert all(r.pos == r.k + 1 for r in out)
     unordered = with_row_index(df, "sk").select("sk").collect()
     assert sorted(r.sk for r in unordered) == list(range(1, 2501))
+
+
+def test_stored_rows_are_read_back_without_another_job(spark):
+    spark.sparkContext.setJobGroup("stored-rows", "one write")
+    try:
+        stored = reliable_checkpoint(spark.range(10).selectExpr("id", "CAST(NULL AS STRING) AS name"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("stored-rows")) == 1
+    assert stored.dtypes == [("id", "bigint"), ("name", "string")] and stored.count() == 10
